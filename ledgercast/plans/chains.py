@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.config import PrepareConfig, preset
+from ledgercast.functions.calendar import calendar_for
+from ledgercast.operators import cleaning as O
+from ledgercast.operators import features as F
+from ledgercast.operators import folds as T
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
 from ledgercast.sources.tables import read_table
@@ -53,3 +57,44 @@ def profiled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> tuple[Da
 def eligible(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     panel, profile = profiled(spark, data_dir, cfg)
     return Q.eligible_series(panel, profile, cfg)
+
+
+def rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "holiday_rules")
+
+
+def model_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    """Series days a mode models: history plus the horizon (forecast) or history (backtest)."""
+    rows = eligible(spark, data_dir, cfg)
+    if cfg.mode == "forecast":
+        return F.extend_horizon(rows, cfg.horizon)
+    return F.history_rows(rows)
+
+
+def calendar(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    return calendar_for(rules(spark, data_dir), rows)
+
+
+def features(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    rows = model_rows(spark, data_dir, cfg)
+    return F.feature_panel(rows, calendar(spark, data_dir, rows), cfg.mode)
+
+
+def folds(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    """Rolling folds 1..F (backtest) or the holdout fold 0 (forecast)."""
+    if cfg.mode == "forecast":
+        return T.holdout_split(model_rows(spark, data_dir, cfg), cfg.horizon, cfg.val_days)
+    return T.rolling_folds(eligible(spark, data_dir, cfg), cfg.horizon, cfg.val_days, cfg.folds, cfg.step)
+
+
+def fold_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    f = folds(spark, data_dir, cfg)
+    return O.fold_features(f, calendar(spark, data_dir, f))
+
+
+def cleaned(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    return O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days)
+
+
+def scaled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    return O.scale_regressors(cleaned(spark, data_dir, cfg))
