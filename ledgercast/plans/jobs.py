@@ -8,6 +8,7 @@ them under the session's shared work folder and return what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgercast.config import BACKTEST, FORECAST, preset
 from ledgercast.functions.calendar import bridge_days, holiday_calendar
@@ -16,9 +17,16 @@ from ledgercast.operators import features as X
 from ledgercast.operators import folds as T
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
+from ledgercast.operators import reports as R
+from ledgercast.operators import selection as S
+from ledgercast.models import grid as G
+from ledgercast.operators import baselines as B
+from ledgercast.operators import fitting as FT
 from ledgercast.plans import chains as C
+from ledgercast.plans import modeling as MD
 from ledgercast.session import output_path
 from ledgercast.sources import ingest as I
+from ledgercast.sources.tables import read_table
 
 ENTITY = "billing_entity"
 
@@ -226,3 +234,186 @@ def fold_matrix_round_trip(spark: SparkSession, data_dir: str, fold: int) -> Dat
     return T.fold_from_matrix(fold_matrix(spark, data_dir), windows, fold)
 
 
+
+
+# Selection, scoring and reports over the candidate search logs.
+
+def _logs(spark, data_dir):
+    return read_table(spark, data_dir, "candidate_scores"), read_table(spark, data_dir, "candidate_forecasts")
+
+
+def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.weighted_score(_logs(spark, data_dir)[0])
+
+
+def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.rank_candidates(_logs(spark, data_dir)[0])
+
+
+def select_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.select_ensemble(_logs(spark, data_dir)[0])
+
+
+def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, forecasts = _logs(spark, data_dir)
+    return S.ensemble_mean(S.select_ensemble(scores), forecasts)
+
+
+def pointwise_ape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.pointwise_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
+
+
+def median_ape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.median_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
+
+
+def mean_ape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.mean_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
+
+
+def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, forecasts = _logs(spark, data_dir)
+    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
+    return S.fold_scores(scores, ensemble, C.daily(spark, data_dir))
+
+
+def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fold scores, choose champions from the stored table and store those too."""
+    scores_path = output_path(spark, "fold_scores")
+    fold_scores(spark, data_dir).write.mode("overwrite").parquet(scores_path)
+    champions = S.champion_model(spark.read.parquet(scores_path))
+    champions_path = output_path(spark, "champions")
+    champions.write.mode("overwrite").parquet(champions_path)
+    return spark.read.parquet(champions_path)
+
+
+def _champions(spark, data_dir):
+    return S.champion_model(fold_scores(spark, data_dir))
+
+
+def champion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.champion_summary(_champions(spark, data_dir))
+
+
+def accuracy_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.accuracy_by_size_class(fold_scores(spark, data_dir), Q.size_class(_start_trimmed(spark, data_dir)))
+
+
+def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, forecasts = _logs(spark, data_dir)
+    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
+    champions = S.champion_model(S.fold_scores(scores, ensemble, C.daily(spark, data_dir)))
+    return S.route_families(ensemble, champions)
+
+
+def backtest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, forecasts = _logs(spark, data_dir)
+    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
+    return R.backtest_detail(ensemble, C.daily(spark, data_dir))
+
+
+def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.forecast_report(route_families(spark, data_dir), C.cleaned(spark, data_dir, FORECAST))
+
+
+def anchor_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.anchor_row(forecast_report(spark, data_dir))
+
+
+def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the anchored report as text and write it as CSV with a header."""
+    formatted = R.format_report(anchor_row(spark, data_dir))
+    path = output_path(spark, "forecast_report_csv")
+    R.write_report_csv(formatted, path)
+    return spark.read.option("header", True).schema(formatted.schema).csv(path).na.fill("")
+
+
+def entity_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    cfg = FORECAST
+    daily = C.daily(spark, data_dir)
+    entities = daily.select(ENTITY).unionByName(
+        spark.range(1).select(F.lit(cfg.total_label).alias(ENTITY)))
+    excluded = daily.select(ENTITY).distinct().join(P.excluded_entities(C.directory(spark, data_dir)), ENTITY)
+    panel, profile = C.profiled(spark, data_dir, cfg)
+    return R.entity_forecast_status(entities, excluded, panel, Q.rejected_series(profile, cfg),
+                                    _champions(spark, data_dir), forecast_report(spark, data_dir))
+
+
+# Candidate grid, baselines and model fits.
+
+def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.candidate_grid(read_table(spark, data_dir, "param_lists"))
+
+
+def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.seasonal_naive(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
+
+
+def random_walk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.random_walk(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
+
+
+# One representative candidate of each family for the single-fit jobs.
+DEFAULT_SARIMAX = {"candidate_id": 0, "p": 1, "d": 0, "q": 1, "seasonal_p": 1, "seasonal_d": 1, "seasonal_q": 1,
+                   "period": 7}
+DEFAULT_ADDITIVE = {"candidate_id": 0, "n_changepoints": 30, "changepoint_prior_scale": 0.05}
+
+
+def _grid_candidate(spark, data_dir, family, wanted):
+    """The grid's candidate with the wanted parameters (its id numbers it within the grid)."""
+    for row in G.grid_rows(spark, read_table(spark, data_dir, "param_lists")):
+        if row["family"] == family and all(row[k] == v for k, v in wanted.items() if k != "candidate_id"):
+            return row
+    return dict(wanted, family=family)
+
+
+def sarimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    cand = _grid_candidate(spark, data_dir, "sarimax", DEFAULT_SARIMAX)
+    return MD.single_candidate(spark, data_dir, "sarimax", cand)
+
+
+def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    cand = _grid_candidate(spark, data_dir, "additive", DEFAULT_ADDITIVE)
+    return MD.single_candidate(spark, data_dir, "additive", cand)
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
+    """Bounds of both families' representative candidates on each future day, at ``level``."""
+    parts = []
+    for family, wanted in (("sarimax", DEFAULT_SARIMAX), ("additive", DEFAULT_ADDITIVE)):
+        cand = _grid_candidate(spark, data_dir, family, wanted)
+        parts.append(MD.single_candidate(spark, data_dir, family, cand, level=level))
+    both = parts[0].unionByName(parts[1])
+    return (both.where((F.col("role") == "test") & (F.col("status") == "ok"))
+            .select(ENTITY, "family", "candidate_id", "ds", "yhat", F.col("yhat_lower").alias("lower"),
+                    F.col("yhat_upper").alias("upper"), F.lit(level).alias("level")))
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate of both families on every backtest fold and the production fold."""
+    grid = G.grid_rows(spark, read_table(spark, data_dir, "param_lists"))
+    names = FT.holiday_names(read_table(spark, data_dir, "holiday_rules"))
+    panel = MD.prepared_panel(spark, data_dir, BACKTEST).unionByName(MD.prepared_panel(spark, data_dir, FORECAST))
+    return FT.grid_search(spark, panel, grid, names, BACKTEST.val_days)
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole backtest; returns the fold scores (detail and champions are stored beside them)."""
+    return MD.backtest(spark, data_dir)["fold_scores"]
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole production run; returns the anchored forecast report."""
+    return MD.forecast(spark, data_dir)["report"]
+
+
+def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run."""
+    out = MD.backtest(spark, data_dir)
+    run, ensemble, daily = out["run"], out["ensemble"], C.daily(spark, data_dir)
+    test = (S.with_actuals(ensemble, daily)
+            .select(*S.RUN, F.lit(None).cast("int").alias("candidate_id"), "ds", F.lit("test").alias("role"),
+                    "actual", "yhat", "yhat_lower", "yhat_upper"))
+    rows = run.diagnostics.unionByName(test)
+    ape = S.ape_expr("actual", "yhat")
+    return rows.withColumn("ape", ape)

@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgercast",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is the only executor, so it needs the memory.
+        conf["spark.driver.memory"] = "16g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -80,3 +83,30 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the fit jobs.
+
+    The package is zipped once per Spark context and added with
+    ``addPyFile``, as ``--py-files`` would; Spark copies it to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ledgercast-code-")
+    archive = os.path.join(folder, "ledgercast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.join("ledgercast", os.path.relpath(path, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
