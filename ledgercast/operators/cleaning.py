@@ -229,3 +229,19 @@ def scaled_sql(cleaned_sql: str) -> str:
 SCALE_REGRESSORS_SQL = scaled_sql(ALL_CLEANED_SQL)
 PREPARE_BACKTEST_PANEL_SQL = scaled_sql(BACKTEST_CLEANED_SQL)
 PREPARE_FORECAST_PANEL_SQL = scaled_sql(FORECAST_CLEANED_SQL)
+
+
+def _fold_matrix_sql(folds: int = 10) -> str:
+    from ledgercast.operators.profile import BACKTEST_GATE_CTES
+    sets = ",\n       ".join(
+        f"COALESCE(MAX(CASE WHEN c.fold = {k} THEN CASE WHEN c.role = 'test' THEN c.y_raw ELSE c.y END END), 0)"
+        f" AS set_{k}" for k in range(1, folds + 1))
+    return f"""
+SELECT e.billing_entity, e.ds, e.y,
+       {sets}
+FROM (WITH {BACKTEST_GATE_CTES} SELECT billing_entity, ds, y FROM eligible_series) e
+LEFT JOIN ({BACKTEST_CLEANED_SQL}) c USING (billing_entity, ds)
+GROUP BY e.billing_entity, e.ds, e.y"""
+
+
+FOLD_MATRIX_SQL = _fold_matrix_sql()

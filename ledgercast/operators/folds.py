@@ -139,3 +139,6 @@ SELECT billing_entity, fold,
        MIN(ds) FILTER (WHERE role = 'test') AS test_start, MAX(ds) FILTER (WHERE role = 'test') AS test_end,
        CAST(COUNT(*) FILTER (WHERE role = 'fit') AS INT) AS n_fit
 FROM {src} GROUP BY billing_entity, fold"""
+
+FOLD_WINDOWS_SQL = FOLD_WINDOW_SELECT.format(
+    src=f"(SELECT * FROM ({ROLLING_FOLDS_SQL}) UNION ALL SELECT * FROM ({HOLDOUT_SPLIT_SQL})) AS both_folds")

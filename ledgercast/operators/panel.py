@@ -25,12 +25,18 @@ def valid_charges(ledger: DataFrame) -> DataFrame:
 def distinct_charges(ledger: DataFrame) -> DataFrame:
     """One row per delivered charge: ``charge_id, billing_entity, ds, amount, charge_count``.
 
-    Repeated deliveries are identical copies. The de-duplication is an
-    aggregate, so copies that sit in the same input split collapse before the
-    shuffle and a heavily repeated charge cannot swamp one task.
+    Accepts the raw ledger (``posted_date``) or the clean ledger written by
+    intake (``ds``). Repeated deliveries are identical copies. The
+    de-duplication is an aggregate, so copies that sit in the same input split
+    collapse before the shuffle and a heavily repeated charge cannot swamp one
+    task.
     """
-    return (valid_charges(ledger)
-            .select("charge_id", ENTITY, F.to_date("posted_date").alias("ds"),
+    if "posted_date" in ledger.columns:
+        rows = valid_charges(ledger).withColumn("ds", F.to_date("posted_date"))
+    else:
+        rows = ledger.where(F.col(ENTITY).isNotNull() & F.col("ds").isNotNull())
+    return (rows
+            .select("charge_id", ENTITY, "ds",
                     money(F.coalesce(F.col("total_charge"), F.lit(0.0))).alias("amount"),
                     F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count"))
             .dropDuplicates(["charge_id"]))

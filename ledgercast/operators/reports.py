@@ -94,3 +94,65 @@ def entity_forecast_status(entities: DataFrame, excluded: DataFrame, trimmed: Da
               .when(F.col("_fc").isNull(), "no_forecast").otherwise("forecast"))
     return joined.select(ENTITY, status.alias("status"),
                          F.when(status == "rejected", F.col("_why")).alias("reason"))
+
+
+# DuckDB statements of the same results, used as oracles.
+
+def _report_sql():
+    from ledgercast.operators.cleaning import FORECAST_CLEANED_SQL
+    from ledgercast.operators.selection import SCORING_CTES
+    routes = f"(WITH {SCORING_CTES} SELECT * FROM route_families)"
+    report = f"""
+SELECT h.billing_entity, h.ds, h.y, false AS is_forecast, CAST(NULL AS DOUBLE) AS lower,
+       CAST(NULL AS DOUBLE) AS upper
+FROM ({FORECAST_CLEANED_SQL}) h
+WHERE h.fold = 0 AND h.role IN ('fit', 'val') AND h.billing_entity IN (SELECT billing_entity FROM {routes})
+UNION ALL
+SELECT billing_entity, ds, yhat, true, yhat_lower, yhat_upper FROM {routes}"""
+    anchored = f"""
+WITH report AS ({report})
+SELECT billing_entity, ds, y, is_forecast, false AS is_anchor, lower, upper FROM report
+UNION ALL
+SELECT billing_entity, MAX(ds), arg_max(y, ds), true, true, arg_max(y, ds), arg_max(y, ds)
+FROM report WHERE NOT is_forecast GROUP BY billing_entity"""
+    amount = ("COALESCE(CASE WHEN CAST(ROUND_EVEN({c}, 0) AS BIGINT) = 0 THEN '0' "
+              "ELSE format('{{:,}}', CAST(ROUND_EVEN({c}, 0) AS BIGINT)) END, '')")
+    formatted = f"""
+SELECT billing_entity, strftime(ds, '%d-%b-%Y') AS posted_date, {amount.format(c='y')} AS total_charge,
+       CASE WHEN is_forecast THEN 'TRUE' ELSE 'FALSE' END AS prediction,
+       {amount.format(c='lower')} AS lower95, {amount.format(c='upper')} AS upper95
+FROM ({anchored})"""
+    return report, anchored, formatted
+
+
+FORECAST_REPORT_SQL, ANCHOR_ROW_SQL, FORMAT_REPORT_SQL = _report_sql()
+
+
+def _status_sql():
+    from ledgercast.operators.panel import DAILY_PANEL_CTES
+    from ledgercast.operators.profile import FORECAST_GATE_CTES
+    from ledgercast.operators.selection import SCORING_CTES
+    return f"""
+WITH entities AS (
+  SELECT DISTINCT billing_entity FROM (WITH {DAILY_PANEL_CTES} SELECT billing_entity FROM daily_panel)
+  UNION SELECT 'All Entities'),
+excluded AS (SELECT billing_entity FROM entity_directory WHERE excluded),
+trimmed AS (SELECT DISTINCT billing_entity FROM (WITH {FORECAST_GATE_CTES} SELECT * FROM trim_partial_start)),
+rejected AS (SELECT * FROM (WITH {FORECAST_GATE_CTES} SELECT * FROM rejected_series)),
+champions AS (SELECT * FROM (WITH {SCORING_CTES} SELECT * FROM champion_model)),
+forecasted AS (SELECT DISTINCT billing_entity FROM ({FORECAST_REPORT_SQL}) WHERE is_forecast)
+SELECT e.billing_entity,
+       CASE WHEN e.billing_entity IN (SELECT billing_entity FROM excluded) THEN 'excluded'
+            WHEN e.billing_entity NOT IN (SELECT billing_entity FROM trimmed) THEN 'trimmed_away'
+            WHEN r.billing_entity IS NOT NULL THEN 'rejected'
+            WHEN e.billing_entity NOT IN (SELECT billing_entity FROM champions) THEN 'no_champion'
+            WHEN e.billing_entity NOT IN (SELECT billing_entity FROM forecasted) THEN 'no_forecast'
+            ELSE 'forecast' END AS status,
+       CASE WHEN e.billing_entity NOT IN (SELECT billing_entity FROM excluded)
+             AND e.billing_entity IN (SELECT billing_entity FROM trimmed) AND r.billing_entity IS NOT NULL
+            THEN concat_ws(',', CASE WHEN r.is_short THEN 'short' END, CASE WHEN r.is_stale THEN 'stale' END,
+                           CASE WHEN r.is_sparse THEN 'sparse' END) END AS reason
+FROM entities e LEFT JOIN rejected r USING (billing_entity)"""
+
+
+ENTITY_FORECAST_STATUS_SQL = _status_sql()

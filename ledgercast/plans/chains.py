@@ -1,7 +1,14 @@
 """Named chains of operators from the raw tables, shared by the jobs.
 
 Each function takes the session and the folder holding the input tables and
-returns a lazy DataFrame; nothing here collects to the driver.
+returns a DataFrame; nothing here collects to the driver.
+
+The stages that later steps read more than once (the daily panel, the
+trimmed panel and its profile, the eligible rows, the fold rows and the
+cleaned fold rows) are materialised with a reliable checkpoint in the shared
+work folder. That bounds every plan to one stage of operators, so planning
+stays fast, no stage is computed twice, and a lost executor recomputes one
+stage rather than the chain from the ledger.
 """
 
 from __future__ import annotations
@@ -15,6 +22,7 @@ from ledgercast.operators import features as F
 from ledgercast.operators import folds as T
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
+from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import read_table
 
 
@@ -27,7 +35,7 @@ def directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.daily_panel(ledger(spark, data_dir))
+    return cut_lineage(P.daily_panel(ledger(spark, data_dir)))
 
 
 def selected(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
@@ -45,18 +53,18 @@ def trimmed(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame
     panel = P.trim_partial_start(with_total(spark, data_dir, cfg), cfg.start_cutoff_day)
     if cfg.trim_end:
         panel = P.trim_partial_end(panel, cfg.end_cutoff_day)
-    return panel
+    return cut_lineage(panel)
 
 
 def profiled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> tuple[DataFrame, DataFrame]:
     """Return ``(panel, profile)`` for one mode."""
     panel = trimmed(spark, data_dir, cfg)
-    return panel, Q.entity_profile(panel, cfg.mode, cfg.total_label)
+    return panel, cut_lineage(Q.entity_profile(panel, cfg.mode, cfg.total_label))
 
 
 def eligible(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     panel, profile = profiled(spark, data_dir, cfg)
-    return Q.eligible_series(panel, profile, cfg)
+    return cut_lineage(Q.eligible_series(panel, profile, cfg))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +97,11 @@ def folds(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
 
 def fold_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     f = folds(spark, data_dir, cfg)
-    return O.fold_features(f, calendar(spark, data_dir, f))
+    return cut_lineage(O.fold_features(f, calendar(spark, data_dir, f)))
 
 
 def cleaned(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
-    return O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days)
+    return cut_lineage(O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days))
 
 
 def scaled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.config import BACKTEST, FORECAST, preset
+from ledgercast.config import BACKTEST, FORECAST, REGRESSORS, preset
 from ledgercast.functions.calendar import bridge_days, holiday_calendar
 from ledgercast.operators import cleaning as O
 from ledgercast.operators import features as X
@@ -24,9 +24,11 @@ from ledgercast.operators import baselines as B
 from ledgercast.operators import fitting as FT
 from ledgercast.plans import chains as C
 from ledgercast.plans import modeling as MD
-from ledgercast.session import output_path
+from ledgercast.plans import preparation as PR
+from ledgercast.session import output_path, run_path
 from ledgercast.sources import ingest as I
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import read_table, table_path
+from ledgercast.streaming import ledger_stream as ST
 
 ENTITY = "billing_entity"
 
@@ -417,3 +419,37 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run.diagnostics.unionByName(test)
     ape = S.ape_expr("actual", "yhat")
     return rows.withColumn("ape", ape)
+
+
+# Jobs that write tables: preparation runs, snapshots and the ledger stream.
+
+def prepare_backtest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest preparation written under the work folder; returns this run's prepared fold rows."""
+    out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "backtest")
+    return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
+
+
+def prepare_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast preparation written under the work folder; returns this run's prepared fold-0 rows."""
+    out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "forecast")
+    return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
+
+
+def save_panel_snapshot(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
+    cfg = preset(mode)
+    return PR.save_panel_snapshot(spark, C.features(spark, data_dir, cfg), C.profiled(spark, data_dir, cfg)[1],
+                                  output_path(spark, "snapshots"), mode)
+
+
+def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ledger stream over the ledger files of ``data_dir``; return the daily totals table."""
+    out = run_path(spark, "ledger-stream")
+    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out)
+    return ST.read_daily(spark, out)
+
+
+def stream_entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ledger stream over the ledger files of ``data_dir``; return the entity profile table."""
+    out = run_path(spark, "ledger-stream")
+    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out)
+    return ST.read_profile(spark, out)

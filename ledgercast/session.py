@@ -42,21 +42,26 @@ def build_session(master: str = "local[*]", app_name: str = "ledgercast",
     return spark
 
 
+_LOCAL_WORK: dict = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when
-    the session names none (a local run) is a fresh local folder made and set.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
+    every executor can reach. Only when the session names none (a local run,
+    such as a test) is a fresh local folder made for the application.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="ledgercast-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
-    return local
+    key = sc.applicationId
+    if key not in _LOCAL_WORK:
+        _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="ledgercast-")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(os.path.join(_LOCAL_WORK[key], "checkpoints"))
+    return _LOCAL_WORK[key]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
