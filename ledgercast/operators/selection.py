@@ -135,14 +135,30 @@ def fold_scores(scores: DataFrame, ensemble: DataFrame, panel: DataFrame, ranks:
             .select(*RUN, "train_mape", "val_mape", "test_mape", "test_start"))
 
 
+def mean_of_cents(col: str) -> Column:
+    """Mean of values kept to 2 places, computed exactly and rounded half to even to 2 places."""
+    return F.bround(F.avg(F.col(col).cast("decimal(18,2)")), 2).cast("double")
+
+
+def median_of_cents(col: str) -> Column:
+    """Median (mean of the middle two) of values kept to 2 places, exact, rounded half to even to 2 places.
+
+    The values are taken in hundredths, where the middle of two neighbours is
+    exactly representable, so a tie is rounded the same way on every engine.
+    """
+    cents = F.round(F.col(col) * 100).cast("long")
+    return (F.bround(F.percentile(cents, 0.5), 0) / 100).cast("double")
+
+
 def champion_model(scores: DataFrame) -> DataFrame:
     """Per entity, the family with the lowest mean test error over folds; a tie goes to SARIMAX."""
     order = F.when(F.col("family") == FAMILY_ORDER[0], 0).otherwise(1)
-    means = (scores.groupBy(ENTITY, "family").agg(F.avg("test_mape").alias("_mean"))
+    means = (scores.groupBy(ENTITY, "family").agg(F.avg(F.col("test_mape").cast("decimal(18,2)")).alias("_mean"))
              .where(F.col("_mean").isNotNull()))
     w = Window.partitionBy(ENTITY).orderBy("_mean", order, "family")
     return (means.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select(ENTITY, F.col("family").alias("best_model"), F.bround("_mean", 2).alias("mape_avg_min")))
+            .select(ENTITY, F.col("family").alias("best_model"),
+                    F.bround("_mean", 2).cast("double").alias("mape_avg_min")))
 
 
 def champion_summary(champions: DataFrame) -> DataFrame:
@@ -151,7 +167,7 @@ def champion_summary(champions: DataFrame) -> DataFrame:
     worst = (champions.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
              .select("best_model", F.col(ENTITY).alias("worst_entity")))
     stats = champions.groupBy("best_model").agg(F.count(F.lit(1)).alias("n_entities"),
-                                                F.bround(F.avg("mape_avg_min"), 2).alias("mean_mape"))
+                                                mean_of_cents("mape_avg_min").alias("mean_mape"))
     return stats.join(worst, "best_model").select("best_model", "n_entities", "mean_mape", "worst_entity")
 
 
@@ -162,8 +178,8 @@ def accuracy_by_size_class(scores: DataFrame, sizes: DataFrame) -> DataFrame:
     return (joined.groupBy("size_class", "family")
             .agg(F.countDistinct(F.when(t.isNotNull(), F.col(ENTITY))).alias("n_entities"),
                  F.count(t).alias("n_folds"),
-                 F.bround(F.avg(t), 2).alias("mean_test_mape"),
-                 F.bround(F.percentile(t, 0.5), 2).alias("median_test_mape")))
+                 mean_of_cents("test_mape").alias("mean_test_mape"),
+                 median_of_cents("test_mape").alias("median_test_mape")))
 
 
 def route_families(ensemble: DataFrame, champions: DataFrame, fold: int = 0) -> DataFrame:
@@ -234,10 +250,10 @@ fold_scores AS (
   FROM fold_runs r LEFT JOIN fold_best b USING (billing_entity, fold, family)
   LEFT JOIN fold_test t USING (billing_entity, fold, family)),
 family_means AS (
-  SELECT billing_entity, family, AVG(test_mape) AS m FROM fold_scores
+  SELECT billing_entity, family, AVG(CAST(test_mape AS DECIMAL(18,2))) AS m FROM fold_scores
   GROUP BY billing_entity, family HAVING AVG(test_mape) IS NOT NULL),
 champion_model AS (
-  SELECT billing_entity, family AS best_model, ROUND_EVEN(m, 2) AS mape_avg_min FROM (
+  SELECT billing_entity, family AS best_model, CAST(ROUND_EVEN(m, 2) AS DOUBLE) AS mape_avg_min FROM (
     SELECT *, row_number() OVER (PARTITION BY billing_entity
                                  ORDER BY m, CASE WHEN family = 'sarimax' THEN 0 ELSE 1 END, family) AS rn
     FROM family_means) WHERE rn = 1),
@@ -257,7 +273,8 @@ CHAMPION_SUMMARY_SQL = f"""WITH {SCORING_CTES},
 worst AS (SELECT best_model, billing_entity AS worst_entity FROM (
   SELECT *, row_number() OVER (PARTITION BY best_model ORDER BY mape_avg_min DESC, billing_entity) AS rn
   FROM champion_model) WHERE rn = 1)
-SELECT best_model, COUNT(*) AS n_entities, ROUND_EVEN(AVG(mape_avg_min), 2) AS mean_mape, worst_entity
+SELECT best_model, COUNT(*) AS n_entities,
+       CAST(ROUND_EVEN(AVG(CAST(mape_avg_min AS DECIMAL(18,2))), 2) AS DOUBLE) AS mean_mape, worst_entity
 FROM champion_model JOIN worst USING (best_model) GROUP BY best_model, worst_entity"""
 
 POINTWISE_APE_SQL = f"""WITH {_panel_ctes()}
@@ -287,8 +304,9 @@ def accuracy_by_size_class_sql() -> str:
   WITH {sizes} SELECT billing_entity, size_class FROM size_class)
 SELECT s.size_class, f.family,
        COUNT(DISTINCT CASE WHEN f.test_mape IS NOT NULL THEN f.billing_entity END) AS n_entities,
-       COUNT(f.test_mape) AS n_folds, ROUND_EVEN(AVG(f.test_mape), 2) AS mean_test_mape,
-       ROUND_EVEN(quantile_cont(f.test_mape, 0.5), 2) AS median_test_mape
+       COUNT(f.test_mape) AS n_folds,
+       CAST(ROUND_EVEN(AVG(CAST(f.test_mape AS DECIMAL(18,2))), 2) AS DOUBLE) AS mean_test_mape,
+       ROUND_EVEN(quantile_cont(CAST(round(f.test_mape * 100) AS BIGINT), 0.5), 0) / 100 AS median_test_mape
 FROM fold_scores f LEFT JOIN sizes s USING (billing_entity)
 GROUP BY s.size_class, f.family"""
 

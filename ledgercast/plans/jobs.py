@@ -27,7 +27,7 @@ from ledgercast.plans import modeling as MD
 from ledgercast.plans import preparation as PR
 from ledgercast.session import output_path, run_path
 from ledgercast.sources import ingest as I
-from ledgercast.sources.tables import read_table, table_path
+from ledgercast.sources.tables import read_table
 from ledgercast.streaming import ledger_stream as ST
 
 ENTITY = "billing_entity"
@@ -444,12 +444,12 @@ def save_panel_snapshot(spark: SparkSession, data_dir: str, mode: str = "forecas
 def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the daily totals table."""
     out = run_path(spark, "ledger-stream")
-    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out)
+    ST.run_ledger_stream(spark, data_dir, out, pattern="charge_ledger*.parquet")
     return ST.read_daily(spark, out)
 
 
 def stream_entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the entity profile table."""
     out = run_path(spark, "ledger-stream")
-    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out)
+    ST.run_ledger_stream(spark, data_dir, out, pattern="charge_ledger*.parquet")
     return ST.read_profile(spark, out)

@@ -22,7 +22,7 @@ from ledgercast.operators import folds as T
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
 from ledgercast.sources import ingest as I
-from ledgercast.session import ensure_checkpoint_dir
+from ledgercast.session import cut_lineage, ensure_checkpoint_dir
 from ledgercast.sources.tables import read_table
 
 ENTITY = "billing_entity"
@@ -49,21 +49,25 @@ def write_partitioned(df: DataFrame, path: str) -> DataFrame:
 
 def prepared_chain(clean_ledger: DataFrame, directory: DataFrame, rules: DataFrame,
                    cfg: PrepareConfig) -> dict[str, DataFrame]:
-    """The preparation chain of one mode over the clean ledger; returns its lazy stages."""
-    panel = P.select_entities(P.daily_panel(clean_ledger), directory)
+    """The preparation chain of one mode over the clean ledger; returns its stages.
+
+    The stages read more than once are checkpointed in the shared folder.
+    """
+    panel = P.select_entities(cut_lineage(P.daily_panel(clean_ledger)), directory)
     if cfg.add_total:
         panel = P.add_total_series(panel, cfg.total_label)
     panel = P.trim_partial_start(panel, cfg.start_cutoff_day)
     if cfg.trim_end:
         panel = P.trim_partial_end(panel, cfg.end_cutoff_day)
-    profile = Q.entity_profile(panel, cfg.mode, cfg.total_label)
-    eligible = Q.eligible_series(panel, profile, cfg)
+    panel = cut_lineage(panel)
+    profile = cut_lineage(Q.entity_profile(panel, cfg.mode, cfg.total_label))
+    eligible = cut_lineage(Q.eligible_series(panel, profile, cfg))
     if cfg.mode == "forecast":
         folds = T.holdout_split(X.extend_horizon(eligible, cfg.horizon), cfg.horizon, cfg.val_days)
     else:
         folds = T.rolling_folds(eligible, cfg.horizon, cfg.val_days, cfg.folds, cfg.step)
-    calendar = calendar_for(rules, folds)
-    cleaned = O.clean_training_window(O.fold_features(folds, calendar), cfg.outlier_k, cfg.block_days)
+    rows = cut_lineage(O.fold_features(folds, calendar_for(rules, folds)))
+    cleaned = cut_lineage(O.clean_training_window(rows, cfg.outlier_k, cfg.block_days))
     return {"panel": panel, "profile": profile, "rejected": Q.rejected_series(profile, cfg),
             "eligible": eligible, "cleaned": cleaned, "scaled": O.scale_regressors(cleaned)}
 

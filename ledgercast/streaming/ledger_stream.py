@@ -40,12 +40,14 @@ DAILY_COLUMNS = (ENTITY, "ds", "y", "charge_count", "n_charges")
 PROFILE_COLUMNS = (ENTITY, "first_day", "last_day", "active_days", "total", "negative_days")
 
 
-def ledger_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The ledger files under ``path`` as a stream, oldest file first, with the declared schema."""
+def ledger_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+                  files_per_batch: int = 1) -> DataFrame:
+    """The ledger files in ``folder`` whose names match ``pattern`` as a stream, oldest file first."""
     return (spark.readStream.schema(LEDGER_SCHEMA)
+            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", False)
-            .parquet(path))
+            .parquet(folder))
 
 
 def daily_updates(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -116,15 +118,15 @@ def upsert_batch(spark: SparkSession, daily_table: str, profile_table: str | Non
     return write
 
 
-def run_ledger_stream(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1,
-                      with_profile: bool = True, late_days: int = LATE_DAYS) -> None:
-    """Process every ledger file available under ``source`` and stop.
+def run_ledger_stream(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.parquet",
+                      files_per_batch: int = 1, with_profile: bool = True, late_days: int = LATE_DAYS) -> None:
+    """Process every ledger file available in ``folder`` (names matching ``pattern``) and stop.
 
     State and progress live in ``out_dir/_checkpoint``; running again after a
     stop, or after more files arrived, resumes from there. Tables written:
     ``out_dir/daily`` (partitioned by month) and ``out_dir/profile``.
     """
-    stream = ledger_stream(spark, source, files_per_batch)
+    stream = ledger_stream(spark, folder, pattern, files_per_batch)
     query = (daily_updates(stream, late_days).writeStream
              .outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
