@@ -26,10 +26,10 @@ def distinct_charges(ledger: DataFrame) -> DataFrame:
     """One row per delivered charge: ``charge_id, billing_entity, ds, amount, charge_count``.
 
     Accepts the raw ledger (``posted_date``) or the clean ledger written by
-    intake (``ds``). Repeated deliveries are identical copies. The
-    de-duplication is an aggregate, so copies that sit in the same input split
-    collapse before the shuffle and a heavily repeated charge cannot swamp one
-    task.
+    intake (``ds``). Repeated deliveries are identical copies in every column,
+    so the de-duplication is a ``distinct`` over the projected columns: a hash
+    aggregate whose partial step collapses copies before the shuffle, so a
+    heavily repeated charge cannot swamp one task.
     """
     if "posted_date" in ledger.columns:
         rows = valid_charges(ledger).withColumn("ds", F.to_date("posted_date"))
@@ -39,7 +39,7 @@ def distinct_charges(ledger: DataFrame) -> DataFrame:
             .select("charge_id", ENTITY, "ds",
                     money(F.coalesce(F.col("total_charge"), F.lit(0.0))).alias("amount"),
                     F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count"))
-            .dropDuplicates(["charge_id"]))
+            .distinct())
 
 
 def daily_sums(ledger: DataFrame) -> DataFrame:
@@ -50,11 +50,25 @@ def daily_sums(ledger: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_charges")))
 
 
-def _fill_days(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """Every day between each key's first and last day, joined to its sums."""
-    bounds = sums.groupBy(*keys).agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
-    days = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("ds"))
-    return days.join(sums, [*keys, "ds"], "left")
+def fill_gaps(sums: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """Every day between each key's first and last day; days without a row get null values.
+
+    One pass over the daily sums: each row emits itself and, when the next
+    day of the same key is more than a day away, the days in between. The
+    window is partitioned by the key over already-aggregated days, so it
+    holds at most one series of days per task, however many ledger rows the
+    key has, and the ledger is scanned once.
+    """
+    w = Window.partitionBy(*keys).orderBy("ds")
+    with_next = sums.select(*keys, "ds", *value_cols, F.lead("ds").over(w).alias("_next"))
+    nxt = F.col("_next")
+    gap = F.when(nxt > F.date_add("ds", 1), F.sequence(F.date_add("ds", 1), F.date_sub(nxt, 1)))
+    own = F.array(F.struct(F.col("ds").alias("d"), F.lit(True).alias("own")))
+    filler = F.transform(F.coalesce(gap, F.array().cast("array<date>")),
+                         lambda g: F.struct(g.alias("d"), F.lit(False).alias("own")))
+    rows = with_next.select(*keys, *value_cols, F.explode(F.concat(own, filler)).alias("_e"))
+    return rows.select(*keys, F.col("_e.d").alias("ds"),
+                       *[F.when(F.col("_e.own"), F.col(c)).alias(c) for c in value_cols])
 
 
 def daily_panel(ledger: DataFrame) -> DataFrame:
@@ -63,7 +77,7 @@ def daily_panel(ledger: DataFrame) -> DataFrame:
     Absent days are 0, not null, between each entity's own first and last day.
     Amounts are summed as exact decimals and rounded half to even to cents.
     """
-    filled = _fill_days(daily_sums(ledger).drop("n_charges"), [ENTITY])
+    filled = fill_gaps(daily_sums(ledger).drop("n_charges"), [ENTITY], ["y_exact", "charge_count"])
     return filled.select(
         ENTITY, "ds",
         round_money(F.coalesce(F.col("y_exact"), F.lit(0).cast("decimal(28,2)"))).alias("y"),

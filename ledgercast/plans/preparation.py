@@ -103,3 +103,14 @@ def save_panel_snapshot(spark: SparkSession, features: DataFrame, profile: DataF
     write_partitioned(with_as_of(profile, label, mode), profile_path)
     mine = this_run(spark.read.parquet(panel_path), label, mode)
     return mine.select("mode", "as_of", *[c for c in features.columns if c != "mode"])
+
+
+def _snapshot_sql() -> str:
+    from ledgercast.operators.features import FORECAST_FEATURE_CTES
+    return f"""WITH {FORECAST_FEATURE_CTES}
+SELECT 'forecast' AS mode,
+       (SELECT strftime(MAX(ds), '%B-%Y') FROM feature_rows WHERE y IS NOT NULL) AS as_of, *
+FROM feature_rows"""
+
+
+SAVE_PANEL_SNAPSHOT_SQL = _snapshot_sql()
