@@ -7,12 +7,21 @@ The stages that later steps read more than once (the daily panel, the
 trimmed panel and its profile, the eligible rows, the fold rows and the
 cleaned fold rows) are materialised with a reliable checkpoint in the shared
 work folder. That bounds every plan to one stage of operators, so planning
-stays fast, no stage is computed twice, and a lost executor recomputes one
-stage rather than the chain from the ledger.
+stays fast, and a lost executor recomputes one stage rather than the chain
+from the ledger.
+
+Inside a :func:`one_pass` scope (every job opens one) each materialised
+stage is built once and shared by all the branches of the job: a job that
+needs both preparation modes, or the panel and the scores beside it, scans
+and aggregates the ledger once.
 """
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.config import PrepareConfig, preset
@@ -26,6 +35,41 @@ from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import read_table
 
 
+_STAGES: contextvars.ContextVar[dict | None] = contextvars.ContextVar("ledgercast_stages", default=None)
+
+
+@contextlib.contextmanager
+def shared_stages():
+    """Share materialised stages between the branches of one job; nested scopes join the outer one."""
+    if _STAGES.get() is not None:
+        yield
+        return
+    token = _STAGES.set({})
+    try:
+        yield
+    finally:
+        _STAGES.reset(token)
+
+
+def one_pass(job):
+    """Run ``job`` inside a :func:`shared_stages` scope."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        with shared_stages():
+            return job(*args, **kwargs)
+    return run
+
+
+def _stage(key: tuple, build) -> DataFrame:
+    """Materialise ``build()`` once per scope and key (every time outside a scope)."""
+    memo = _STAGES.get()
+    if memo is None:
+        return cut_lineage(build())
+    if key not in memo:
+        memo[key] = cut_lineage(build())
+    return memo[key]
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "charge_ledger")
 
@@ -35,7 +79,7 @@ def directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(P.daily_panel(ledger(spark, data_dir)))
+    return _stage(("daily", data_dir), lambda: P.daily_panel(ledger(spark, data_dir)))
 
 
 def selected(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
@@ -50,21 +94,21 @@ def with_total(spark: SparkSession, data_dir: str, cfg: PrepareConfig | None = N
 
 def trimmed(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     """The panel a mode profiles: start trim always, end trim for a backtest."""
-    panel = P.trim_partial_start(with_total(spark, data_dir, cfg), cfg.start_cutoff_day)
-    if cfg.trim_end:
-        panel = P.trim_partial_end(panel, cfg.end_cutoff_day)
-    return cut_lineage(panel)
+    def build():
+        panel = P.trim_partial_start(with_total(spark, data_dir, cfg), cfg.start_cutoff_day)
+        return P.trim_partial_end(panel, cfg.end_cutoff_day) if cfg.trim_end else panel
+    return _stage(("trimmed", data_dir, cfg), build)
 
 
 def profiled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> tuple[DataFrame, DataFrame]:
     """Return ``(panel, profile)`` for one mode."""
     panel = trimmed(spark, data_dir, cfg)
-    return panel, cut_lineage(Q.entity_profile(panel, cfg.mode, cfg.total_label))
+    return panel, _stage(("profile", data_dir, cfg), lambda: Q.entity_profile(panel, cfg.mode, cfg.total_label))
 
 
 def eligible(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     panel, profile = profiled(spark, data_dir, cfg)
-    return cut_lineage(Q.eligible_series(panel, profile, cfg))
+    return _stage(("eligible", data_dir, cfg), lambda: Q.eligible_series(panel, profile, cfg))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +140,15 @@ def folds(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
 
 
 def fold_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
-    f = folds(spark, data_dir, cfg)
-    return cut_lineage(O.fold_features(f, calendar(spark, data_dir, f)))
+    def build():
+        f = folds(spark, data_dir, cfg)
+        return O.fold_features(f, calendar(spark, data_dir, f))
+    return _stage(("fold_rows", data_dir, cfg), build)
 
 
 def cleaned(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
-    return cut_lineage(O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days))
+    return _stage(("cleaned", data_dir, cfg),
+                  lambda: O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days))
 
 
 def scaled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:

@@ -35,42 +35,52 @@ ENTITY = "billing_entity"
 
 # Ledger intake and panel shaping.
 
+@C.one_pass
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ingest_ledger(spark, C.ledger(spark, data_dir), output_path(spark, "ingest"))
 
 
+@C.one_pass
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ledger_quality_report(C.ledger(spark, data_dir))
 
 
+@C.one_pass
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily(spark, data_dir)
 
 
+@C.one_pass
 def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.selected(spark, data_dir)
 
 
+@C.one_pass
 def panel_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.with_total(spark, data_dir)
 
 
+@C.one_pass
 def trim_partial_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.trim_partial_start(C.with_total(spark, data_dir))
 
 
+@C.one_pass
 def trim_partial_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.trim_partial_end(P.trim_partial_start(C.with_total(spark, data_dir)))
 
 
+@C.one_pass
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.calendar_parts(C.with_total(spark, data_dir))
 
 
+@C.one_pass
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.weekly_panel(C.with_total(spark, data_dir))
 
 
+@C.one_pass
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.monthly_panel(C.with_total(spark, data_dir))
 
@@ -81,54 +91,66 @@ def _start_trimmed(spark, data_dir):
     return C.trimmed(spark, data_dir, FORECAST)
 
 
+@C.one_pass
 def entity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.entity_coverage(_start_trimmed(spark, data_dir))
 
 
+@C.one_pass
 def size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.size_class(_start_trimmed(spark, data_dir))
 
 
+@C.one_pass
 def staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.staleness(Q.entity_coverage(_start_trimmed(spark, data_dir)))
 
 
+@C.one_pass
 def negative_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.negative_days(_start_trimmed(spark, data_dir))
 
 
+@C.one_pass
 def zero_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.zero_share(_start_trimmed(spark, data_dir))
 
 
+@C.one_pass
 def entity_profile(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     return C.profiled(spark, data_dir, preset(mode))[1]
 
 
+@C.one_pass
 def eligible_series(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     return C.eligible(spark, data_dir, preset(mode))
 
 
+@C.one_pass
 def rejected_series(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     cfg = preset(mode)
     return Q.rejected_series(C.profiled(spark, data_dir, cfg)[1], cfg)
 
 
+@C.one_pass
 def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.outlier_profile(_start_trimmed(spark, data_dir))
 
 
+@C.one_pass
 def approx_outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.approx_outlier_profile(_start_trimmed(spark, data_dir))
 
 
 # Calendar features.
 
+@C.one_pass
 def holiday_calendar_table(spark: SparkSession, data_dir: str, first_year: int = 2019,
                            last_year: int = 2023) -> DataFrame:
     return holiday_calendar(spark, C.rules(spark, data_dir), first_year, last_year)
 
 
+@C.one_pass
 def bridge_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_days(holiday_calendar_table(spark, data_dir))
 
@@ -137,46 +159,56 @@ def _extended(spark, data_dir):
     return C.model_rows(spark, data_dir, FORECAST)
 
 
+@C.one_pass
 def extend_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extended(spark, data_dir)
 
 
+@C.one_pass
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _extended(spark, data_dir)
     return X.holiday_flags(rows, C.calendar(spark, data_dir, rows))
 
 
+@C.one_pass
 def holiday_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _extended(spark, data_dir)
     return X.holiday_mask(rows, C.calendar(spark, data_dir, rows))
 
 
+@C.one_pass
 def month_end_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.month_end_flags(_extended(spark, data_dir))
 
 
+@C.one_pass
 def day_of_month_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.day_of_month_flags(_extended(spark, data_dir))
 
 
+@C.one_pass
 def annual_harmonics(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.annual_harmonics(_extended(spark, data_dir))
 
 
+@C.one_pass
 def feature_panel(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     return C.features(spark, data_dir, preset(mode))
 
 
 # Folds and cleaning.
 
+@C.one_pass
 def rolling_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.folds(spark, data_dir, BACKTEST)
 
 
+@C.one_pass
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.folds(spark, data_dir, FORECAST)
 
 
+@C.one_pass
 def fold_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     both = C.folds(spark, data_dir, BACKTEST).unionByName(C.folds(spark, data_dir, FORECAST))
     return T.fold_windows(both)
@@ -186,6 +218,7 @@ def _all_fold_rows(spark, data_dir):
     return C.fold_rows(spark, data_dir, BACKTEST).unionByName(C.fold_rows(spark, data_dir, FORECAST))
 
 
+@C.one_pass
 def year_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = O.with_blocks(_all_fold_rows(spark, data_dir))
     return rows.where(O.is_training()).select(ENTITY, "fold", "ds", "block")
@@ -197,39 +230,47 @@ def _repair_steps(spark, data_dir):
     return step1, step2, O.repair_holiday_outliers(step2)
 
 
+@C.one_pass
 def repair_weekday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     step1 = _repair_steps(spark, data_dir)[0]
     return step1.where(O.is_training()).select(ENTITY, "fold", "ds", "y_raw", "y_clean", "is_outlier")
 
 
+@C.one_pass
 def repair_month_end_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     step2 = _repair_steps(spark, data_dir)[1]
     return step2.where(O.is_training()).select(ENTITY, "fold", "ds", "y_in", "y_clean", "is_outlier")
 
 
+@C.one_pass
 def repair_holiday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     step3 = _repair_steps(spark, data_dir)[2]
     return step3.where(O.is_training()).select(ENTITY, "fold", "ds", "y_in", "y_clean", "is_outlier")
 
 
+@C.one_pass
 def clean_training_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaned(spark, data_dir, BACKTEST).unionByName(C.cleaned(spark, data_dir, FORECAST))
 
 
+@C.one_pass
 def suppress_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _all_fold_rows(spark, data_dir)
     return O.suppress_month_end(both).select(ENTITY, "fold", "ds", "role", "is_month_end",
                                              "last_but_one_day", "last_sec_day")
 
 
+@C.one_pass
 def scale_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.scale_regressors(clean_training_window(spark, data_dir))
 
 
+@C.one_pass
 def fold_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.fold_matrix(C.eligible(spark, data_dir, BACKTEST), C.cleaned(spark, data_dir, BACKTEST))
 
 
+@C.one_pass
 def fold_matrix_round_trip(spark: SparkSession, data_dir: str, fold: int) -> DataFrame:
     """One fold extracted back from the wide export, for checking the export."""
     windows = T.fold_windows(C.folds(spark, data_dir, BACKTEST))
@@ -244,41 +285,50 @@ def _logs(spark, data_dir):
     return read_table(spark, data_dir, "candidate_scores"), read_table(spark, data_dir, "candidate_forecasts")
 
 
+@C.one_pass
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.weighted_score(_logs(spark, data_dir)[0])
 
 
+@C.one_pass
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.rank_candidates(_logs(spark, data_dir)[0])
 
 
+@C.one_pass
 def select_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.select_ensemble(_logs(spark, data_dir)[0])
 
 
+@C.one_pass
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, forecasts = _logs(spark, data_dir)
     return S.ensemble_mean(S.select_ensemble(scores), forecasts)
 
 
+@C.one_pass
 def pointwise_ape(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.pointwise_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
 
 
+@C.one_pass
 def median_ape(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.median_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
 
 
+@C.one_pass
 def mean_ape(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.mean_ape(_logs(spark, data_dir)[1], C.daily(spark, data_dir))
 
 
+@C.one_pass
 def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, forecasts = _logs(spark, data_dir)
     ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
     return S.fold_scores(scores, ensemble, C.daily(spark, data_dir))
 
 
+@C.one_pass
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fold scores, choose champions from the stored table and store those too."""
     scores_path = output_path(spark, "fold_scores")
@@ -293,14 +343,17 @@ def _champions(spark, data_dir):
     return S.champion_model(fold_scores(spark, data_dir))
 
 
+@C.one_pass
 def champion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.champion_summary(_champions(spark, data_dir))
 
 
+@C.one_pass
 def accuracy_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.accuracy_by_size_class(fold_scores(spark, data_dir), Q.size_class(_start_trimmed(spark, data_dir)))
 
 
+@C.one_pass
 def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, forecasts = _logs(spark, data_dir)
     ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
@@ -308,20 +361,24 @@ def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.route_families(ensemble, champions)
 
 
+@C.one_pass
 def backtest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, forecasts = _logs(spark, data_dir)
     ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
     return R.backtest_detail(ensemble, C.daily(spark, data_dir))
 
 
+@C.one_pass
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.forecast_report(route_families(spark, data_dir), C.cleaned(spark, data_dir, FORECAST))
 
 
+@C.one_pass
 def anchor_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.anchor_row(forecast_report(spark, data_dir))
 
 
+@C.one_pass
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the anchored report as text and write it as CSV with a header."""
     formatted = R.format_report(anchor_row(spark, data_dir))
@@ -330,6 +387,7 @@ def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).schema(formatted.schema).csv(path).na.fill("")
 
 
+@C.one_pass
 def entity_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
     cfg = FORECAST
     daily = C.daily(spark, data_dir)
@@ -343,14 +401,17 @@ def entity_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Candidate grid, baselines and model fits.
 
+@C.one_pass
 def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.candidate_grid(read_table(spark, data_dir, "param_lists"))
 
 
+@C.one_pass
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.seasonal_naive(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
 
 
+@C.one_pass
 def random_walk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.random_walk(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
 
@@ -369,16 +430,19 @@ def _grid_candidate(spark, data_dir, family, wanted):
     return dict(wanted, family=family)
 
 
+@C.one_pass
 def sarimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = _grid_candidate(spark, data_dir, "sarimax", DEFAULT_SARIMAX)
     return MD.single_candidate(spark, data_dir, "sarimax", cand)
 
 
+@C.one_pass
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = _grid_candidate(spark, data_dir, "additive", DEFAULT_ADDITIVE)
     return MD.single_candidate(spark, data_dir, "additive", cand)
 
 
+@C.one_pass
 def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.95) -> DataFrame:
     """Bounds of both families' representative candidates on each future day, at ``level``."""
     parts = []
@@ -391,6 +455,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.95)
                     F.col("yhat_upper").alias("upper"), F.lit(level).alias("level")))
 
 
+@C.one_pass
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of both families on every backtest fold and the production fold."""
     grid = G.grid_rows(spark, read_table(spark, data_dir, "param_lists"))
@@ -399,16 +464,19 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.grid_search(spark, panel, grid, names, BACKTEST.val_days)
 
 
+@C.one_pass
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole backtest; returns the fold scores (detail and champions are stored beside them)."""
     return MD.backtest(spark, data_dir)["fold_scores"]
 
 
+@C.one_pass
 def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole production run; returns the anchored forecast report."""
     return MD.forecast(spark, data_dir)["report"]
 
 
+@C.one_pass
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run."""
     out = MD.backtest(spark, data_dir)
@@ -423,24 +491,28 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs that write tables: preparation runs, snapshots and the ledger stream.
 
+@C.one_pass
 def prepare_backtest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest preparation written under the work folder; returns this run's prepared fold rows."""
     out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "backtest")
     return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
 
 
+@C.one_pass
 def prepare_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast preparation written under the work folder; returns this run's prepared fold-0 rows."""
     out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "forecast")
     return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
 
 
+@C.one_pass
 def save_panel_snapshot(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     cfg = preset(mode)
     return PR.save_panel_snapshot(spark, C.features(spark, data_dir, cfg), C.profiled(spark, data_dir, cfg)[1],
                                   output_path(spark, "snapshots"), mode)
 
 
+@C.one_pass
 def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the daily totals table."""
     out = run_path(spark, "ledger-stream")
@@ -448,6 +520,7 @@ def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.read_daily(spark, out)
 
 
+@C.one_pass
 def stream_entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the entity profile table."""
     out = run_path(spark, "ledger-stream")

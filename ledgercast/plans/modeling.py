@@ -39,6 +39,7 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@C.one_pass
 def prepared_panel(spark: SparkSession, data_dir: str, cfg: PrepareConfig, folds=None) -> DataFrame:
     """Scaled fold rows with the holiday names of each day, as the fit jobs read them."""
     scaled = C.scaled(spark, data_dir, cfg)
@@ -84,6 +85,7 @@ def _model_inputs(spark, data_dir):
     return grid, names
 
 
+@C.one_pass
 def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST) -> dict[str, DataFrame]:
     """Backtest both families over the sliding folds; return scores, detail and champions."""
     work = run_path(spark, "backtest")
@@ -99,6 +101,7 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST)
             "ensemble": ensemble}
 
 
+@C.one_pass
 def given_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champions chosen from the stored backtest search logs."""
     scores = read_table(spark, data_dir, "candidate_scores")
@@ -107,6 +110,7 @@ def given_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.champion_model(S.fold_scores(scores, ensemble, C.daily(spark, data_dir)))
 
 
+@C.one_pass
 def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = None,
              cfg: PrepareConfig = FORECAST, level: float = 0.95) -> dict[str, DataFrame]:
     """Production run: a fresh search of each entity's champion family on fold 0, then the report."""
@@ -125,6 +129,7 @@ def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = N
     return {"report": report, "routes": routes, "run": run, "champions": champions}
 
 
+@C.one_pass
 def single_candidate(spark: SparkSession, data_dir: str, family: str, candidate: dict,
                      level: float | None = None, cfg: PrepareConfig = FORECAST) -> DataFrame:
     """Fit one candidate per series on fold 0: fitted history, forecast and (for SARIMAX) AIC."""

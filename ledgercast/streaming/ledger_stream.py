@@ -23,6 +23,7 @@ way into a profile table bucketed by entity hash.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def _replace_partitions(spark: SparkSession, table: str, updates: DataFrame, key
     """Upsert ``updates`` into the parquet table at ``table``, rewriting only the partitions they touch."""
     try:
         current = spark.read.parquet(table)
-    except Exception:  # the table does not exist before the first batch
+    except AnalysisException:  # the table does not exist before the first batch
         current = None
     if current is None:
         merged = updates
