@@ -59,3 +59,56 @@ FROM future f JOIN eligible_series e
 RANDOM_WALK_FORECAST_SQL = f"""WITH {baseline_ctes(_gate())}
 SELECT f.billing_entity, CAST(f.l + f.h AS DATE) AS ds, e.y AS yhat
 FROM future f JOIN eligible_series e ON e.billing_entity = f.billing_entity AND e.ds = f.l"""
+
+
+def baseline_fold_scores(cleaned: DataFrame, period: int = 7, folds: tuple[int, int] = (1, 10)) -> DataFrame:
+    """Backtest test error of the two closed-form baselines, in the shape of the model fold scores.
+
+    Per entity and backtest fold, the seasonal naive forecast repeats the
+    fold's last ``period`` training days (cleaned values, as the models see
+    them) and the random walk holds its last training value; each is scored
+    against the raw test values by the median absolute percentage error.
+    The rows line up with the model families' fold scores, so a model family
+    can be compared with the baselines fold by fold.
+    """
+    from ledgercast.operators.selection import median_ape_agg
+    lo, hi = folds
+    rows = cleaned.where(F.col("fold").between(lo, hi))
+    train = rows.where(F.col("role").isin("fit", "val"))
+    last = train.groupBy(ENTITY, "fold").agg(F.max("ds").alias("_end"), F.max_by("y", "ds").alias("_last_y"))
+    test = (rows.where(F.col("role") == "test").join(last, [ENTITY, "fold"])
+            .withColumn("_h", F.datediff("ds", "_end")))
+    src = F.date_sub("ds", (F.ceil(F.col("_h") / F.lit(period)) * period).cast("int"))
+    seasonal = (test.withColumn("_src", src)
+                .join(train.select(ENTITY, "fold", F.col("ds").alias("_src"), F.col("y").alias("_yhat")),
+                      [ENTITY, "fold", "_src"], "left")
+                .select(ENTITY, "fold", F.lit("seasonal_naive").alias("family"), "ds",
+                        F.col("y_raw").alias("actual"), F.col("_yhat").alias("yhat")))
+    walk = test.select(ENTITY, "fold", F.lit("random_walk").alias("family"), "ds",
+                       F.col("y_raw").alias("actual"), F.col("_last_y").alias("yhat"))
+    return (seasonal.unionByName(walk).groupBy(ENTITY, "fold", "family")
+            .agg(median_ape_agg().alias("test_mape"), F.min("ds").alias("test_start")))
+
+
+def _baseline_scores_sql() -> str:
+    from ledgercast.operators.cleaning import BACKTEST_CLEANED_SQL
+    ratio = "CASE WHEN actual IS NOT NULL AND actual <> 0 AND yhat <> 0 THEN abs((actual - yhat) / actual) END"
+    return f"""
+WITH c AS ({BACKTEST_CLEANED_SQL}),
+train AS (SELECT * FROM c WHERE role IN ('fit', 'val') AND fold BETWEEN 1 AND 10),
+last AS (SELECT billing_entity, fold, MAX(ds) AS e, arg_max(y, ds) AS last_y FROM train GROUP BY 1, 2),
+test AS (
+  SELECT t.billing_entity, t.fold, t.ds, t.y_raw AS actual, l.last_y, datediff('day', l.e, t.ds) AS h
+  FROM c t JOIN last l USING (billing_entity, fold) WHERE t.role = 'test'),
+pairs AS (
+  SELECT t.billing_entity, t.fold, 'seasonal_naive' AS family, t.ds, t.actual, s.y AS yhat
+  FROM test t LEFT JOIN train s ON s.billing_entity = t.billing_entity AND s.fold = t.fold
+   AND s.ds = CAST(t.ds - 7 * CAST(ceil(t.h / 7.0) AS INT) AS DATE)
+  UNION ALL
+  SELECT billing_entity, fold, 'random_walk', ds, actual, last_y FROM test)
+SELECT billing_entity, fold, family, ROUND_EVEN(100 * quantile_cont({ratio}, 0.5), 2) AS test_mape,
+       MIN(ds) AS test_start
+FROM pairs GROUP BY billing_entity, fold, family"""
+
+
+BASELINE_FOLD_SCORES_SQL = _baseline_scores_sql()

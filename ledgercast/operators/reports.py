@@ -156,3 +156,31 @@ FROM entities e LEFT JOIN rejected r USING (billing_entity)"""
 
 
 ENTITY_FORECAST_STATUS_SQL = _status_sql()
+
+
+def monthly_forecast(report: DataFrame) -> DataFrame:
+    """Monthly totals of the forecast report: history and forecast sums per entity and calendar month.
+
+    ``report`` is the forecast report (history rows and forecast rows). A
+    month that holds both the last history days and the first forecast days
+    gets both sums. Bounds are not summed: a sum of daily bounds is not a
+    bound of the monthly total.
+    """
+    hist, fc = ~F.col("is_forecast"), F.col("is_forecast")
+    # Cleaned history values are amounts in cents or medians of such values, so
+    # they have a few decimals at most and sum exactly as decimals.
+    exact = F.col("y").cast("decimal(28,6)")
+    return (report.groupBy(ENTITY, F.last_day("ds").alias("month_end"))
+            .agg(F.bround(F.sum(F.when(hist, exact)), 2).cast("double").alias("history_y"),
+                 F.bround(F.sum(F.when(fc, F.col("y"))), 2).alias("forecast_y"),
+                 F.count_if(hist).cast("int").alias("n_history_days"),
+                 F.count_if(fc).cast("int").alias("n_forecast_days")))
+
+
+MONTHLY_FORECAST_SQL = f"""
+SELECT billing_entity, last_day(ds) AS month_end,
+       CAST(ROUND_EVEN(SUM(CASE WHEN NOT is_forecast THEN CAST(y AS DECIMAL(28,6)) END), 2) AS DOUBLE) AS history_y,
+       ROUND_EVEN(SUM(CASE WHEN is_forecast THEN y END), 2) AS forecast_y,
+       CAST(COUNT(*) FILTER (WHERE NOT is_forecast) AS INT) AS n_history_days,
+       CAST(COUNT(*) FILTER (WHERE is_forecast) AS INT) AS n_forecast_days
+FROM ({FORECAST_REPORT_SQL}) GROUP BY 1, 2"""

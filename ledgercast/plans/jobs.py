@@ -373,6 +373,12 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.forecast_report(route_families(spark, data_dir), C.cleaned(spark, data_dir, FORECAST))
 
 
+@C.one_pass
+def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history and forecast totals per entity, from the forecast report."""
+    return R.monthly_forecast(forecast_report(spark, data_dir))
+
+
 @C.one_pass
 def anchor_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.anchor_row(forecast_report(spark, data_dir))
@@ -411,6 +417,12 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.seasonal_naive(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
 
 
+@C.one_pass
+def baseline_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest fold errors of the seasonal naive and random walk baselines."""
+    return B.baseline_fold_scores(C.cleaned(spark, data_dir, BACKTEST))
+
+
 @C.one_pass
 def random_walk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.random_walk(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)

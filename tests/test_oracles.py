@@ -57,6 +57,7 @@ CASES = [
     (jobs.candidate_grid, grd.CANDIDATE_GRID_SQL),
     (jobs.seasonal_naive_forecast, bas.SEASONAL_NAIVE_FORECAST_SQL),
     (jobs.random_walk_forecast, bas.RANDOM_WALK_FORECAST_SQL),
+    (jobs.baseline_fold_scores, bas.BASELINE_FOLD_SCORES_SQL),
     (jobs.rank_candidates, sel.RANK_CANDIDATES_SQL),
     (jobs.select_ensemble, sel.SELECT_ENSEMBLE_SQL),
     (jobs.ensemble_mean, sel.ENSEMBLE_MEAN_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (jobs.accuracy_by_size_class, sel.ACCURACY_BY_SIZE_CLASS_SQL),
     (jobs.backtest_detail, sel.BACKTEST_DETAIL_SQL),
     (jobs.anchor_row, rep.ANCHOR_ROW_SQL),
+    (jobs.monthly_forecast, rep.MONTHLY_FORECAST_SQL),
     (jobs.format_report, rep.FORMAT_REPORT_SQL),
     (jobs.entity_forecast_status, rep.ENTITY_FORECAST_STATUS_SQL),
 ]
