@@ -492,7 +492,7 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run."""
     out = MD.backtest(spark, data_dir)
-    run, ensemble, daily = out["run"], out["ensemble"], C.daily(spark, data_dir)
+    run, ensemble, daily = out["run"], out["ensemble"], C.with_total(spark, data_dir, BACKTEST)
     test = (S.with_actuals(ensemble, daily)
             .select(*S.RUN, F.lit(None).cast("int").alias("candidate_id"), "ds", F.lit("test").alias("role"),
                     "actual", "yhat", "yhat_lower", "yhat_upper"))

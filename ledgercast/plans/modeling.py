@@ -92,7 +92,9 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST)
     grid, names = _model_inputs(spark, data_dir)
     run = run_models(spark, prepared_panel(spark, data_dir, cfg), grid, names, work, val_days=cfg.val_days,
                      bounds_folds=())
-    daily = C.daily(spark, data_dir)
+    # Actuals come from the panel the series were built from, so the total
+    # series is scored against its own daily sums like any member.
+    daily = C.with_total(spark, data_dir, cfg)
     ensemble = store(S.ensemble_mean(S.select_ensemble(run.scores), run.forecasts), f"{work}/ensemble")
     scores = store(S.fold_scores(run.scores, ensemble, daily, folds=(1, cfg.folds)), f"{work}/fold_scores")
     champions = store(S.champion_model(scores), f"{work}/champions")

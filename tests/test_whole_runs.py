@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgercast.config import BACKTEST
+from ledgercast.config import BACKTEST, TOTAL_LABEL
 from ledgercast.plans import chains as C
+from ledgercast.plans import jobs
 from ledgercast.plans import modeling as MD
 
 
@@ -24,6 +25,15 @@ def test_backtest_then_forecast_from_its_champions(spark, odd):
     detail = bt["detail"].groupBy("billing_entity", "family", "fold").count()
     assert detail.where(F.col("count") != 92).count() == 0
 
+    # Held-out accuracy: on the total series, whose daily sums are the least
+    # noisy, the champion beats the seasonal naive baseline over the folds.
+    assert TOTAL_LABEL in champions
+    best = [r for r in bt["champions"].collect() if r.billing_entity == TOTAL_LABEL][0].mape_avg_min
+    naive = (jobs.baseline_fold_scores(spark, odd)
+             .where((F.col("billing_entity") == TOTAL_LABEL) & (F.col("family") == "seasonal_naive"))
+             .agg(F.avg("test_mape")).first()[0])
+    assert best < naive
+
     fc = MD.forecast(spark, odd, champions=bt["champions"])
     report = fc["report"]
     future = report.where(F.col("is_forecast") & ~F.col("is_anchor"))
