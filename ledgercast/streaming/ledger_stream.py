@@ -17,8 +17,9 @@ into a table partitioned by posted month, replacing only the months touched.
 Because the rows are totals rather than deltas, replaying a batch after a
 failure writes the same values again, so a restart from the checkpoint neither
 loses nor double counts a charge. The entity profiles are then recomputed for
-the entities the batch touched, from their daily rows, and upserted the same
-way into a profile table bucketed by entity hash.
+the entities the batch touched and upserted the same way into a profile table
+bucketed by entity hash, through a table of per-month roll-ups, so that a
+profile is rebuilt from months rather than days.
 """
 
 from __future__ import annotations
@@ -92,17 +93,35 @@ def _replace_partitions(spark: SparkSession, table: str, updates: DataFrame, key
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table)
 
 
-def profile_rows(daily: DataFrame) -> DataFrame:
-    """Entity profiles from daily totals: first and last day, active days, net total, negative days."""
-    return (daily.groupBy(ENTITY)
+def month_rollup(daily: DataFrame) -> DataFrame:
+    """Per entity and posted month: first and last day, active days, exact net total, negative days."""
+    return (daily.groupBy(ENTITY, "month")
             .agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
                  F.count(F.lit(1)).alias("active_days"),
-                 round_money(F.sum(money("y"))).alias("total"),
+                 F.sum(money("y")).cast("decimal(28,2)").alias("total_exact"),
                  F.count_if(F.col("y") < 0).alias("negative_days")))
 
 
-def upsert_batch(spark: SparkSession, daily_table: str, profile_table: str | None):
-    """The ``foreachBatch`` function: upsert the batch's totals, then the touched entities' profiles."""
+def profile_rows(rollup: DataFrame) -> DataFrame:
+    """Entity profiles from the monthly roll-up rows of those entities."""
+    return (rollup.groupBy(ENTITY)
+            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+                 F.sum("active_days").alias("active_days"),
+                 round_money(F.sum("total_exact")).alias("total"),
+                 F.sum("negative_days").alias("negative_days")))
+
+
+def upsert_batch(spark: SparkSession, out_dir: str, with_profile: bool):
+    """The ``foreachBatch`` function: upsert the batch's totals, then the touched months and profiles.
+
+    Every table is rebuilt from the state of the one below it (daily rows,
+    then month roll-ups of the touched entities and months, then profiles of
+    the touched entities), so replaying a batch writes the same rows again.
+    A profile is built from month roll-up rows, about thirty times fewer
+    than the entity's daily rows.
+    """
+    daily_table, rollup_table, profile_table = f"{out_dir}/daily", f"{out_dir}/rollup", f"{out_dir}/profile"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(ENTITY, F.to_date("day").alias("ds"), round_money(F.col("y_exact")).alias("y"),
                                "charge_count", "n_charges").withColumn("month", _month())
@@ -110,12 +129,18 @@ def upsert_batch(spark: SparkSession, daily_table: str, profile_table: str | Non
         if updates.isEmpty():
             return
         _replace_partitions(spark, daily_table, updates, [ENTITY, "ds"], "month")
-        if profile_table is None:
+        if not with_profile:
             return
-        touched = updates.select(ENTITY).distinct()
-        daily = spark.read.parquet(daily_table).join(touched, ENTITY, "left_semi")
-        profiles = profile_rows(daily).withColumn("bucket", _bucket())
-        _replace_partitions(spark, profile_table, profiles, [ENTITY], "bucket")
+        touched = updates.select(ENTITY, "month").distinct()
+        months = updates.select("month").distinct()
+        daily = (spark.read.parquet(daily_table)
+                 .join(F.broadcast(months), "month", "left_semi")
+                 .join(touched, [ENTITY, "month"], "left_semi"))
+        _replace_partitions(spark, rollup_table, month_rollup(daily), [ENTITY, "month"], "month")
+        entities = updates.select(ENTITY).distinct()
+        rollup = spark.read.parquet(rollup_table).join(entities, ENTITY, "left_semi")
+        _replace_partitions(spark, profile_table, profile_rows(rollup).withColumn("bucket", _bucket()),
+                            [ENTITY], "bucket")
     return write
 
 
@@ -125,14 +150,14 @@ def run_ledger_stream(spark: SparkSession, folder: str, out_dir: str, pattern: s
 
     State and progress live in ``out_dir/_checkpoint``; running again after a
     stop, or after more files arrived, resumes from there. Tables written:
-    ``out_dir/daily`` (partitioned by month) and ``out_dir/profile``.
+    ``out_dir/daily`` and ``out_dir/rollup`` (partitioned by posted month) and
+    ``out_dir/profile`` (bucketed by entity).
     """
     stream = ledger_stream(spark, folder, pattern, files_per_batch)
     query = (daily_updates(stream, late_days).writeStream
              .outputMode("update")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .foreachBatch(upsert_batch(spark, f"{out_dir}/daily",
-                                        f"{out_dir}/profile" if with_profile else None))
+             .foreachBatch(upsert_batch(spark, out_dir, with_profile))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
