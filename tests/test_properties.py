@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import panel, series
@@ -54,3 +56,33 @@ def test_calendar_lookup_is_broadcast_and_cleaning_is_jvm_only(spark):
     plan = _plan(O.scale_regressors(O.clean_training_window(feats)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+# Ledgers made up for the test: a few entities, days within two months, amounts in cents.
+_ROW = st.tuples(st.sampled_from(["A", "B", " b"]), st.integers(0, 60),
+                 st.one_of(st.none(), st.integers(-50_000, 50_000)), st.booleans())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_ROW, min_size=1, max_size=40))
+def test_daily_panel_laws(spark, rows):
+    import datetime as dt
+    from ledgercast.sources.tables import LEDGER_SCHEMA
+    start = dt.datetime(2021, 1, 1, 8, 0)
+    ledger = []
+    for i, (entity, day, cents, repeat) in enumerate(rows):
+        rec = (i, entity, start + dt.timedelta(days=day), None if cents is None else cents / 100, 1, start, "f",
+               None)
+        ledger += [rec, rec] if repeat else [rec]
+    out = P.daily_panel(spark.createDataFrame(ledger, LEDGER_SCHEMA)).collect()
+    by_entity: dict = {}
+    for r in out:
+        by_entity.setdefault(r.billing_entity, []).append(r)
+    want: dict = {}
+    for entity, _, cents, _ in rows:
+        want[entity] = want.get(entity, 0) + (cents or 0)
+    assert set(by_entity) == set(want)
+    for entity, got in by_entity.items():
+        got.sort(key=lambda r: r.ds)
+        assert round(sum(r.y for r in got) * 100) == want[entity]
+        assert all((b.ds - a.ds).days == 1 for a, b in zip(got, got[1:]))
