@@ -35,7 +35,7 @@ def calendar_from_years(rules: DataFrame, years: DataFrame) -> DataFrame:
     own, which may fall in the previous year. Columns ``ds, rule_key,
     is_minor, is_major, is_observed``.
     """
-    dated = (F.broadcast(rules).crossJoin(years)
+    dated = (F.broadcast(rules).crossJoin(years)  # the rules table is configuration (ten rows)
              .select("rule_key", "holiday_class", "observed", _rule_date().alias("ds")))
     actual = dated.select(
         "ds", "rule_key",

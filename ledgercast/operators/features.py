@@ -37,7 +37,7 @@ def history_rows(eligible: DataFrame) -> DataFrame:
 
 def with_holidays(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Left-join the per-date holiday flags; dates without a holiday get 0."""
-    days = F.broadcast(holiday_days(calendar))
+    days = F.broadcast(holiday_days(calendar))  # rules x years x 2 rows plus bridge days
     flags = ("minor_holiday", "major_holiday", "observed_holiday", "is_extended", "all_holidays")
     joined = rows.join(days, "ds", "left")
     return joined.select(*rows.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in flags])

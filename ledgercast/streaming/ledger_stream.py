@@ -83,6 +83,7 @@ def _replace_partitions(spark: SparkSession, table: str, updates: DataFrame, key
     if current is None:
         merged = updates
     else:
+        # The touched partitions are months or entity buckets: a few dozen at most.
         touched = updates.select(part).distinct()
         kept = (current.join(F.broadcast(touched), part, "left_semi")
                 .join(updates.select(*keys), keys, "left_anti"))
@@ -134,7 +135,7 @@ def upsert_batch(spark: SparkSession, out_dir: str, with_profile: bool):
         touched = updates.select(ENTITY, "month").distinct()
         months = updates.select("month").distinct()
         daily = (spark.read.parquet(daily_table)
-                 .join(F.broadcast(months), "month", "left_semi")
+                 .join(F.broadcast(months), "month", "left_semi")  # months of one batch: a handful
                  .join(touched, [ENTITY, "month"], "left_semi"))
         _replace_partitions(spark, rollup_table, month_rollup(daily), [ENTITY, "month"], "month")
         entities = updates.select(ENTITY).distinct()
