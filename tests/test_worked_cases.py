@@ -188,3 +188,16 @@ def test_suppress_month_end_keeps_mask(spark):
     r = O.suppress_month_end(feats).first()
     assert (r.is_month_end, r.last_but_one_day, r.last_sec_day) == (0, 0, 0)
     assert (r.is_last_3_days, r.day_31, r.major_holiday) == (1, 1, 1)
+
+
+def test_select_entities_exclusions_and_single_entity(spark):
+    from ledgercast.sources.tables import DIRECTORY_SCHEMA
+    p = panel(spark, [("A", "2020-01-01", 1.0), ("B", "2020-01-01", 2.0), ("b", "2020-01-01", 3.0),
+                      ("C", "2020-01-01", 4.0)])
+    directory = spark.createDataFrame(
+        [(1, "A", None, "north", d("2019-01-01"), False), (2, "B", "x", "south", d("2019-01-01"), True)],
+        DIRECTORY_SCHEMA)
+    kept = {r.billing_entity for r in P.select_entities(p, directory).collect()}
+    assert kept == {"A", "b", "C"}          # exact names: 'b' is not the excluded 'B'; 'C' is not listed
+    only = {r.billing_entity for r in P.select_entities(p, directory, only_entity="C").collect()}
+    assert only == {"C"}
