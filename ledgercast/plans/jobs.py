@@ -444,12 +444,19 @@ def _grid_candidate(spark, data_dir, family, wanted):
 
 @C.one_pass
 def sarimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One seasonal ARIMA candidate with the eleven regressors per series (production fold).
+
+    Rows: fitted values on fit and validation days, the forecast on the 92
+    future days, and the AIC; a series whose fit fails gets one row with
+    status ``failed`` and the error.
+    """
     cand = _grid_candidate(spark, data_dir, "sarimax", DEFAULT_SARIMAX)
     return MD.single_candidate(spark, data_dir, "sarimax", cand)
 
 
 @C.one_pass
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One additive candidate per series (production fold): fitted values and the 92-day forecast."""
     cand = _grid_candidate(spark, data_dir, "additive", DEFAULT_ADDITIVE)
     return MD.single_candidate(spark, data_dir, "additive", cand)
 
