@@ -201,3 +201,13 @@ def test_select_entities_exclusions_and_single_entity(spark):
     assert kept == {"A", "b", "C"}          # exact names: 'b' is not the excluded 'B'; 'C' is not listed
     only = {r.billing_entity for r in P.select_entities(p, directory, only_entity="C").collect()}
     assert only == {"C"}
+
+
+def test_calendar_covers_the_years_of_the_data(spark):
+    from ledgercast.functions.calendar import calendar_for
+    p = panel(spark, [("A", "1996-07-04", 1.0), ("A", "2031-12-25", 1.0)])
+    cal = calendar_for(rules(spark), p, horizon=92)
+    dates = {r.ds.isoformat() for r in cal.collect()}
+    assert {"1996-07-04", "2031-12-25", "2032-01-01"} <= dates
+    rows = X.holiday_flags(p, cal).orderBy("ds").collect()
+    assert [r.major_holiday for r in rows] == [1, 1]
