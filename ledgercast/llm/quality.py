@@ -21,7 +21,7 @@ SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Ratio, and the least width of its normal range: differences below it are noise in any group.
-RATIOS = {"symbol_ratio": 0.01, "capital_ratio": 0.02, "dup_line_ratio": 0.03, "repeat_ratio": 0.05}
+RATIOS = {"symbol_ratio": 0.01, "capital_ratio": 0.02, "dup_line_ratio": 0.1, "repeat_ratio": 0.05}
 REACH = 6.0
 LEAST_ROWS = 200
 
