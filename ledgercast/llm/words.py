@@ -101,8 +101,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             row = upto
 
 
-def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A binary array whose i-th value holds the bytes of ``values[bounds[i]:bounds[i + 1]]``."""
-    values = np.ascontiguousarray(values)
-    offsets = (np.asarray(bounds, dtype=np.int64) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def spread(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``values[bounds[i]:bounds[i + 1]]`` for each i in ``which``, one after the other, and their new bounds."""
+    lengths = (bounds[1:] - bounds[:-1])[which]
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.arange(edges[-1]) + np.repeat(bounds[which] - edges[:-1], lengths)], edges
