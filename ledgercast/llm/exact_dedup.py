@@ -76,20 +76,21 @@ def exact_groups(docs: DataFrame, keep: str = "largest", path: str | None = None
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
+def drop_copies(docs: DataFrame, keep: str = "largest", path: str | None = None) -> DataFrame:
     """The documents with one row left of every text, in their own columns.
 
     Of rows that repeat both id and text, one is left.
     """
-    kept = exact_groups(docs, keep).where("kept")
-    once = kept.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("repeats"))
-    names = [F.col(f"d.{c}") for c in docs.columns]
-    digest = F.sha2(F.coalesce(F.col("d.text"), F.lit("")), 256)
-    found = docs.alias("d").join(once.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
-                                 & (digest == F.col("k.text_sha256")))
-    single = found.where("k.repeats = 1").select(*names)
-    repeated = found.where("k.repeats > 1").select(*names, F.col("k.text_sha256").alias("_digest"))
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    spark = docs.sparkSession
+    path = path or run_path(spark, "exact-copies")
+    groups = exact_groups(docs, keep, f"{path}/digests").where("kept")
+    groups.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows")).write.parquet(f"{path}/kept")
+    kept = spark.read.parquet(f"{path}/kept")
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    left = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]) & (digest == kept["text_sha256"]), "left_semi")
+    if kept.where("rows > 1").take(1):
+        left = left.dropDuplicates(["doc_id", "text"])
+    return left
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:

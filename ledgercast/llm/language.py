@@ -229,6 +229,26 @@ def identify(docs: DataFrame, held_out: Column, sample_docs: int = SAMPLE_DOCS)
     return rows.mapInArrow(_predict(model), "doc_id long, held_out boolean, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The documents whose language is clear, in their own columns.
+
+    Texts without letters go, and those where no language reaches a mean word
+    probability of ``least_score``. Learns from all rows with a ``lang``; without
+    any, every text with letters stays.
+    """
+    ship_package(docs.sparkSession)
+    model = learn(docs)
+    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return readable
+
+    def run(batches):
+        for chunk in text_chunks(batches, chunk_bytes=16 << 20):
+            _, score = model.judge(chunk)
+            yield chunk.rows.filter(pa.array(score >= least_score))
+    return readable.mapInArrow(run, readable.schema)
+
+
 def fifth_held_out() -> Column:
     """Whether a document is in the fifth, by a checksum of its id, that a model doesn't learn from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0

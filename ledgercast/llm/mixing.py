@@ -56,7 +56,8 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     ``quality`` is a positive weight per row (default: ``text_quality``).
     Returns one row per input row: ``doc_id``, ``size`` (words; null texts: 0),
     ``source_size``, ``target`` (of its source), ``taken`` (words taken,
-    repeats counted), ``source`` and ``copies``. The last document of a budget
+    repeats counted), ``source``, ``copies`` and ``text_key`` (a 64-bit hash of the
+    text). The last document of a budget
     is taken if that brings the source nearer to its target. Keys derive from
     seed, id and text, so reruns agree; rows equal in both are interchangeable.
     """
@@ -64,7 +65,7 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     path = path or run_path(spark, "mix")
     text = F.coalesce(F.col("text"), F.lit(""))
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 12) + 0.5) / float(1 << 52)
-    (docs.select("doc_id", "source", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+    (docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
                  F.pow(u, 1 / (text_quality(text) if quality is None else quality)).alias("key")).write.parquet(path))
     rows = spark.read.parquet(path)
     ranges = max(1, -(-rows.count() // RANGE_ROWS))
@@ -84,7 +85,15 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     chosen = (F.col("start") + F.col("upto") - F.col("size") / 2 <= budget) & (budget > 0)
     return (ordered.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
             .withColumn("copies", epochs + chosen.cast("long"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", "text_key"))
+
+
+def mixed(docs: DataFrame) -> DataFrame:
+    """The documents of the mix in their own columns, each as often as it was taken."""
+    taken = mix(docs).where("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("_copies"))
+    found = docs.join(taken.withColumnRenamed("doc_id", "_id"),
+                      docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("text_key")))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
