@@ -269,7 +269,7 @@ def _with_replies(chunks: DataFrame, replies: DataFrame) -> DataFrame:
     return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk")
 
 
-def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 16 << 20) -> DataFrame:
+def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Learn a backoff model from the rows where ``training`` holds, and score every row.
 
     Needs the columns ``doc_id`` and ``text``; others are ignored. Returns one
