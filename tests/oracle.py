@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("charge_ledger", "entity_directory", "holiday_rules", "param_lists",
-          "candidate_scores", "candidate_forecasts")
+          "candidate_scores", "candidate_forecasts", "documents")
 
 
 def data_root() -> str:
