@@ -1,175 +1,189 @@
 """Incremental daily totals and entity profiles while ledger files keep arriving.
 
-The ledger is read as a file stream in load order. Two stateful operators keep
-the state bounded no matter how long the stream runs:
-
-* re-delivered charges are dropped by ``dropDuplicates`` on the charge id
-  together with the watermarked posted day, so a charge id is remembered only
-  while its day is inside the lateness window;
-* the daily totals are a streaming aggregation keyed by entity and posted day
-  under the same watermark. Rows arrive at most ``late_days`` after their
-  posted day and files arrive in load order, so a valid row is never behind
-  the watermark and none is dropped as late.
-
-The aggregation runs in update mode: each micro-batch emits the **full running
-total** of every (entity, day) it touched. ``foreachBatch`` upserts those rows
-into a table partitioned by posted month, replacing only the months touched.
-Because the rows are totals rather than deltas, replaying a batch after a
-failure writes the same values again, so a restart from the checkpoint neither
-loses nor double counts a charge. The entity profiles are then recomputed for
-the entities the batch touched and upserted the same way into a profile table
-bucketed by entity hash, through a table of per-month roll-ups, so that a
-profile is rebuilt from months rather than days.
+No row is ever late here: the stream keeps no watermark, so files may arrive
+in any order, months after their posted day or dated far ahead. What was seen
+lives in tables instead of operator state, and each micro-batch adds its own
+part to them under its ``batch_id``:
+
+* ``charges``: the charges that no **earlier** batch has stored. Only the
+  posted months a batch touches are compared, and a re-delivered charge keeps
+  its posted day, so it is found there;
+* ``daily``: what those charges add to each entity and posted day;
+* ``profile``: what they change in each entity's profile.
+
+Totals and profiles are sums over the batches. A batch that is replayed after
+a failure compares itself with earlier batches only and replaces exactly its
+own part, so a restart neither loses nor double counts a charge. Every
+``compact_every`` batches the parts so far are merged into one, which keeps
+the number of files a reader opens bounded.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.columns import money, round_money
-from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import LEDGER_SCHEMA
 
 ENTITY = "billing_entity"
-# Rows are loaded up to 180 days after their posted day; one more day of slack
-# covers posted times late in the day.
-LATE_DAYS = 181
-PROFILE_BUCKETS = 64
-
-DAILY_COLUMNS = (ENTITY, "ds", "y", "charge_count", "n_charges")
-PROFILE_COLUMNS = (ENTITY, "first_day", "last_day", "active_days", "total", "negative_days")
-
-
-def ledger_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """The ledger files in ``folder`` whose names match ``pattern`` as a stream, oldest file first."""
+FILES_PER_BATCH = 64
+COMPACT_EVERY = 50
+
+# The columns of each stored table; the last ones partition it within a batch.
+SCHEMAS = {
+    "charges": f"charge_id long, {ENTITY} string, ds date, amount decimal(18,2), charge_count long, month int",
+    "daily": f"{ENTITY} string, ds date, amount decimal(28,2), charge_count long, n_charges long, month int",
+    "profile": f"{ENTITY} string, first_day date, last_day date, active_days long, amount decimal(28,2), "
+               "negative_days long",
+}
+PARTITIONS = {"charges": ["month"], "daily": ["month"], "profile": []}
+# How the parts of the two summed tables merge: keys, then the aggregate of each value.
+MERGES = {
+    "daily": ([ENTITY, "ds", "month"], {"amount": F.sum, "charge_count": F.sum, "n_charges": F.sum}),
+    "profile": ([ENTITY], {"first_day": F.min, "last_day": F.max, "active_days": F.sum, "amount": F.sum,
+                           "negative_days": F.sum}),
+}
+
+
+def ledger_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ledger at ``path`` (one Parquet file, a folder of part files or a glob) as a stream."""
     return (spark.readStream.schema(LEDGER_SCHEMA)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", False)
-            .parquet(folder))
-
-
-def daily_updates(stream: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Running daily totals per entity and posted day, emitted for the keys each batch touches."""
-    valid = (stream.where(F.col(ENTITY).isNotNull() & F.col("posted_date").isNotNull())
-             .select("charge_id", ENTITY,
-                     F.to_date("posted_date").cast("timestamp").alias("day"),
-                     money(F.coalesce(F.col("total_charge"), F.lit(0.0))).alias("amount"),
-                     F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count")))
-    once = valid.withWatermark("day", f"{late_days} days").dropDuplicates(["charge_id", "day"])
-    return (once.groupBy(ENTITY, "day")
-            .agg(F.sum("amount").alias("y_exact"), F.sum("charge_count").alias("charge_count"),
-                 F.count(F.lit(1)).alias("n_charges")))
-
-
-def _month(col: str = "ds"):
-    return F.date_format(F.col(col), "yyyy-MM")
-
-
-def _bucket(col: str = ENTITY):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(PROFILE_BUCKETS)).cast("int")
-
-
-def _replace_partitions(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
-                        part: str) -> None:
-    """Upsert ``updates`` into the parquet table at ``table``, rewriting only the partitions they touch."""
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:  # the table does not exist before the first batch
-        current = None
-    if current is None:
-        merged = updates
-    else:
-        # The touched partitions are months or entity buckets: a few dozen at most.
-        touched = updates.select(part).distinct()
-        kept = (current.join(F.broadcast(touched), part, "left_semi")
-                .join(updates.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(updates.select(*current.columns))
-    # The new partition contents are materialised before the overwrite, which
-    # would otherwise delete files the same plan still reads.
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(table)
-
-
-def month_rollup(daily: DataFrame) -> DataFrame:
-    """Per entity and posted month: first and last day, active days, exact net total, negative days."""
-    return (daily.groupBy(ENTITY, "month")
+            .parquet(path))
+
+
+def valid_charges(ledger: DataFrame) -> DataFrame:
+    """Each charge with an entity and a posted day once, in the shape of the ``charges`` table."""
+    day = F.to_date("posted_date")
+    return (ledger.where(F.col(ENTITY).isNotNull() & F.col("posted_date").isNotNull())
+            .select("charge_id", ENTITY, day.alias("ds"),
+                    money(F.coalesce(F.col("total_charge"), F.lit(0.0))).alias("amount"),
+                    F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count"),
+                    (F.year(day) * 100 + F.month(day)).cast("int").alias("month"))
+            .dropDuplicates(["charge_id", "ds"]))
+
+
+class LedgerTables:
+    """The stored tables of one ledger stream under ``out_dir``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir = spark, out_dir
+
+    def create(self) -> None:
+        """Make every table exist, so that the first batch and an empty ledger read like any other."""
+        for name, schema in SCHEMAS.items():
+            for table, extra in ((name, "batch_id long"), (f"{name}_merged", "upto long")):
+                if table != "charges_merged":
+                    self._empty(f"{schema}, {extra}").write.mode("append").partitionBy(
+                        extra.split()[0], *PARTITIONS[name]).parquet(f"{self.out_dir}/{table}")
+        self._empty("upto long").write.mode("append").parquet(f"{self.out_dir}/merges")
+
+    def _empty(self, schema: str) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/{table}")
+
+    def batches(self, name: str) -> DataFrame:
+        return self._read(name, f"{SCHEMAS[name]}, batch_id long")
+
+    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's part of a table, replacing what an earlier try of the same batch left."""
+        self._write(name, rows, f"{self.out_dir}/{name}/batch_id={batch_id}")
+        return self.batches(name).where(F.col("batch_id") == batch_id)
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*PARTITIONS[name]).parquet(path))
+
+    def parts(self, name: str, before: int | None = None) -> DataFrame:
+        """The unmerged rows of all batches (those before ``before``): the last merge and the parts after it."""
+        done = self._read("merges", "upto long")
+        batches = self.batches(name)
+        if before is not None:
+            done, batches = done.where(F.col("upto") < before), batches.where(F.col("batch_id") < before)
+        upto = done.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return batches.drop("batch_id")
+        merged = self._read(f"{name}_merged", f"{SCHEMAS[name]}, upto long").where(F.col("upto") == upto)
+        return batches.where(F.col("batch_id") > upto).drop("batch_id").unionByName(merged.drop("upto"))
+
+    def merged(self, name: str, rows: DataFrame) -> DataFrame:
+        keys, values = MERGES[name]
+        return rows.groupBy(*keys).agg(*[how(c).cast(rows.schema[c].dataType).alias(c) for c, how in values.items()])
+
+    def compact(self, batch_id: int) -> None:
+        """Merge the parts of all batches up to ``batch_id``; readers use the merge once it is recorded."""
+        for name in MERGES:
+            self._write(name, self.merged(name, self.parts(name, before=batch_id + 1)),
+                        f"{self.out_dir}/{name}_merged/upto={batch_id}")
+        self.spark.range(batch_id, batch_id + 1).toDF("upto").write.mode("append").parquet(f"{self.out_dir}/merges")
+
+
+def profile_changes(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch's daily changes add to the entity profiles, given the earlier totals of those days."""
+    before = earlier.select(ENTITY, "ds", F.col("amount").alias("_was"))
+    now = F.coalesce(F.col("_was"), F.lit(0)) + F.col("amount")
+    turned = (now < 0).cast("long") - F.coalesce((F.col("_was") < 0).cast("long"), F.lit(0))
+    return (changes.join(before, [ENTITY, "ds"], "left").groupBy(ENTITY)
             .agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
-                 F.count(F.lit(1)).alias("active_days"),
-                 F.sum(money("y")).cast("decimal(28,2)").alias("total_exact"),
-                 F.count_if(F.col("y") < 0).alias("negative_days")))
-
+                 F.count_if(F.col("_was").isNull()).alias("active_days"),
+                 F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum(turned).alias("negative_days")))
 
-def profile_rows(rollup: DataFrame) -> DataFrame:
-    """Entity profiles from the monthly roll-up rows of those entities."""
-    return (rollup.groupBy(ENTITY)
-            .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
-                 F.sum("active_days").alias("active_days"),
-                 round_money(F.sum("total_exact")).alias("total"),
-                 F.sum("negative_days").alias("negative_days")))
 
-
-def upsert_batch(spark: SparkSession, out_dir: str, with_profile: bool):
-    """The ``foreachBatch`` function: upsert the batch's totals, then the touched months and profiles.
-
-    Every table is rebuilt from the state of the one below it (daily rows,
-    then month roll-ups of the touched entities and months, then profiles of
-    the touched entities), so replaying a batch writes the same rows again.
-    A profile is built from month roll-up rows, about thirty times fewer
-    than the entity's daily rows.
-    """
-    daily_table, rollup_table, profile_table = f"{out_dir}/daily", f"{out_dir}/rollup", f"{out_dir}/profile"
+def store_batch(tables: LedgerTables, with_profile: bool, compact_every: int):
+    """The ``foreachBatch`` function: store the batch's new charges and what they change."""
+    def within(rows: DataFrame, other: DataFrame) -> DataFrame:
+        # The distinct months of a batch: bounded by the calendar, whatever the batch's size.
+        return rows.join(F.broadcast(other.select("month").distinct()), "month", "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(ENTITY, F.to_date("day").alias("ds"), round_money(F.col("y_exact")).alias("y"),
-                               "charge_count", "n_charges").withColumn("month", _month())
-        updates = cut_lineage(updates)
-        if updates.isEmpty():
-            return
-        _replace_partitions(spark, daily_table, updates, [ENTITY, "ds"], "month")
-        if not with_profile:
-            return
-        touched = updates.select(ENTITY, "month").distinct()
-        months = updates.select("month").distinct()
-        daily = (spark.read.parquet(daily_table)
-                 .join(F.broadcast(months), "month", "left_semi")  # months of one batch: a handful
-                 .join(touched, [ENTITY, "month"], "left_semi"))
-        _replace_partitions(spark, rollup_table, month_rollup(daily), [ENTITY, "month"], "month")
-        entities = updates.select(ENTITY).distinct()
-        rollup = spark.read.parquet(rollup_table).join(entities, ENTITY, "left_semi")
-        _replace_partitions(spark, profile_table, profile_rows(rollup).withColumn("bucket", _bucket()),
-                            [ENTITY], "bucket")
+        charges = valid_charges(batch)
+        seen = within(tables.batches("charges").where(F.col("batch_id") < batch_id), charges)
+        new = charges.join(seen.select("month", "charge_id", "ds"), ["month", "charge_id", "ds"], "left_anti")
+        new = tables.write_batch("charges", new, batch_id)
+        changes = tables.write_batch("daily", (
+            new.groupBy(ENTITY, "ds", "month")
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("charge_count").alias("charge_count"),
+                 F.count(F.lit(1)).alias("n_charges"))), batch_id)
+        if with_profile:
+            earlier = tables.merged("daily", within(tables.parts("daily", before=batch_id), changes))
+            tables.write_batch("profile", profile_changes(changes, earlier), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            tables.compact(batch_id)
     return write
 
 
-def run_ledger_stream(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.parquet",
-                      files_per_batch: int = 1, with_profile: bool = True, late_days: int = LATE_DAYS) -> None:
-    """Process every ledger file available in ``folder`` (names matching ``pattern``) and stop.
+def run_ledger_stream(spark: SparkSession, path: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH,
+                      with_profile: bool = True, compact_every: int = COMPACT_EVERY) -> None:
+    """Process every ledger file available at ``path`` and stop.
 
-    State and progress live in ``out_dir/_checkpoint``; running again after a
-    stop, or after more files arrived, resumes from there. Tables written:
-    ``out_dir/daily`` and ``out_dir/rollup`` (partitioned by posted month) and
-    ``out_dir/profile`` (bucketed by entity).
+    Progress lives in ``out_dir/_checkpoint``; running again after a stop, or
+    after more files arrived, resumes from there. ``with_profile`` has to stay
+    the same over all runs into one ``out_dir``.
     """
-    stream = ledger_stream(spark, folder, pattern, files_per_batch)
-    query = (daily_updates(stream, late_days).writeStream
-             .outputMode("update")
+    tables = LedgerTables(spark, out_dir)
+    tables.create()
+    query = (ledger_stream(spark, path, files_per_batch).writeStream
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .foreachBatch(upsert_batch(spark, out_dir, with_profile))
+             .foreachBatch(store_batch(tables, with_profile, compact_every))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
 def read_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/daily").select(*DAILY_COLUMNS)
+    tables = LedgerTables(spark, out_dir)
+    return (tables.merged("daily", tables.parts("daily"))
+            .select(ENTITY, "ds", round_money(F.col("amount")).alias("y"), "charge_count", "n_charges"))
 
 
 def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/profile").select(*PROFILE_COLUMNS)
+    tables = LedgerTables(spark, out_dir)
+    return (tables.merged("profile", tables.parts("profile"))
+            .select(ENTITY, "first_day", "last_day", "active_days", round_money(F.col("amount")).alias("total"),
+                    "negative_days"))
 
 
 STREAM_LEDGER_DAILY_SQL = """
