@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.operators.selection import RUN, with_actuals
 
 ENTITY = "billing_entity"
 REPORT_COLUMNS = ("billing_entity", "posted_date", "total_charge", "prediction", "lower95", "upper95")
+REPORT_ORDER = (ENTITY, "ds", "is_forecast")
 
 
 def backtest_detail(ensemble: DataFrame, panel: DataFrame, folds: tuple[int, int] = (1, 10)) -> DataFrame:
@@ -44,7 +45,7 @@ def anchor_row(report: DataFrame) -> DataFrame:
                        F.lit(True).alias("is_forecast"), F.lit(True).alias("is_anchor"),
                        F.col("_last.y").alias("lower"), F.col("_last.y").alias("upper")))
     rows = report.select(ENTITY, "ds", "y", "is_forecast", F.lit(False).alias("is_anchor"), "lower", "upper")
-    return rows.unionByName(anchors).orderBy(ENTITY, "ds", "is_forecast")
+    return rows.unionByName(anchors).orderBy(*REPORT_ORDER)
 
 
 def whole_amount(col: str):
@@ -63,15 +64,25 @@ def format_report(anchored: DataFrame) -> DataFrame:
         whole_amount("lower").alias("lower95"), whole_amount("upper").alias("upper95"))
 
 
-def write_report_csv(formatted: DataFrame, path: str) -> None:
-    """Write the report as CSV with a header, in the fixed column order.
+# Every field is quoted and quotes are doubled, so any entity name reads back as it was.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    The rows are range-partitioned by entity and day, so the part files are
-    written in parallel and, read in name order, form one report in order.
+
+def write_report_csv(anchored: DataFrame, path: str) -> None:
+    """Render the anchored report and write it as CSV with a header, in the fixed column order.
+
+    One distributed sort by entity, day and forecast flag orders the rows
+    before their dates become text. The part files are written in parallel
+    and, read in name order, form one report in that order.
     """
-    (formatted.select(*REPORT_COLUMNS)
-     .repartitionByRange(ENTITY, "posted_date").sortWithinPartitions(ENTITY, "posted_date")
-     .write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path))
+    ordered = format_report(anchored.orderBy(*REPORT_ORDER)).select(*REPORT_COLUMNS)
+    ordered.write.options(**CSV_OPTIONS, quoteAll=True).csv(path)
+
+
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a written report, all columns as text."""
+    schema = ", ".join(f"{c} string" for c in REPORT_COLUMNS)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path).na.fill("")
 
 
 def entity_forecast_status(entities: DataFrame, excluded: DataFrame, trimmed: DataFrame, rejected: DataFrame,

@@ -25,9 +25,9 @@ from ledgercast.operators import fitting as FT
 from ledgercast.plans import chains as C
 from ledgercast.plans import modeling as MD
 from ledgercast.plans import preparation as PR
-from ledgercast.session import output_path, run_path
+from ledgercast.session import input_path, run_path
 from ledgercast.sources import ingest as I
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import read_table, table_path
 from ledgercast.streaming import ledger_stream as ST
 
 ENTITY = "billing_entity"
@@ -37,7 +37,7 @@ ENTITY = "billing_entity"
 
 @C.one_pass
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.ingest_ledger(spark, C.ledger(spark, data_dir), output_path(spark, "ingest"))
+    return I.ingest_ledger(spark, C.ledger(spark, data_dir), run_path(spark, "ingest"))
 
 
 @C.one_pass
@@ -51,8 +51,8 @@ def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @C.one_pass
-def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.selected(spark, data_dir)
+def select_entities(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
+    return C.selected(spark, data_dir, only_entity)
 
 
 @C.one_pass
@@ -331,12 +331,9 @@ def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @C.one_pass
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fold scores, choose champions from the stored table and store those too."""
-    scores_path = output_path(spark, "fold_scores")
-    fold_scores(spark, data_dir).write.mode("overwrite").parquet(scores_path)
-    champions = S.champion_model(spark.read.parquet(scores_path))
-    champions_path = output_path(spark, "champions")
-    champions.write.mode("overwrite").parquet(champions_path)
-    return spark.read.parquet(champions_path)
+    work = run_path(spark, "champions")
+    scores = MD.store(fold_scores(spark, data_dir), f"{work}/fold_scores")
+    return MD.store(S.champion_model(scores), f"{work}/champions")
 
 
 def _champions(spark, data_dir):
@@ -387,10 +384,9 @@ def anchor_row(spark: SparkSession, data_dir: str) -> DataFrame:
 @C.one_pass
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the anchored report as text and write it as CSV with a header."""
-    formatted = R.format_report(anchor_row(spark, data_dir))
-    path = output_path(spark, "forecast_report_csv")
-    R.write_report_csv(formatted, path)
-    return spark.read.option("header", True).schema(formatted.schema).csv(path).na.fill("")
+    path = run_path(spark, "forecast-report-csv")
+    R.write_report_csv(anchor_row(spark, data_dir), path)
+    return R.read_report_csv(spark, path)
 
 
 @C.one_pass
@@ -478,27 +474,33 @@ def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.95)
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of both families on every backtest fold and the production fold."""
     grid = G.grid_rows(spark, read_table(spark, data_dir, "param_lists"))
-    names = FT.holiday_names(read_table(spark, data_dir, "holiday_rules"))
     panel = MD.prepared_panel(spark, data_dir, BACKTEST).unionByName(MD.prepared_panel(spark, data_dir, FORECAST))
-    return FT.grid_search(spark, panel, grid, names, BACKTEST.val_days)
+    return FT.grid_search(spark, panel, grid, BACKTEST.val_days)
+
+
+def _only(spark, entity):
+    return None if entity is None else spark.range(1).select(F.lit(entity).alias(ENTITY))
 
 
 @C.one_pass
-def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole backtest; returns the fold scores (detail and champions are stored beside them)."""
-    return MD.backtest(spark, data_dir)["fold_scores"]
+def backtest(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
+    """The whole backtest, or that of one entity; returns the fold scores.
+
+    Detail and champions are stored beside them; the production run looks the champions up.
+    """
+    return MD.backtest(spark, data_dir, entities=_only(spark, only_entity))["fold_scores"]
 
 
 @C.one_pass
-def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole production run; returns the anchored forecast report."""
-    return MD.forecast(spark, data_dir)["report"]
+def forecast(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
+    """The whole production run, or that of one entity; returns the anchored forecast report."""
+    return MD.forecast(spark, data_dir, entities=_only(spark, only_entity))["report"]
 
 
 @C.one_pass
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run."""
-    out = MD.backtest(spark, data_dir)
+    out = MD.backtest(spark, data_dir, diagnostics=True)
     run, ensemble, daily = out["run"], out["ensemble"], C.with_total(spark, data_dir, BACKTEST)
     test = (S.with_actuals(ensemble, daily)
             .select(*S.RUN, F.lit(None).cast("int").alias("candidate_id"), "ds", F.lit("test").alias("role"),
@@ -513,14 +515,14 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 @C.one_pass
 def prepare_backtest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest preparation written under the work folder; returns this run's prepared fold rows."""
-    out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "backtest")
+    out = PR.prepare_panel(spark, data_dir, input_path(spark, data_dir, "preparation"), "backtest")
     return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
 
 
 @C.one_pass
 def prepare_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast preparation written under the work folder; returns this run's prepared fold-0 rows."""
-    out = PR.prepare_panel(spark, data_dir, output_path(spark, "preparation"), "forecast")
+    out = PR.prepare_panel(spark, data_dir, input_path(spark, data_dir, "preparation"), "forecast")
     return out["prepared"].select(ENTITY, "fold", "ds", "role", "y", *REGRESSORS)
 
 
@@ -528,14 +530,14 @@ def prepare_forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_panel_snapshot(spark: SparkSession, data_dir: str, mode: str = "forecast") -> DataFrame:
     cfg = preset(mode)
     return PR.save_panel_snapshot(spark, C.features(spark, data_dir, cfg), C.profiled(spark, data_dir, cfg)[1],
-                                  output_path(spark, "snapshots"), mode)
+                                  input_path(spark, data_dir, "snapshots"), mode)
 
 
 @C.one_pass
 def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the daily totals table."""
     out = run_path(spark, "ledger-stream")
-    ST.run_ledger_stream(spark, data_dir, out, pattern="charge_ledger*.parquet")
+    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out, with_profile=False)
     return ST.read_daily(spark, out)
 
 
@@ -543,5 +545,5 @@ def stream_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger stream over the ledger files of ``data_dir``; return the entity profile table."""
     out = run_path(spark, "ledger-stream")
-    ST.run_ledger_stream(spark, data_dir, out, pattern="charge_ledger*.parquet")
+    ST.run_ledger_stream(spark, table_path(data_dir, "charge_ledger"), out)
     return ST.read_profile(spark, out)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.config import BACKTEST, FORECAST, PrepareConfig
+from ledgercast.functions.columns import nan_to_null
 from ledgercast.models.grid import grid_rows
 from ledgercast.operators import fitting as M
 from ledgercast.operators import reports as R
 from ledgercast.operators import selection as S
 from ledgercast.plans import chains as C
-from ledgercast.session import run_path
+from ledgercast.session import input_path, run_path
 from ledgercast.sources.tables import read_table
 
 ENTITY = "billing_entity"
@@ -35,7 +36,7 @@ class ModelRun:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -56,14 +57,15 @@ def rank_with_mean_aic(scores: DataFrame) -> DataFrame:
             .join(ranks.select(*RUN, "candidate_id", "rank"), [*RUN, "candidate_id"]))
 
 
-def run_models(spark: SparkSession, panel: DataFrame, grid: list[dict], names: list[str], work: str,
+def run_models(spark: SparkSession, panel: DataFrame, grid: list[dict], work: str,
                families: DataFrame | None = None, level: float = 0.95, val_days: int = 46,
-               bounds_folds: tuple = (0,)) -> ModelRun:
+               bounds_folds: tuple = (0,), diagnostics: bool = False) -> ModelRun:
     """Search, rank, refit and collect one run over every fold of ``panel``."""
     panel = store(panel, f"{work}/panel")
-    searched = store(M.grid_search(spark, panel, grid, names, val_days, families), f"{work}/search")
+    searched = store(M.grid_search(spark, panel, grid, val_days, families), f"{work}/search")
     ranked = rank_with_mean_aic(searched)
-    refits = store(M.refit_ensembles(spark, panel, ranked, grid, names, level, bounds_folds=bounds_folds),
+    refits = store(M.refit_ensembles(spark, panel, ranked, grid, level, bounds_folds=bounds_folds,
+                                     diagnostics=diagnostics),
                    f"{work}/refit")
     outcomes = refits.where(F.col("kind") == "refit").select(*RUN, "candidate_id", "refit_aic", "refit_status")
     scores = (searched.join(outcomes, [*RUN, "candidate_id"], "left")
@@ -79,19 +81,23 @@ def run_models(spark: SparkSession, panel: DataFrame, grid: list[dict], names: l
     return ModelRun(store(scores, f"{work}/scores"), store(forecasts, f"{work}/forecasts"), diagnostics, panel)
 
 
-def _model_inputs(spark, data_dir):
-    grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
-    names = M.holiday_names(read_table(spark, data_dir, "holiday_rules"))
-    return grid, names
+def _panel_of(spark: SparkSession, data_dir: str, cfg: PrepareConfig, entities: DataFrame | None) -> DataFrame:
+    panel = prepared_panel(spark, data_dir, cfg)
+    return panel if entities is None else panel.join(entities.select(ENTITY).distinct(), ENTITY, "left_semi")
 
 
 @C.one_pass
-def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST) -> dict[str, DataFrame]:
-    """Backtest both families over the sliding folds; return scores, detail and champions."""
+def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST, entities: DataFrame | None = None,
+             diagnostics: bool = False) -> dict[str, DataFrame]:
+    """Backtest both families over the sliding folds; return scores, detail and champions.
+
+    ``entities`` (a column ``billing_entity``) limits the run to some series.
+    The champions are published, so that :func:`forecast` finds them.
+    """
     work = run_path(spark, "backtest")
-    grid, names = _model_inputs(spark, data_dir)
-    run = run_models(spark, prepared_panel(spark, data_dir, cfg), grid, names, work, val_days=cfg.val_days,
-                     bounds_folds=())
+    grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
+    run = run_models(spark, _panel_of(spark, data_dir, cfg, entities), grid, work, val_days=cfg.val_days,
+                     bounds_folds=(), diagnostics=diagnostics)
     # Actuals come from the panel the series were built from, so the total
     # series is scored against its own daily sums like any member.
     daily = C.with_total(spark, data_dir, cfg)
@@ -99,42 +105,107 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST)
     scores = store(S.fold_scores(run.scores, ensemble, daily, folds=(1, cfg.folds)), f"{work}/fold_scores")
     champions = store(S.champion_model(scores), f"{work}/champions")
     detail = store(R.backtest_detail(ensemble, daily, folds=(1, cfg.folds)), f"{work}/detail")
+    publish_champions(spark, data_dir, champions)
     return {"fold_scores": scores, "champions": champions, "detail": detail, "run": run,
             "ensemble": ensemble}
 
 
+CHAMPIONS = f"{ENTITY} string, best_model string, mape_avg_min double"
+
+
+def publish_champions(spark: SparkSession, data_dir: str, champions: DataFrame) -> None:
+    """Add a backtest's champions to those kept for the tables of ``data_dir``."""
+    (champions.withColumn("chosen_at", F.current_timestamp())
+     .write.mode("append").parquet(input_path(spark, data_dir, "champions")))
+
+
+def published_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's champion of the latest backtest that covered it; empty before the first one."""
+    publish_champions(spark, data_dir, spark.createDataFrame([], CHAMPIONS))  # makes the table exist
+    kept = (spark.read.schema(f"{CHAMPIONS}, chosen_at timestamp")
+            .parquet(input_path(spark, data_dir, "champions")))
+    latest = F.max_by(F.struct("best_model", "mape_avg_min"), "chosen_at").alias("_c")
+    return kept.groupBy(ENTITY).agg(latest).select(ENTITY, "_c.best_model", "_c.mape_avg_min")
+
+
 @C.one_pass
 def given_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champions chosen from the stored backtest search logs."""
+    """Champions chosen from the supplied search logs, the total series included."""
     scores = read_table(spark, data_dir, "candidate_scores")
     forecasts = read_table(spark, data_dir, "candidate_forecasts")
     ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
-    return S.champion_model(S.fold_scores(scores, ensemble, C.daily(spark, data_dir)))
+    return S.champion_model(S.fold_scores(scores, ensemble, C.with_total(spark, data_dir, BACKTEST)))
+
+
+@C.one_pass
+def known_champions(spark: SparkSession, data_dir: str, wanted: DataFrame, work: str) -> DataFrame:
+    """Champions of the ``wanted`` entities: published, else from the search logs, else backtested now."""
+    published = published_champions(spark, data_dir)
+    given = given_champions(spark, data_dir).join(published, ENTITY, "left_anti")
+    known = store(published.unionByName(given).join(wanted, ENTITY, "left_semi"), f"{work}/known_champions")
+    long_enough = C.eligible(spark, data_dir, BACKTEST).select(ENTITY).distinct()
+    missing = store(wanted.join(known, ENTITY, "left_anti").join(long_enough, ENTITY, "left_semi"),
+                    f"{work}/without_champion")
+    if missing.isEmpty():
+        return known
+    return known.unionByName(backtest(spark, data_dir, entities=missing)["champions"])
+
+
+def best_family(scores: DataFrame, ensemble: DataFrame) -> DataFrame:
+    """Per entity, the family with a forecast and the lowest validation error (a tie goes to SARIMAX).
+
+    An entity with a champion was searched in that family alone, so this is
+    its champion; one too young for a backtest was searched in both.
+    """
+    error = F.min(nan_to_null("val_mape")).alias("error")
+    found = (scores.where(F.col("status") == "ok").groupBy(ENTITY, "family").agg(error)
+             .join(ensemble.select(ENTITY, "family").distinct(), [ENTITY, "family"]))
+    order = F.struct(F.col("error").isNull(), F.col("error"), F.col("family") != "sarimax")
+    return found.groupBy(ENTITY).agg(F.min_by("family", order).alias("best_model"))
+
+
+def unforecast(wanted: DataFrame, routes: DataFrame, scores: DataFrame) -> DataFrame:
+    """Entities that ended without a forecast, with the reason."""
+    errors = scores.where(F.col("error").isNotNull()).groupBy(ENTITY).agg(
+        F.min_by("error", F.struct("family", "candidate_id")).alias("reason"))
+    return (wanted.join(routes, ENTITY, "left_anti").join(errors, ENTITY, "left")
+            .select(ENTITY, F.coalesce("reason", F.lit("no candidate passed its refit")).alias("reason")))
 
 
 @C.one_pass
 def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = None,
-             cfg: PrepareConfig = FORECAST, level: float = 0.95) -> dict[str, DataFrame]:
-    """Production run: a fresh search of each entity's champion family on fold 0, then the report."""
+             cfg: PrepareConfig = FORECAST, level: float = 0.95,
+             entities: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Production run: a fresh search on fold 0 for every eligible series, then the report.
+
+    Each series is searched in its champion family. One without a champion
+    (too young for a backtest, or every backtest fit failed) is searched in
+    both, and the better on its validation days is taken. ``unforecast``
+    names the series whose fits all failed, with the reason.
+    """
     work = run_path(spark, "forecast")
-    grid, names = _model_inputs(spark, data_dir)
-    champions = store(champions if champions is not None else given_champions(spark, data_dir),
-                      f"{work}/champions")
-    families = champions.select(ENTITY, F.col("best_model").alias("family"))
-    run = run_models(spark, prepared_panel(spark, data_dir, cfg), grid, names, work, families=families,
-                     level=level, val_days=cfg.val_days, bounds_folds=(0,))
-    ensemble = S.ensemble_mean(S.select_ensemble(run.scores), run.forecasts)
-    routes = S.route_families(ensemble, champions)
-    cleaned = C.cleaned(spark, data_dir, cfg)
-    report = store(R.anchor_row(R.forecast_report(routes, cleaned)), f"{work}/report")
-    R.write_report_csv(R.format_report(report), f"{work}/report_csv")
-    return {"report": report, "routes": routes, "run": run, "champions": champions}
+    grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
+    panel = _panel_of(spark, data_dir, cfg, entities)
+    wanted = store(panel.select(ENTITY).distinct(), f"{work}/entities")
+    if champions is None:
+        champions = known_champions(spark, data_dir, wanted, work)
+    champions = store(champions, f"{work}/champions")
+    either = F.explode(F.array(*[F.lit(f) for f in S.FAMILY_ORDER])).alias("family")
+    families = (champions.select(ENTITY, F.col("best_model").alias("family"))
+                .unionByName(wanted.join(champions, ENTITY, "left_anti").select(ENTITY, either)))
+    run = run_models(spark, panel, grid, work, families=families, level=level, val_days=cfg.val_days,
+                     bounds_folds=(0,))
+    ensemble = store(S.ensemble_mean(S.select_ensemble(run.scores), run.forecasts), f"{work}/ensemble")
+    routes = store(S.route_families(ensemble, best_family(run.scores, ensemble)), f"{work}/routes")
+    report = store(R.anchor_row(R.forecast_report(routes, C.cleaned(spark, data_dir, cfg))), f"{work}/report")
+    R.write_report_csv(report, f"{work}/report_csv")
+    return {"report": report, "routes": routes, "run": run, "champions": champions,
+            "unforecast": store(unforecast(wanted, routes, run.scores), f"{work}/unforecast")}
 
 
 @C.one_pass
 def single_candidate(spark: SparkSession, data_dir: str, family: str, candidate: dict,
                      level: float | None = None, cfg: PrepareConfig = FORECAST) -> DataFrame:
     """Fit one candidate per series on fold 0: fitted history, forecast and (for SARIMAX) AIC."""
-    names = M.holiday_names(read_table(spark, data_dir, "holiday_rules"))
     panel = prepared_panel(spark, data_dir, cfg)
-    return M.single_fit(spark, panel, family, candidate, names, level)
+    return M.single_fit(spark, panel, family, candidate, level)

@@ -22,7 +22,7 @@ from ledgercast.operators import folds as T
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
 from ledgercast.sources import ingest as I
-from ledgercast.session import cut_lineage, ensure_checkpoint_dir
+from ledgercast.session import cut_lineage, ensure_checkpoint_dir, run_path
 from ledgercast.sources.tables import read_table
 
 ENTITY = "billing_entity"
@@ -76,7 +76,7 @@ def prepare_panel(spark: SparkSession, data_dir: str, out_dir: str, mode: str) -
     """Run one preparation and write its tables under ``out_dir``; return what was written."""
     cfg = preset(mode)
     ensure_checkpoint_dir(spark)
-    clean = I.ingest_ledger(spark, read_table(spark, data_dir, "charge_ledger"), f"{out_dir}/ingest")
+    clean = I.ingest_ledger(spark, read_table(spark, data_dir, "charge_ledger"), run_path(spark, "ingest"))
     stages = prepared_chain(clean, read_table(spark, data_dir, "entity_directory"),
                             read_table(spark, data_dir, "holiday_rules"), cfg)
     label = as_of_label(stages["eligible"]).checkpoint(eager=True)

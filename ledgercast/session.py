@@ -7,6 +7,7 @@ ANSI semantics, a UTC clock, and Arrow for the grouped-map fit jobs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -20,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoint files go once no plan refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -48,19 +51,24 @@ _LOCAL_WORK: dict = {}
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a local run,
-    such as a test) is a fresh local folder made for the application.
+    This is the folder named by ``spark.checkpoint.dir``, else the one set on
+    the context with ``setCheckpointDir``; every executor must reach it. A
+    local run that has neither gets a fresh local folder; on a cluster that
+    would scatter the tables over machines, so there it is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     key = sc.applicationId
-    if key not in _LOCAL_WORK:
-        _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="ledgercast-")
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(os.path.join(_LOCAL_WORK[key], "checkpoints"))
+    if key in _LOCAL_WORK:
+        return _LOCAL_WORK[key]
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="ledgercast-")
+    sc.setCheckpointDir(os.path.join(_LOCAL_WORK[key], "checkpoints"))
     return _LOCAL_WORK[key]
 
 
@@ -75,6 +83,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *parts])
 
 
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where jobs over the tables of ``data_dir`` keep results that later runs on them look up."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "inputs", key, name)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job (never reused, so never cleared)."""
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import glob
+import os
+import tempfile
+
 import datetime as dt
 
 
@@ -82,6 +87,26 @@ def test_format_report_text(spark):
     assert tuple(out[1]) == ("A", "06-Mar-2019", "2", "TRUE", "-1,234", "0")
 
 
+def test_written_report_keeps_order_and_names(spark):
+    names = [' spaces at the ends ', 'a "quoted" name', 'comma, inside', 'two\nlines', 'back\\slash', 'two\r\nlines']
+    days = [d("2020-04-01"), d("2020-05-11"), d("2020-07-10"), d("2021-01-02")]
+    rows = [(n, day, 1.0, k > 1, None, None) for n in names for k, day in enumerate(days)]
+    report = spark.createDataFrame(rows[::-1], "billing_entity string, ds date, y double, is_forecast boolean, "
+                                               "lower double, upper double")
+    anchored = R.anchor_row(report)
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "csv")
+    R.write_report_csv(anchored, path)
+    written = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+        with open(part, newline="") as f:
+            head, *body = list(csv.reader(f)) or [None]
+            assert head is None or tuple(head) == R.REPORT_COLUMNS
+            written += [tuple(r) for r in body]
+    want = [tuple(r) for r in R.format_report(anchored).collect()]
+    assert written == want and len(want) == len(names) * 5
+    assert sorted(tuple(r) for r in R.read_report_csv(spark, path).collect()) == sorted(want)
+
+
 def test_anchor_row_repeats_last_history_day(spark):
     rows = [("A", d("2020-01-01"), 5.0, False, None, None), ("A", d("2020-01-02"), 7.0, False, None, None),
             ("A", d("2020-01-03"), 8.0, True, 6.0, 9.0)]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from ledgercast.config import BACKTEST, TOTAL_LABEL
+from ledgercast.config import BACKTEST, FORECAST, TOTAL_LABEL
 from ledgercast.plans import chains as C
 from ledgercast.plans import jobs
 from ledgercast.plans import modeling as MD
@@ -43,3 +45,36 @@ def test_backtest_then_forecast_from_its_champions(spark, odd):
     assert future.where(~((F.col("lower") <= F.col("y")) & (F.col("y") <= F.col("upper")))).count() == 0
     anchors = report.where("is_anchor").groupBy("billing_entity").count().collect()
     assert all(r["count"] == 1 for r in anchors)
+
+
+def _future_days(report):
+    future = report.where(F.col("is_forecast") & ~F.col("is_anchor"))
+    return {r.billing_entity: r["count"] for r in future.groupBy("billing_entity").count().collect()}
+
+
+def test_forecast_covers_every_eligible_series(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    eligible = {r[0] for r in C.eligible(spark, data_dir, FORECAST).select("billing_entity").distinct().collect()}
+    assert TOTAL_LABEL in eligible
+    assert _future_days(jobs.forecast(spark, data_dir)) == dict.fromkeys(eligible, 92)
+    # The first run published the champions that it had to backtest.
+    assert not MD.published_champions(spark, data_dir).isEmpty()
+    assert _future_days(jobs.forecast(spark, data_dir, only_entity=TOTAL_LABEL)) == {TOTAL_LABEL: 92}
+
+
+def test_series_without_forecast_carry_a_reason(spark):
+    wanted = spark.createDataFrame([("A",), ("B",), ("C",)], "billing_entity string")
+    routes = spark.createDataFrame([("A",)], "billing_entity string")
+    scores = spark.createDataFrame([("B", "sarimax", 1, "ValueError: too short"), ("B", "sarimax", 2, "other")],
+                                   "billing_entity string, family string, candidate_id int, error string")
+    got = {tuple(r) for r in MD.unforecast(wanted, routes, scores).collect()}
+    assert got == {("B", "ValueError: too short"), ("C", "no candidate passed its refit")}
+
+
+def test_results_of_two_inputs_stay_apart(spark, data_root, odd):
+    small = os.path.join(data_root, "sf0.001")
+    made = [(job(spark, small), job(spark, odd)) for job in
+            (jobs.ingest_ledger, jobs.champion_model, jobs.prepare_forecast_panel)]
+    for first, second in made:
+        assert first.toPandas().shape[0] > 0 and second.toPandas().shape[0] > 0
+    assert made[0][0].count() != made[0][1].count()
