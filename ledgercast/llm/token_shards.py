@@ -149,9 +149,7 @@ def _words_of(definition: str) -> WordIds:
     if key not in _words:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        _words[key] = WordIds(tokenizer)
+        _words[key] = WordIds(Tokenizer.from_str(definition))
     return _words[key]
 
 
@@ -208,8 +206,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     are all stored, one after the other. ``tokenizer_file`` is a JSON file of the
     tokenizers library with a byte-level splitting rule, read by the driver only;
     it defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR``
-    names. Special tokens in a text are ordinary text. Returns the shards as read
-    back, ``shard`` numbering them in order.
+    names. Special tokens spelled out in a text get their own ids, as in the
+    tokenizer's own encoding. Returns the shards as read back, ``shard`` numbering them in order.
     """
     from tokenizers import Tokenizer
     spark = docs.sparkSession

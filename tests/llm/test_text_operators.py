@@ -123,7 +123,6 @@ def test_token_shards_hold_the_tokenizer_s_ids(spark, docs, tmp_path):
     import os
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     shards = token_shards.write_shards(docs, str(tmp_path / "s"), shard_ids=500)
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
     for r in token_shards.token_offsets(shards).where("doc_id is not null").collect():
