@@ -32,12 +32,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, length: int) -> np.ndarray:
-    """Powers of ``base`` modulo 2**64, kept between batches and extended on demand."""
+    """Powers of ``base`` modulo 2**64. Those for a usual chunk are kept between batches; a longer text makes its own."""
+    usual = CHUNK_BYTES + (1 << 16)
     known = _powers.get(base)
     if known is None or len(known) < length:
-        factors = np.full(max(length, CHUNK_BYTES + (1 << 16)), base, dtype=np.uint64)
+        factors = np.full(max(length, usual), base, dtype=np.uint64)
         factors[0] = 1
-        known = _powers[base] = np.multiply.accumulate(factors)
+        known = np.multiply.accumulate(factors)
+        if length <= usual:
+            _powers[base] = known
     return known[:length]
 
 
