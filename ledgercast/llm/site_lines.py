@@ -26,8 +26,8 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for entity, char in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
-    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return F.array_remove(lines, "")
+    text = F.regexp_replace(text, r"[ \t\x0B\f]+", " ")
+    return F.array_remove(F.transform(F.split(text, r"[\r\n]+"), F.trim), "")
 
 
 def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3, path: str | None = None) -> DataFrame:
