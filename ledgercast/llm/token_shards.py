@@ -28,6 +28,8 @@ END_ID = 0
 SHARD_IDS = 4 << 20
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 2 << 20
+#: Words that the tokenizer takes as one text.
+GROUP = 64
 ROOM = 2
 
 SHARD_SCHEMA = ("first_id long, last_id long, n_docs long, n_ids long, id_bytes int, doc_ids array<bigint>, ends array<bigint>,"
@@ -107,11 +109,8 @@ class WordIds:
             self.keys, self.places, self.ids, self.bounds = self.keys[:0], self.places[:0], self.ids[:0], self.bounds[:1]
         new = np.flatnonzero(~self._known(hashes))
         if len(new):
-            data, a, b = chunk.data.tobytes(), edges[example[new]].tolist(), edges[example[new] + 1].tolist()
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [data[x:y].decode() for x, y in zip(a, b)], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum()))
+            data, starts, ends = chunk.data.tobytes(), edges[example[new]].tolist(), edges[example[new] + 1].tolist()
+            flat, lengths = self._split([data[a:b] for a, b in zip(starts, ends)])
             self.ids = np.concatenate([self.ids, flat])
             keys = np.concatenate([self.keys, hashes[new]])
             places = np.concatenate([self.places, len(self.bounds) - 1 + np.arange(len(new))])
@@ -121,6 +120,26 @@ class WordIds:
         ids, bounds = spread(self.ids, self.bounds, self.places[np.searchsorted(self.keys, hashes)][of])
         return ids, bounds[np.searchsorted(edges, chunk.offsets)]
 
+    def _split(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several words, one after the other, and how many each has.
+
+        Many words go to the tokenizer as one text, each followed by a special
+        token, which never joins with its neighbours and so shows where words end.
+        """
+        marks = [(t.content.encode(), i) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                 if t.special and not (t.single_word or t.lstrip or t.rstrip)]
+        mark, mark_id = marks[0] if marks else (b"", -1)
+        together = bool(mark) and not any(mark in word for word in words)
+        texts = ([b"".join([part for word in words[at:at + GROUP] for part in (word, mark)]) for at in range(0, len(words), GROUP)]
+                 if together else words)
+        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(
+            [text.decode() for text in texts], add_special_tokens=False)]
+        flat = np.concatenate(found)
+        if not together:
+            return flat, np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        ends = np.flatnonzero(flat == mark_id)
+        return np.delete(flat, ends), np.diff(ends, prepend=-1) - 1
+
     def _known(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.zeros(len(hashes), dtype=bool)
