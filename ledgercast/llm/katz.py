@@ -95,6 +95,13 @@ _ENTRY = pa.schema([("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.in
 _TOTAL = pa.schema([*_ENTRY, ("first", pa.binary()), ("profile", pa.list_(pa.int64()))])
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, so that a task holds one chunk's values beside the batch."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _pack(chunk_bytes: int):
     def run(batches):
         press = zstandard.ZstdCompressor(level=3)
@@ -132,13 +139,12 @@ class _Tokens:
 
 def _count(bits: int):
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                t = _Tokens(row)
-                for level, keys, of in ((WORD, t.words, t.word_of), (PAIR, t.pairs, t.pair_of)):
-                    amounts = np.bincount(of, weights=t.weight, minlength=len(keys))
-                    yield _batch([(level, part, row["chunk"], short, _planes(amounts[a:b], 8))
-                                  for part, a, b, short in _cut(keys, bits)], _ENTRY)
+        for row in _rows(batches):
+            t = _Tokens(row)
+            for level, keys, of in ((WORD, t.words, t.word_of), (PAIR, t.pairs, t.pair_of)):
+                amounts = np.bincount(of, weights=t.weight, minlength=len(keys))
+                yield _batch([(level, part, row["chunk"], short, _planes(amounts[a:b], 8))
+                              for part, a, b, short in _cut(keys, bits)], _ENTRY)
     return run
 
 
@@ -196,34 +202,33 @@ def _evaluate(words_profile: list[int], pairs_profile: list[int], bits: int):
         cut = lambda factors, totals: factors[np.minimum(totals, DISCOUNTED + 1).astype(int)] * totals
         freed_words = sum(r * (1 - word_factor[r]) * words_profile[1 + r] for r in range(1, DISCOUNTED + 1))
         unknown = (freed_words + 1) / (n + 1)
-        for batch in batches:
-            for row in batch.to_pylist():
-                t = _Tokens(row)
-                words, _ = _joined(row["replies"], WORD)
-                pairs, first = _joined(row["replies"], PAIR)
-                single = np.where(words > 0, cut(word_factor, words) / (n + 1), unknown)
-                history, word = t.history_of[t.example], t.word_of[t.example]
-                own = cut(pair_factor, pairs)
-                mine = first & (pairs > 0)
-                freed = np.bincount(history[mine], weights=(pairs - own)[mine], minlength=len(words))
-                lower = np.bincount(history[mine], weights=single[word[mine]], minlength=len(words))
-                value = np.log10(np.where(pairs > 0, own, single[word]))
-                value -= np.where(words[history] > 0, np.log10(words[history] + 1), 0)
-                waits = ((pairs == 0) & (words[history] > 0))[t.pair_of]
-                open_history = t.history_of[waits]
-                asked = np.bincount(open_history, minlength=len(words)) > 0
-                slot = np.cumsum(asked) - 1
-                rows = [(part, row["chunk"], keys, _planes(freed[a:b], 8), _planes(lower[a:b], 8),
-                         np.packbits(asked[a:b]).tobytes(), *[None] * 8)
-                        for part, a, b, keys in _cut(t.words, bits)]
-                n_docs = len(row["doc_ids"])
-                per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=n_docs)
-                rows.append((
-                    None, row["chunk"], *[None] * 4, row["doc_ids"], row["training"], np.diff(t.bounds),
-                    per_doc((words > 0)[t.word_of]).astype(np.int64),
-                    per_doc(np.log10((words + 1) / (n + kinds + 1))[t.word_of]), per_doc(value[t.pair_of]),
-                    t.doc[waits].astype(np.uint32).tobytes(), slot[open_history].astype(np.uint32).tobytes()))
-                yield _batch(rows, _STEP)
+        for row in _rows(batches):
+            t = _Tokens(row)
+            words, _ = _joined(row["replies"], WORD)
+            pairs, first = _joined(row["replies"], PAIR)
+            single = np.where(words > 0, cut(word_factor, words) / (n + 1), unknown)
+            history, word = t.history_of[t.example], t.word_of[t.example]
+            own = cut(pair_factor, pairs)
+            mine = first & (pairs > 0)
+            freed = np.bincount(history[mine], weights=(pairs - own)[mine], minlength=len(words))
+            lower = np.bincount(history[mine], weights=single[word[mine]], minlength=len(words))
+            value = np.log10(np.where(pairs > 0, own, single[word]))
+            value -= np.where(words[history] > 0, np.log10(words[history] + 1), 0)
+            waits = ((pairs == 0) & (words[history] > 0))[t.pair_of]
+            open_history = t.history_of[waits]
+            asked = np.bincount(open_history, minlength=len(words)) > 0
+            slot = np.cumsum(asked) - 1
+            rows = [(part, row["chunk"], keys, _planes(freed[a:b], 8), _planes(lower[a:b], 8),
+                     np.packbits(asked[a:b]).tobytes(), *[None] * 8)
+                    for part, a, b, keys in _cut(t.words, bits)]
+            n_docs = len(row["doc_ids"])
+            per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=n_docs)
+            rows.append((
+                None, row["chunk"], *[None] * 4, row["doc_ids"], row["training"], np.diff(t.bounds),
+                per_doc((words > 0)[t.word_of]).astype(np.int64),
+                per_doc(np.log10((words + 1) / (n + kinds + 1))[t.word_of]), per_doc(value[t.pair_of]),
+                t.doc[waits].astype(np.uint32).tobytes(), slot[open_history].astype(np.uint32).tobytes()))
+            yield _batch(rows, _STEP)
     return run
 
 
@@ -250,16 +255,15 @@ _SCORE = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens
 
 def _finish(train_tokens: int):
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                weights = np.concatenate([np.frombuffer(r["weights"]) for r in sorted(row["replies"], key=lambda r: r["part"])])
-                n = len(row["doc_ids"])
-                late = np.bincount(np.frombuffer(row["open_rows"], np.uint32), minlength=n,
-                                   weights=weights[np.frombuffer(row["open_slots"], np.uint32)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip((
-                        row["doc_ids"], [not x for x in row["training"]], row["tokens"], row["known"],
-                        np.full(n, train_tokens), row["base"], np.array(row["score"]) + late), _SCORE)], schema=_SCORE)
+        for row in _rows(batches):
+            weights = np.concatenate([np.frombuffer(r["weights"]) for r in sorted(row["replies"], key=lambda r: r["part"])])
+            n = len(row["doc_ids"])
+            late = np.bincount(np.frombuffer(row["open_rows"], np.uint32), minlength=n,
+                               weights=weights[np.frombuffer(row["open_slots"], np.uint32)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip((
+                    row["doc_ids"], [not x for x in row["training"]], row["tokens"], row["known"],
+                    np.full(n, train_tokens), row["base"], np.array(row["score"]) + late), _SCORE)], schema=_SCORE)
     return run
 
 
@@ -269,7 +273,7 @@ def _with_replies(chunks: DataFrame, replies: DataFrame) -> DataFrame:
     return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk")
 
 
-def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
+def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Learn a backoff model from the rows where ``training`` holds, and score every row.
 
     Needs the columns ``doc_id`` and ``text``; others are ignored. Returns one
