@@ -27,7 +27,7 @@ def page_lines(html: Column) -> Column:
     for entity, char in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
     text = F.regexp_replace(text, r"[ \t\x0B\f]+", " ")
-    return F.array_remove(F.transform(F.split(text, r"[\r\n]+"), F.trim), "")
+    return F.array_remove(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), "")
 
 
 def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3, path: str | None = None) -> DataFrame:
