@@ -91,6 +91,12 @@ def test_near_groups(docs):
     assert [found[i] for i in range(10)] == [0, 0, 0, 0, 4, 4, 6, 7, 8, 9]
 
 
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+def test_near_groups_of_one_short_text(spark, text):
+    rows = near_dedup.near_groups(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["component_id"]) for r in rows] == [(1, 1)]
+
+
 def test_components_in_rounds_and_in_one_task(spark, tmp_path):
     edges = [(i, i + 1) for i in range(0, 40) if i % 13] + [(100, 7), (7, 100), (5, 5)]
     df = spark.createDataFrame(edges, "a long, b long")
