@@ -1,15 +1,18 @@
 """Katz backoff language model: counts, discounts, backoff weights and text scores.
 
-The model predicts each token from the one before it. Every text is its words
-(A to Z in lower case) and one end token; the first word follows an end token.
+The model predicts each token from those before it, by default from two. Every
+text is its words (A to Z in lower case) and one end token; the first word
+follows an end token, and nothing before that one counts.
 
 * Counts above zero are discounted by Good-Turing estimates (``discounts``).
 * A history keeps back the discounted mass plus one event, and its backoff
   weight spreads exactly that mass over the words never seen after it, in
   proportion to their lower-order probability. So each history's probabilities
   sum to one, with all unknown words counted as one word.
-* A token's probability is found recursively: the pair's own if the pair was
-  counted, else the history's weight times the single word's.
+* A token's probability is found recursively: the n-gram's own if it was
+  counted, else the history's weight times the probability after a history
+  shorter by one token. All parts of a counted n-gram are counted too, so the
+  weights of all orders come from the counts in one step.
 
 Distribution: texts are packed in chunks. A chunk sends each distinct n-gram
 once, with its count, to the partition that owns the n-gram's hash, and gets
@@ -22,6 +25,7 @@ already written, so a lost executor costs one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +39,12 @@ from ledgercast.session import run_path, ship_package
 END = np.uint64(0x5EED0F7E87000001)
 DISCOUNTED = 5
 KEY_BYTES = 5
-WORD, PAIR = 1, 2
+WORD = 1
 
 CHUNK_SCHEMA = "doc_ids array<bigint>, training array<boolean>, ends array<bigint>, text binary"
-ENTRY_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary"
-TOTAL_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, first binary, profile array<bigint>"
-STEP_SCHEMA = ("part int, chunk long, keys binary, freed binary, lower binary, asked binary, doc_ids array<bigint>,"
+ENTRY_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, open binary"
+TOTAL_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, open binary, first binary, profile array<bigint>"
+STEP_SCHEMA = ("level int, part int, chunk long, keys binary, freed binary, lower binary, asked binary, doc_ids array<bigint>,"
                " training array<boolean>, tokens array<bigint>, known array<bigint>, base array<double>,"
                " score array<double>, open_rows binary, open_slots binary")
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -75,6 +79,20 @@ def _values(planes: bytes, width: int, kind: type) -> np.ndarray:
     return out.reshape(-1).view(kind)
 
 
+def _counts(values: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes each as the largest needs; that number comes first."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + _planes(values.astype(np.uint64), width)
+
+
+def _counted(packed: bytes) -> np.ndarray:
+    return _values(packed[1:], packed[0], np.uint64).astype(np.float64)
+
+
+def _flags(packed: bytes, n: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(packed, np.uint8), count=n).astype(bool)
+
+
 def _cut(keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int, bytes]]:
     """Sorted keys by owning partition (their leading bits): partition, slice, and the keys without those bits."""
     edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
@@ -91,7 +109,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 _ENTRY = pa.schema([("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()),
-                    ("keys", pa.binary()), ("amounts", pa.binary())])
+                    ("keys", pa.binary()), ("amounts", pa.binary()), ("open", pa.binary())])
 _TOTAL = pa.schema([*_ENTRY, ("first", pa.binary()), ("profile", pa.list_(pa.int64()))])
 
 
@@ -115,10 +133,24 @@ def _pack(chunk_bytes: int):
     return run
 
 
+class _Grams(NamedTuple):
+    """A chunk's distinct n-grams of one order.
+
+    ``of`` has the n-gram that ends at each token, -1 where the text has too few
+    before it. ``history`` and ``shorter`` point to the n-grams of the order below
+    that lack the last and the first token.
+    """
+
+    keys: np.ndarray
+    of: np.ndarray
+    history: np.ndarray | None = None
+    shorter: np.ndarray | None = None
+
+
 class _Tokens:
-    """The token sequence of a packed chunk with its distinct tokens and distinct pairs."""
+    """The token sequence of a packed chunk with its distinct n-grams of every order."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["text"]), dtype=np.uint8)
         chunk = TextChunk(None, data, np.array([0, *row["ends"]], dtype=np.int64))
         starts, ends, bounds = chunk.word_spans()
@@ -128,23 +160,29 @@ class _Tokens:
         tokens[np.arange(len(starts)) + doc] = chunk.span_hashes(starts, ends)
         self.bounds = bounds + np.arange(n_docs + 1)
         self.doc = np.repeat(np.arange(n_docs), np.diff(self.bounds))
-        self.words, self.word_of = np.unique(tokens, return_inverse=True)
-        before = np.concatenate([[END], tokens[:-1]])
-        self.history_of = np.searchsorted(self.words, before[:1])
-        self.history_of = np.concatenate([self.history_of, self.word_of[:-1]])
-        self.pairs, self.example, self.pair_of = np.unique(
-            mix(before * np.uint64(0xC2B2AE3D27D4EB4F) + tokens), return_index=True, return_inverse=True)
-        self.weight = np.array(row["training"], dtype=np.float64)[self.doc]
-
-
-def _count(bits: int):
+        self.training = np.array(row["training"], dtype=bool)[self.doc]
+        self.grams = [_Grams(*np.unique(tokens, return_inverse=True))]
+        place, codes = np.arange(len(tokens)) - self.bounds[self.doc], tokens
+        for n in range(2, order + 1):
+            codes = mix(np.concatenate([[END], codes[:-1]]) * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
+            at = np.flatnonzero(place >= n - 2)
+            keys, example, which = np.unique(codes[at], return_index=True, return_inverse=True)
+            of = np.full(len(tokens), -1)
+            of[at] = which
+            # The chunk's first token has -1 before it: the last token, which is an end token as well.
+            below = self.grams[-1].of
+            self.grams.append(_Grams(keys, of, below[at[example] - 1], below[at[example]]))
+
+
+def _count(bits: int, order: int):
     def run(batches):
         for row in _rows(batches):
-            t = _Tokens(row)
-            for level, keys, of in ((WORD, t.words, t.word_of), (PAIR, t.pairs, t.pair_of)):
-                amounts = np.bincount(of, weights=t.weight, minlength=len(keys))
-                yield _batch([(level, part, row["chunk"], short, _planes(amounts[a:b], 8))
-                              for part, a, b, short in _cut(keys, bits)], _ENTRY)
+            t = _Tokens(row, order)
+            for level, grams in enumerate(t.grams, WORD):
+                learned, others = (np.bincount(grams.of[(grams.of >= 0) & rows], minlength=len(grams.keys))
+                                   for rows in (t.training, ~t.training))
+                yield _batch([(level, part, row["chunk"], short, _counts(learned[a:b]), np.packbits(others[a:b] > 0).tobytes())
+                              for part, a, b, short in _cut(grams.keys, bits)], _ENTRY)
     return run
 
 
@@ -152,7 +190,9 @@ def _add_up(table: pa.Table) -> pa.Table:
     """Corpus totals of one partition's keys: a reply per chunk, and the partition of the stored table.
 
     A reply marks the keys whose first listed chunk it goes to, so that sums
-    over all distinct n-grams count each once.
+    over all distinct n-grams count each once. It also marks as open the counted
+    keys that occur in texts not learned from: only after those can an n-gram be
+    missing, so no other history needs a weight.
     """
     rows = sorted(table.to_pylist(), key=lambda r: r["chunk"])
     level, part = rows[0]["level"], rows[0]["part"]
@@ -160,74 +200,90 @@ def _add_up(table: pa.Table) -> pa.Table:
     sizes = np.cumsum([0, *map(len, deltas)])
     keys, first, of = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas]),
                                 return_index=True, return_inverse=True)
-    amounts = np.concatenate([_values(r["amounts"], 8, np.float64) for r in rows])
-    totals = np.bincount(of, weights=amounts, minlength=len(keys))
+    totals = np.bincount(of, weights=np.concatenate([_counted(r["amounts"]) for r in rows]), minlength=len(keys))
     is_first = np.zeros(sizes[-1], dtype=bool)
     is_first[first] = True
     counted = totals > 0
+    is_open = np.bincount(of[np.concatenate([_flags(r["open"], len(d)) for r, d in zip(rows, deltas)])], minlength=len(keys)) > 0
+    is_open &= counted
     profile = [int(counted.sum()), int(totals.sum()),
                *np.bincount(np.minimum(totals[counted], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()]
     stored = keys[counted]
     out = [(level, part, None, _planes(np.diff(stored, prepend=np.uint64(0)), KEY_BYTES),
-            _planes(totals[counted], 8), None, profile)]
+            _counts(totals[counted]), None, None, profile)]
     for row, a, b in zip(rows, sizes[:-1], sizes[1:]):
-        out.append((level, part, row["chunk"], None, _planes(totals[of[a:b]], 8),
+        out.append((level, part, row["chunk"], None, _counts(totals[of[a:b]]), np.packbits(is_open[of[a:b]]).tobytes(),
                     np.packbits(is_first[a:b]).tobytes(), None))
     return pa.Table.from_batches([_batch(out, _TOTAL)])
 
 
-def _joined(replies: list[dict], level: int) -> tuple[np.ndarray, np.ndarray]:
+def _joined(replies: list[dict], level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Totals of a chunk's n-grams of one order, which of them it is the first to list, and which are open."""
     own = sorted((r for r in replies if r["level"] == level), key=lambda r: r["part"])
-    totals = [_values(r["amounts"], 8, np.float64) for r in own]
-    first = [np.unpackbits(np.frombuffer(r["first"], np.uint8), count=len(t)).astype(bool) for r, t in zip(own, totals)]
-    return np.concatenate(totals), np.concatenate(first)
+    totals = [_counted(r["amounts"]) for r in own]
+    first, is_open = ([_flags(r[c], len(t)) for r, t in zip(own, totals)] for c in ("first", "open"))
+    return (np.concatenate([np.zeros(0), *totals]), np.concatenate([np.zeros(0, dtype=bool), *first]),
+            np.concatenate([np.zeros(0, dtype=bool), *is_open]))
 
 
 _STEP = pa.schema([
-    ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("freed", pa.binary()), ("lower", pa.binary()),
-    ("asked", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
+    ("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("freed", pa.binary()),
+    ("lower", pa.binary()), ("asked", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
     ("tokens", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
     ("score", pa.list_(pa.float64())), ("open_rows", pa.binary()), ("open_slots", pa.binary())])
 
 
-def _evaluate(words_profile: list[int], pairs_profile: list[int], bits: int):
+def _evaluate(profiles: list[list[int]], bits: int):
     """Score all that needs no backoff weight.
 
-    Emits each history's part of the sums behind its weight, and one row per
-    chunk with the scores so far and the tokens that still wait for a weight.
+    Emits each open history's part of the sums behind its weight, and one row
+    per chunk with the scores so far and the tokens that still wait for weights.
     """
     def run(batches):
-        word_factor, pair_factor = discounts(words_profile[2:]), discounts(pairs_profile[2:])
-        kinds, n = words_profile[:2]
-        cut = lambda factors, totals: factors[np.minimum(totals, DISCOUNTED + 1).astype(int)] * totals
-        freed_words = sum(r * (1 - word_factor[r]) * words_profile[1 + r] for r in range(1, DISCOUNTED + 1))
+        factors = [discounts(p[2:]) for p in profiles]
+        kinds, n = profiles[0][:2]
+        cut = lambda factor, totals: factor[np.minimum(totals, DISCOUNTED + 1).astype(int)] * totals
+        freed_words = sum(r * (1 - factors[0][r]) * profiles[0][1 + r] for r in range(1, DISCOUNTED + 1))
         unknown = (freed_words + 1) / (n + 1)
         for row in _rows(batches):
-            t = _Tokens(row)
-            words, _ = _joined(row["replies"], WORD)
-            pairs, first = _joined(row["replies"], PAIR)
-            single = np.where(words > 0, cut(word_factor, words) / (n + 1), unknown)
-            history, word = t.history_of[t.example], t.word_of[t.example]
-            own = cut(pair_factor, pairs)
-            mine = first & (pairs > 0)
-            freed = np.bincount(history[mine], weights=(pairs - own)[mine], minlength=len(words))
-            lower = np.bincount(history[mine], weights=single[word[mine]], minlength=len(words))
-            value = np.log10(np.where(pairs > 0, own, single[word]))
-            value -= np.where(words[history] > 0, np.log10(words[history] + 1), 0)
-            waits = ((pairs == 0) & (words[history] > 0))[t.pair_of]
-            open_history = t.history_of[waits]
-            asked = np.bincount(open_history, minlength=len(words)) > 0
-            slot = np.cumsum(asked) - 1
-            rows = [(part, row["chunk"], keys, _planes(freed[a:b], 8), _planes(lower[a:b], 8),
-                     np.packbits(asked[a:b]).tobytes(), *[None] * 8)
-                    for part, a, b, keys in _cut(t.words, bits)]
-            n_docs = len(row["doc_ids"])
-            per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=n_docs)
+            t = _Tokens(row, len(profiles))
+            words, _, is_open = _joined(row["replies"], WORD)
+            own = np.where(words > 0, cut(factors[0], words) / (n + 1), unknown)
+            value = np.log10(own)[t.grams[0].of]
+            below, sums, waits = words, [], []
+            for level, (grams, factor) in enumerate(zip(t.grams[1:], factors[1:]), WORD + 1):
+                totals, first, next_open = _joined(row["replies"], level)
+                kept = cut(factor, totals)
+                mine = first & (totals > 0)
+                freed, lower = (np.bincount(grams.history[mine], weights=x[mine], minlength=len(below))
+                                for x in (totals - kept, own[grams.shorter]))
+                sums.append((np.flatnonzero(is_open), freed, lower))
+                at = np.flatnonzero(grams.of >= 0)
+                of = grams.of[at]
+                found, past = totals[of] > 0, below[grams.history]
+                value[at] = np.where(found, np.log10(np.where(totals > 0, kept, 1))[of], value[at]) - np.log10(past + 1)[of]
+                settled = np.zeros(len(value), dtype=bool)
+                settled[at[found]] = True
+                waits = [(tokens[~settled[tokens]], history[~settled[tokens]]) for tokens, history in waits]
+                late = ~found & (past > 0)[of]
+                waits.append((at[late], grams.history[of[late]]))
+                own, below, is_open = kept / (past + 1), totals, next_open
+            rows, open_rows, open_slots, n_slots = [], [], [], 0
+            for level, (grams, (which, freed, lower), (tokens, history)) in enumerate(zip(t.grams, sums, waits), WORD):
+                asked = np.bincount(history, minlength=len(grams.keys)) > 0
+                open_rows.append(t.doc[tokens])
+                open_slots.append(n_slots + (np.cumsum(asked) - 1)[history])
+                n_slots += int(asked.sum())
+                rows += [(level, part, row["chunk"], keys, _planes(freed[which[a:b]], 8), _planes(lower[which[a:b]], 8),
+                          np.packbits(asked[which[a:b]]).tobytes(), *[None] * 8)
+                         for part, a, b, keys in _cut(grams.keys[which], bits)]
+            per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=len(row["doc_ids"]))
+            word_of = t.grams[0].of
             rows.append((
-                None, row["chunk"], *[None] * 4, row["doc_ids"], row["training"], np.diff(t.bounds),
-                per_doc((words > 0)[t.word_of]).astype(np.int64),
-                per_doc(np.log10((words + 1) / (n + kinds + 1))[t.word_of]), per_doc(value[t.pair_of]),
-                t.doc[waits].astype(np.uint32).tobytes(), slot[open_history].astype(np.uint32).tobytes()))
+                None, None, row["chunk"], *[None] * 4, row["doc_ids"], row["training"], np.diff(t.bounds),
+                per_doc((words > 0)[word_of]).astype(np.int64),
+                per_doc(np.log10((words + 1) / (n + kinds + 1))[word_of]), per_doc(value),
+                *(np.concatenate([np.zeros(0, dtype=np.uint32), *x]).astype(np.uint32).tobytes() for x in (open_rows, open_slots))))
             yield _batch(rows, _STEP)
     return run
 
@@ -242,13 +298,13 @@ def _weigh(table: pa.Table) -> pa.Table:
     weight = np.log10((freed + 1) / np.maximum(1 - lower, 1e-12))
     out, a = [], 0
     for row, k in zip(rows, keys):
-        asked = np.unpackbits(np.frombuffer(row["asked"], np.uint8), count=len(k)).astype(bool)
-        out.append((row["part"], row["chunk"], weight[of[a:a + len(k)][asked]].tobytes()))
+        asked = _flags(row["asked"], len(k))
+        out.append((row["level"], row["part"], row["chunk"], weight[of[a:a + len(k)][asked]].tobytes()))
         a += len(k)
     return pa.Table.from_batches([_batch(out, _WEIGHT)])
 
 
-_WEIGHT = pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("weights", pa.binary())])
+_WEIGHT = pa.schema([("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("weights", pa.binary())])
 _SCORE = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
@@ -256,7 +312,8 @@ _SCORE = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens
 def _finish(train_tokens: int):
     def run(batches):
         for row in _rows(batches):
-            weights = np.concatenate([np.frombuffer(r["weights"]) for r in sorted(row["replies"], key=lambda r: r["part"])])
+            replies = sorted(row["replies"] or [], key=lambda r: (r["level"], r["part"]))
+            weights = np.concatenate([np.zeros(0), *(np.frombuffer(r["weights"]) for r in replies)])
             n = len(row["doc_ids"])
             late = np.bincount(np.frombuffer(row["open_rows"], np.uint32), minlength=n,
                                weights=weights[np.frombuffer(row["open_slots"], np.uint32)])
@@ -268,12 +325,13 @@ def _finish(train_tokens: int):
 
 
 def _with_replies(chunks: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each chunk with all replies to it, as many as it has owning partitions."""
+    """Each chunk with all replies to it, as many as it has owning partitions; null if it asked for nothing."""
     fields = [c for c in replies.columns if c != "chunk"]
-    return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk")
+    return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk", "left")
 
 
-def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 4 << 20) -> DataFrame:
+def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 4 << 20,
+                order: int = 3) -> DataFrame:
     """Learn a backoff model from the rows where ``training`` holds, and score every row.
 
     Needs the columns ``doc_id`` and ``text``; others are ignored. Returns one
@@ -285,8 +343,9 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     from. Repeated rows count and are scored each. With nothing to learn from,
     every token is unknown and both scores are 0.
 
-    ``path`` receives the tables ``chunks``, ``counts`` (by ``level``: single
-    tokens and pairs) and ``steps``; by default a new folder of the run.
+    ``order`` is the length of the longest n-grams: 3 predicts a token from the
+    two before it. ``path`` receives the tables ``chunks``, ``counts`` (by
+    ``level``, the n-grams' length) and ``steps``; by default a new folder of the run.
     ``chunk_bytes`` bounds a task's working set; raise it with the corpus, as
     chunks times partitions grows with the square of the number of chunks.
     """
@@ -303,20 +362,21 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
         return spark.createDataFrame([], SCORE_SCHEMA)
     bits = (n_chunks - 1).bit_length()
 
-    entries = chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits), ENTRY_SCHEMA)
+    entries = chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, order), ENTRY_SCHEMA)
     save(entries.groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA), "counts", "level")
     counts = spark.read.schema(TOTAL_SCHEMA).parquet(f"{path}/counts")
-    profiles = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
+    found = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
                 .groupBy("level").agg(*[F.sum(F.col("profile")[i]).alias(f"p{i}") for i in range(DISCOUNTED + 3)]).collect()}
 
-    replies = counts.where("chunk is not null").select("chunk", "level", "part", "amounts", "first")
-    save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles[WORD], profiles[PAIR], bits), STEP_SCHEMA), "steps")
+    profiles = [found.get(level, [0] * (DISCOUNTED + 3)) for level in range(WORD, order + 1)]
+    replies = counts.where("chunk is not null").select("chunk", "level", "part", "amounts", "open", "first")
+    save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles, bits), STEP_SCHEMA), "steps")
     steps = spark.read.parquet(f"{path}/steps")
-    weights = (steps.where("part is not null").select("part", "chunk", "keys", "freed", "lower", "asked")
-               .groupBy("part").applyInArrow(_weigh, "part int, chunk long, weights binary"))
+    weights = (steps.where("part is not null").select("level", "part", "chunk", "keys", "freed", "lower", "asked")
+               .groupBy("level", "part").applyInArrow(_weigh, "level int, part int, chunk long, weights binary"))
     partial = steps.where("part is null").select(
         "chunk", "doc_ids", "training", "tokens", "known", "base", "score", "open_rows", "open_slots")
-    return _with_replies(partial, weights).mapInArrow(_finish(profiles[WORD][1]), SCORE_SCHEMA)
+    return _with_replies(partial, weights).mapInArrow(_finish(profiles[0][1]), SCORE_SCHEMA)
 
 
 def score_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -46,33 +46,39 @@ def test_empty_table_and_odd_rows(spark, docs, name):
         assert len(rows) == docs.count()
 
 
-def test_backoff_model_equals_direct_computation(spark):
-    texts = {1: "a b a b c", 2: "A b d", 3: "b b a", 4: "a b a x", 5: "c d"}
+@pytest.mark.parametrize("order", [None, 2, 4])
+def test_backoff_model_equals_direct_computation(spark, order):
+    texts = {1: "a b a b c", 2: "A b d", 3: "b b a", 4: "a b a x", 5: "c d", 6: "b a b d a b", 7: ""}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r["doc_id"]: r for r in katz.katz_scores(docs, F.col("doc_id") < 4, chunk_bytes=8).collect()}
-    seqs = {i: [None, *t.lower().split(), None] for i, t in texts.items()}
-    words = Counter(w for i in (1, 2, 3) for w in seqs[i][1:])
-    pairs = Counter(p for i in (1, 2, 3) for p in zip(seqs[i], seqs[i][1:]))
-    factor = [katz.discounts([sum(n == k for n in c.values()) for k in range(1, 7)]) for c in (words, pairs)]
-    total = sum(words.values())
+    got = {r["doc_id"]: r for r in katz.katz_scores(
+        docs, F.col("doc_id") < 4, chunk_bytes=8, **({"order": order} if order else {})).collect()}
+    order = order or 3
+    seqs = {i: (None, *t.lower().split(), None) for i, t in texts.items()}
+    grams = [Counter(s[i - n + 1:i + 1] for s in map(seqs.get, (1, 2, 3)) for i in range(max(1, n - 1), len(s)))
+             for n in range(1, order + 1)]
+    factor = [katz.discounts([sum(n == k for n in c.values()) for k in range(1, 7)]) for c in grams]
+    words, total = grams[0], sum(grams[0].values())
     cut = lambda f, n: f[min(n, 6)] * n
     rest = (total - sum(cut(factor[0], n) for n in words.values()) + 1) / (total + 1)
-    single = lambda w: cut(factor[0], words[w]) / (total + 1) if w in words else rest
 
     def probability(h, w):
-        if h not in words:
-            return single(w)
-        seen = {b: n for (a, b), n in pairs.items() if a == h}
+        if not h:
+            return cut(factor[0], words[w,]) / (total + 1) if (w,) in words else rest
+        past = grams[len(h) - 1][h]
+        if not past:
+            return probability(h[1:], w)
+        seen = {g[-1]: n for g, n in grams[len(h)].items() if g[:-1] == h}
         if w in seen:
-            return cut(factor[1], seen[w]) / (words[h] + 1)
-        left = 1 - sum(cut(factor[1], n) for n in seen.values()) / (words[h] + 1)
-        return left / (1 - sum(map(single, seen))) * single(w)
+            return cut(factor[len(h)], seen[w]) / (past + 1)
+        left = 1 - sum(cut(factor[len(h)], n) for n in seen.values()) / (past + 1)
+        return left / (1 - sum(probability(h[1:], x) for x in seen)) * probability(h[1:], w)
 
-    for h in words:
-        assert math.isclose(sum(probability(h, w) for w in [*words, "unknown"]), 1)
+    for h in [g for c in grams[:-1] for g in c if len(g) == 1 or g[-1] is not None]:
+        assert math.isclose(sum(probability(h, w) for w in [*(w for w, in words), "unknown"]), 1)
     for i, s in seqs.items():
-        assert math.isclose(got[i]["score"], sum(math.log10(probability(*p)) for p in zip(s, s[1:])), rel_tol=1e-9)
-        base = sum(math.log10((words[w] + 1) / (total + len(words) + 1)) for w in s[1:])
+        want = sum(math.log10(probability(s[max(0, at - order + 1):at], s[at])) for at in range(1, len(s)))
+        assert math.isclose(got[i]["score"], want, rel_tol=1e-9)
+        base = sum(math.log10((words[w,] + 1) / (total + len(words) + 1)) for w in s[1:])
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9)
 
 
