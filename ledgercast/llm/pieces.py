@@ -1,7 +1,9 @@
 """SentencePiece encoding and decoding by Viterbi search over a double-array trie.
 
-The vocabulary comes from a SentencePiece model file; nothing is trained. A text
-becomes the sequence of pieces with the greatest sum of log scores. Characters
+The vocabulary comes from a SentencePiece model file. A text becomes the sequence
+of pieces with the greatest sum of log probabilities. A file of merge rules has
+ranks in their place, which can't be added up; then the probabilities are
+estimated from how often the texts use each piece (``fit_scores``). Characters
 that no piece covers become one byte piece for each of their bytes. Spaces are
 part of pieces (the marker U+2581 in the file), and one is put before the text;
 decoding drops it again, so every text comes back as it was.
@@ -10,20 +12,22 @@ decoding drops it again, so every text comes back as it was.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.llm.words import spread, text_chunks
-from ledgercast.session import ship_package
+from ledgercast.llm.words import TextChunk, spread, text_chunks
+from ledgercast.session import run_path, ship_package
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 BLOCK = 1 << 15
 SPACE = 0x20
+#: Rounds of encoding and counting that piece probabilities are estimated in.
+ROUNDS = 3
 
 
 @dataclass
@@ -101,6 +105,18 @@ class PieceModel:
                    np.frombuffer(b"".join(spelling), dtype=np.uint8), np.cumsum([0, *map(len, spelling)]),
                    np.array([b not in joined and b < 0x80 for b in range(256)]), not crossing)
 
+    @property
+    def has_ranks(self) -> bool:
+        """Whether the scores are merge ranks, which are whole numbers, and not log probabilities."""
+        return bool((self.scores == np.round(self.scores)).all())
+
+    def with_counts(self, counts: np.ndarray) -> PieceModel:
+        """The same pieces with log probabilities from their counts, each raised by one."""
+        pieces = self.piece[self.piece >= 0]
+        scores = np.zeros(len(self.scores))
+        scores[pieces] = np.log((counts[pieces] + 1) / (counts[pieces].sum() + len(pieces)))
+        return replace(self, scores=scores)
+
     def encode_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best pieces of several byte strings ``data[bounds[i]:bounds[i + 1]]``, and their bounds.
 
@@ -181,32 +197,86 @@ class PieceModel:
         return np.delete(data, first), edges - np.searchsorted(first, edges)
 
 
+def _parts(model: PieceModel, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Put a space before each text and cut the chunk where no piece crosses.
+
+    Returns the bounds of all parts, the distinct parts with their bounds, and
+    which of these each part is.
+    """
+    filled = np.flatnonzero(np.diff(chunk.offsets))
+    chunk.data = np.insert(chunk.data, chunk.offsets[filled], SPACE)
+    chunk.offsets = chunk.offsets + np.searchsorted(filled, np.arange(len(chunk.offsets)))
+    data = chunk.data
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[chunk.offsets] = True
+    if model.splits_at_space:
+        cut[1:-1] |= (data[1:] == SPACE) & (data[:-1] != SPACE)
+    alone = model.alone[data]
+    cut[:-1] |= alone
+    cut[1:] |= alone
+    edges = np.flatnonzero(cut)
+    parts = chunk.span_hashes(edges[:-1], edges[1:], fold_case=False)
+    _, example, of = np.unique(parts, return_index=True, return_inverse=True)
+    return edges, *spread(data, edges, example), of
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _count_parts(model: PieceModel):
+    def run(batches):
+        for chunk in text_chunks(batches):
+            _, distinct, bounds, of = _parts(model, chunk)
+            yield pa.RecordBatch.from_arrays(
+                [_strings(distinct, bounds), pa.array(np.bincount(of, minlength=len(bounds) - 1), pa.int64())], names=["part", "n"])
+    return run
+
+
+def _count_pieces(model: PieceModel):
+    def run(batches):
+        counts = np.zeros(len(model.scores))
+        for chunk in text_chunks(batches, column="part"):
+            ids, bounds = model.encode_parts(chunk.data, chunk.offsets)
+            counts += np.bincount(ids, weights=np.repeat(chunk.rows.column("n").to_numpy(), np.diff(bounds)), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used].astype(np.int64))], names=["piece", "n"])
+    return run
+
+
+def fit_scores(docs: DataFrame, model: PieceModel, rounds: int = ROUNDS) -> PieceModel:
+    """Estimate the pieces' log probabilities from all texts.
+
+    The first round takes all pieces as equally likely, so each word is cut in as
+    few as possible; every round counts the pieces of the best cuts and takes
+    their shares as the next probabilities. Rounds go over the distinct words
+    with their counts and bring one number per piece to the driver.
+    """
+    path = run_path(docs.sparkSession, "words")
+    (docs.select("text").mapInArrow(_count_parts(model), "part string, n long")
+     .groupBy("part").agg(F.sum("n").alias("n")).write.parquet(path))
+    words = docs.sparkSession.read.parquet(path)
+    counts = np.zeros(len(model.scores))
+    for _ in range(rounds):
+        model = model.with_counts(counts)
+        found = words.mapInArrow(_count_pieces(model), "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        counts = np.zeros(len(model.scores))
+        counts[[r["piece"] for r in found]] = [r["n"] for r in found]
+    return model.with_counts(counts)
+
+
 def _encode(model: PieceModel):
     def run(batches):
         for chunk in text_chunks(batches):
-            filled = np.flatnonzero(np.diff(chunk.offsets))
-            chunk.data = np.insert(chunk.data, chunk.offsets[filled], SPACE)
-            chunk.offsets = chunk.offsets + np.searchsorted(filled, np.arange(len(chunk.offsets)))
-            data = chunk.data
-            cut = np.zeros(len(data) + 1, dtype=bool)
-            cut[chunk.offsets] = True
-            if model.splits_at_space:
-                cut[1:-1] |= (data[1:] == SPACE) & (data[:-1] != SPACE)
-            alone = model.alone[data]
-            cut[:-1] |= alone
-            cut[1:] |= alone
-            edges = np.flatnonzero(cut)
-            parts = chunk.span_hashes(edges[:-1], edges[1:], fold_case=False)
-            _, example, of = np.unique(parts, return_index=True, return_inverse=True)
-            distinct, distinct_bounds = spread(data, edges, example)
+            edges, distinct, distinct_bounds, of = _parts(model, chunk)
             ids, id_bounds = model.encode_parts(distinct, distinct_bounds)
             ids, id_bounds = spread(ids, id_bounds, of)
-            bounds = id_bounds[np.searchsorted(edges, chunk.offsets)] if len(data) else np.zeros(len(chunk.offsets), dtype=np.int64)
+            bounds = id_bounds[np.searchsorted(edges, chunk.offsets)] if len(chunk.data) else np.zeros(len(chunk.offsets), dtype=np.int64)
             text, text_bounds = model.decode(ids, bounds)
             yield pa.RecordBatch.from_arrays(
                 [chunk.rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds)),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))),
-                 pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(text_bounds.astype(np.int32)), pa.py_buffer(text)])],
+                 _strings(text, text_bounds)],
                 names=["doc_id", "n_pieces", "piece_ids", "decoded"])
     return run
 
@@ -219,10 +289,13 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     text that the ids spell). Null and empty texts have no pieces and decode
     to an empty text. ``model_file`` is read by the driver only; it defaults to
     ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names. Each
-    distinct word of a batch is searched once.
+    distinct word of a batch is searched once. If the file has merge ranks, the
+    pieces' probabilities are estimated from ``docs``.
     """
     ship_package(docs.sparkSession)
     model = PieceModel.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    if model.has_ranks:
+        model = fit_scores(docs, model)
     return docs.select("doc_id", "text").mapInArrow(
         _encode(model), "doc_id long, n_pieces long, piece_ids array<int>, decoded string")
 

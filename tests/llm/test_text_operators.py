@@ -169,6 +169,11 @@ def test_pieces_decode_to_the_text(docs):
         assert r["decoded"] == (TEXTS[r["doc_id"]] or "")
 
 
+def test_frequent_words_are_one_piece(spark):
+    docs = spark.createDataFrame([(i, "the international") for i in range(3)], "doc_id long, text string")
+    assert {r["n_pieces"] for r in pieces.encode(docs).collect()} == {2}
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.identify(docs, language.fifth_held_out()).where("held_out").join(docs, "doc_id")
