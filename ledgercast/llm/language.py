@@ -22,7 +22,7 @@ from ledgercast.session import ship_package
 
 #: Labelled documents read for training, per language (expected number).
 SAMPLE_DOCS = 200
-#: Runs of words taken from them, at random, for training sequences.
+#: Runs of words taken from them, at random and equally many per language, for training sequences.
 SAMPLE_RUNS = 6000
 NO_LANGUAGE = "und"
 FEATURES = 1 << 17
@@ -133,7 +133,8 @@ class LanguageModel:
         """Fit by gradient ascent on the likelihood of code-switched sequences.
 
         Sequences join short runs of words from randomly chosen training texts,
-        so that changes of language occur in them.
+        so that changes of language occur in them. A text shorter than a run is
+        one run. Each language gives equally many runs, if need be some repeatedly.
         """
         names = sorted(set(languages))
         chunk = next(text_chunks(iter([pa.record_batch({"text": pa.array(texts)})]), chunk_bytes=1 << 40))
@@ -141,19 +142,23 @@ class LanguageModel:
         label = np.searchsorted(names, languages)
         k = len(names)
         model = cls(names, np.zeros((FEATURES, k), dtype=np.float32), np.zeros((k, k)))
-        run = int(min(RUN_WORDS, np.diff(words.bounds).max(initial=0)))
-        if not run:
+        if not len(words.word_of):
             return model
-        runs = np.concatenate([np.arange(a, b - run + 1, run) if b - a >= run else np.arange(a, a)
-                               for a, b in zip(words.bounds[:-1], words.bounds[1:])])
+        runs = np.concatenate([np.arange(a, max(a, b - RUN_WORDS) + 1, RUN_WORDS)
+                               for a, b in zip(words.bounds[:-1], words.bounds[1:]) if b > a])
         owner = np.repeat(label, np.diff(words.bounds))
-        runs = np.random.RandomState(seed).permutation(runs)[:SAMPLE_RUNS]
-        runs = runs[:max(len(runs) // RUNS * RUNS, 1)]
-        at = (runs[:, None] + np.arange(run)).reshape(-1)
+        text_end = np.repeat(words.bounds[1:], np.diff(words.bounds))
+        random = np.random.RandomState(seed)
+        by_language = [random.permutation(runs[owner[runs] == j]) for j in np.unique(owner[runs])]
+        share = min(max(SAMPLE_RUNS // len(by_language), 1), max(map(len, by_language)))
+        runs = random.permutation(np.concatenate([np.resize(own, share) for own in by_language]))
+        sizes = np.minimum(text_end[runs] - runs, RUN_WORDS)
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(edges[-1]) + np.repeat(runs - edges[:-1], sizes)
         used, word_of = np.unique(words.word_of[at], return_inverse=True)
         words.features = [spread(features, edges, used) for features, edges in words.features]
         truth = owner[at]
-        bounds = np.arange(0, len(at) + 1, run * min(RUNS, len(runs)))
+        bounds = np.append(edges[:-1:RUNS], len(at))
         inner = np.ones(len(at), dtype=bool)
         inner[bounds[1:] - 1] = False
         here = np.flatnonzero(inner)

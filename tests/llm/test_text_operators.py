@@ -9,11 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.llm import (components, exact_dedup, katz, language, mixing, near_dedup, pieces, quality, sharding,
                             site_lines, token_shards)
+from ledgercast.llm.words import text_chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 BASE = " ".join(f"word{i}" for i in range(80))
@@ -180,6 +182,14 @@ def test_language_on_held_out_documents(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_language_of_short_texts_is_learned():
+    # Made-up titles of three words beside long texts.
+    long_text, titles = "the quick brown fox jumps over lazy dogs " * 200, ["der schnelle fuchs", "ein brauner hund", "über faule katzen"]
+    model = language.LanguageModel.fit([long_text] * 20 + titles, ["en"] * 20 + ["de"] * 3)
+    chunk = next(text_chunks(iter([pa.record_batch({"text": [*titles, "quick brown dogs"]})])))
+    assert [model.languages[i] for i in model.judge(chunk)[0]] == ["de", "de", "de", "en"]
+
+
 def test_mix_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = mixing.mix(docs).groupBy("source").agg(
