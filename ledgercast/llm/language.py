@@ -180,13 +180,19 @@ class LanguageModel:
             model.transitions += RATE * slope / np.sqrt(pair_pace)
         return model
 
-    def judge(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
-        """Language number and its mean word probability for each text (0 where there are no words)."""
+    def judge(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Language number, its mean word probability and the words' clarity for each text (0 where there are no words).
+
+        Clarity is the mean over the words of each word's greatest probability,
+        whichever language has it.
+        """
         words = ChunkWords(chunk)
         found, _ = word_probabilities(words.scores(self.weights), words.word_of, words.bounds, self.transitions)
-        sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(found, axis=0, dtype=np.float64)])
+        found = np.concatenate([found, found.max(axis=1, keepdims=True)], axis=1)
+        sums = np.concatenate([np.zeros((1, found.shape[1])), np.cumsum(found, axis=0, dtype=np.float64)])
         mean = (sums[words.bounds[1:]] - sums[words.bounds[:-1]]) / np.maximum(np.diff(words.bounds), 1)[:, None]
-        return mean.argmax(axis=1), np.clip(mean.max(axis=1), 0, 1)
+        mean, clarity = np.clip(mean[:, :-1], 0, 1), np.clip(mean[:, -1], 0, 1)
+        return mean.argmax(axis=1), mean.max(axis=1), clarity
 
 
 def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
@@ -207,7 +213,7 @@ def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | No
 def _predict(model: LanguageModel):
     def run(batches):
         for chunk in text_chunks(batches):
-            which, score = model.judge(chunk)
+            which, score, _ = model.judge(chunk)
             readable = chunk.rows.column("readable").to_numpy(zero_copy_only=False).astype(bool)
             names = np.where(readable, np.array(model.languages, dtype=object)[which], NO_LANGUAGE)
             yield pa.RecordBatch.from_arrays(
@@ -235,10 +241,10 @@ def identify(docs: DataFrame, held_out: Column, sample_docs: int = SAMPLE_DOCS)
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is clear, in their own columns.
+    """The documents whose words each have a clear language, in their own columns.
 
-    Texts without letters go, and those where no language reaches a mean word
-    probability of ``least_score``. Learns from all rows with a ``lang``; without
+    Texts without letters go, and those where the words' greatest probabilities
+    have a mean below ``least_score``. A text may hold several languages. Learns from all rows with a ``lang``; without
     any, every text with letters stays.
     """
     ship_package(docs.sparkSession)
@@ -249,8 +255,8 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
 
     def run(batches):
         for chunk in text_chunks(batches):
-            _, score = model.judge(chunk)
-            yield chunk.rows.filter(pa.array(score >= least_score))
+            _, _, clarity = model.judge(chunk)
+            yield chunk.rows.filter(pa.array(clarity >= least_score))
     return readable.mapInArrow(run, readable.schema)
 
 

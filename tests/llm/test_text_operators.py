@@ -190,6 +190,15 @@ def test_language_of_short_texts_is_learned():
     assert [model.languages[i] for i in model.judge(chunk)[0]] == ["de", "de", "de", "en"]
 
 
+def test_clear_text_in_three_languages_is_kept(spark):
+    # Made-up texts.
+    texts = {"en": "the quick brown fox jumps over lazy dogs", "de": "der schnelle braune fuchs springt über faule hunde",
+             "fr": "le renard brun rapide saute par dessus les chiens"}
+    rows = [(i, text, lang) for i in range(20) for lang, text in texts.items()] + [(99, " ".join(texts.values()), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.keep_identified(docs).where("doc_id = 99").count() == 1
+
+
 def test_mix_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = mixing.mix(docs).groupBy("source").agg(
