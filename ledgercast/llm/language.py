@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgercast.llm.words import TextChunk, mix, spread, text_chunks
 from ledgercast.session import ship_package
 
-#: Labelled documents read for training, per language (expected number).
+#: Distinct labelled texts read for training, per language (expected number).
 SAMPLE_DOCS = 200
 #: Runs of words taken from them, at random and equally many per language, for training sequences.
 SAMPLE_RUNS = 6000
@@ -195,18 +195,23 @@ class LanguageModel:
         return mean.argmax(axis=1), mean.max(axis=1), clarity
 
 
-def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
-    """Fit a model on about ``sample_docs`` documents of each language; None if no row has a language.
+def training_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame | None:
+    """About ``sample_docs`` distinct texts of each language (``lang``, ``text``); None if no row has a language.
 
-    Documents are chosen by a hash of their text, so reruns agree.
+    Texts are chosen by their hash, so reruns agree, and copies count once.
     """
-    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
         return None
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)
-    rows = sorted((r["lang"], r["text"]) for r in labelled.where(chosen).collect())
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / max(n, 1)))])
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)).distinct()
+
+
+def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
+    """Fit a model on about ``sample_docs`` texts of each language; None if no row has a language."""
+    texts = training_texts(docs, sample_docs)
+    rows = sorted((r["lang"], r["text"]) for r in texts.collect()) if texts is not None else []
     return LanguageModel.fit([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
 
 

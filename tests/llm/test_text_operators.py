@@ -199,6 +199,11 @@ def test_clear_text_in_three_languages_is_kept(spark):
     assert language.keep_identified(docs).where("doc_id = 99").count() == 1
 
 
+def test_copies_of_a_training_text_count_once(spark):
+    docs = spark.range(2000).selectExpr("'en' as lang", "if(id % 2 = 0, 'same text', 'other text') as text")
+    assert language.training_texts(docs, sample_docs=50).count() == 2
+
+
 def test_mix_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = mixing.mix(docs).groupBy("source").agg(
