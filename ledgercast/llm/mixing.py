@@ -6,8 +6,9 @@ to its quality (weighted sampling without replacement). A source that is to give
 more words than it has gives all its documents as often as they fit whole, and
 the rest comes from the front of its order, up to the word budget.
 
-Running totals don't need a source in one task: keys are cut into equal ranges,
-whose sums are added up first, and each range is ordered on its own.
+Running totals don't need a source in one task: keys are cut into ranges of about
+equally many documents, whose sums are added up first, and each range is ordered
+on its own.
 """
 
 from __future__ import annotations
@@ -49,6 +50,21 @@ def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFram
             .select("source", "source_size", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def in_ranges(rows: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Number the rows' ranges in falling order of ``key``, with about ``range_rows`` rows in each.
+
+    A key of weight w is at most k with probability ``k ** w``. The mean of that
+    over all rows' weights, taken in narrow classes, rises with the key and is
+    spread evenly, however the weights are.
+    """
+    classes = sorted((r["weight"], r["n"]) for r in rows.where("weight is not null").groupBy(F.round(F.log2("weight") * 8).alias("class"))
+                     .agg(F.avg("weight").alias("weight"), F.count("*").alias("n")).collect())
+    total = sum(n for _, n in classes)
+    ranges = max(1, -(-total // range_rows))
+    place = sum((F.lit(n / total) * F.pow("key", F.lit(weight)) for weight, n in classes), F.lit(0.0))
+    return rows.withColumn("range", F.greatest(F.least(F.floor((1 - place) * ranges), F.lit(ranges - 1)), F.lit(0)).cast("int"))
+
+
 def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str | None = None) -> DataFrame:
     """How often, and with how many words, each document enters the mix.
 
@@ -65,11 +81,10 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     path = path or run_path(spark, "mix")
     text = F.coalesce(F.col("text"), F.lit(""))
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 12) + 0.5) / float(1 << 52)
-    (docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-                 F.pow(u, 1 / (text_quality(text) if quality is None else quality)).alias("key")).write.parquet(path))
-    rows = spark.read.parquet(path)
-    ranges = max(1, -(-rows.count() // RANGE_ROWS))
-    rows = rows.withColumn("range", F.least(F.floor((1 - F.col("key")) * ranges), F.lit(ranges - 1)).cast("int"))
+    weight = (text_quality(text) if quality is None else quality).cast("double")
+    (docs.select("doc_id", "source", weight.alias("weight"), F.xxhash64("text").alias("text_key"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+                 F.pow(u, 1 / weight).alias("key")).write.parquet(path))
+    rows = in_ranges(spark.read.parquet(path))
 
     sums = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")))

@@ -204,6 +204,13 @@ def test_copies_of_a_training_text_count_once(spark):
     assert language.training_texts(docs, sample_docs=50).count() == 2
 
 
+def test_ranges_hold_equally_many_rows(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 3 = 0, 1.0D, 0.1D) as weight", "(pmod(xxhash64(id), 1000000) + 0.5D) / 1000000 as u")
+    rows = mixing.in_ranges(rows.withColumn("key", F.pow("u", 1 / F.col("weight"))), range_rows=1000)
+    sizes = [r["count"] for r in rows.groupBy("range").count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 1300
+
+
 def test_mix_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = mixing.mix(docs).groupBy("source").agg(
