@@ -20,6 +20,8 @@ the number of files a reader opens bounded.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,13 @@ MERGES = {
 
 
 def ledger_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ledger at ``path`` (one Parquet file, a folder of part files or a glob) as a stream."""
+    """The ledger at ``path`` (one Parquet file, a folder of part files or a glob) as a stream.
+
+    A file stream takes a plain path for a folder. Written as a pattern that
+    only this path matches, it may be a single file as well.
+    """
+    if not re.search(r"[*?\[{]", path):
+        path = re.sub(r"(\w)(\W*)$", r"[\1]\2", path.rstrip("/"))
     return (spark.readStream.schema(LEDGER_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))

@@ -81,3 +81,8 @@ def test_ledger_stored_as_a_folder_of_parts(spark, odd):
         _land(data_dir, f"charge_ledger.parquet/part-{k}.parquet", part, 1_700_000_000 - k)
     assert_same(jobs.stream_ledger_daily(spark, data_dir), ST.STREAM_LEDGER_DAILY_SQL, odd)
     assert_same(jobs.stream_entity_profile(spark, data_dir), ST.STREAM_ENTITY_PROFILE_SQL, odd)
+
+
+def test_ledger_stored_as_one_file(spark, odd):
+    assert_same(jobs.stream_ledger_daily(spark, odd), ST.STREAM_LEDGER_DAILY_SQL, odd)
+    assert_same(jobs.stream_entity_profile(spark, odd), ST.STREAM_ENTITY_PROFILE_SQL, odd)
