@@ -23,14 +23,22 @@ def valid_charges(ledger: DataFrame) -> DataFrame:
 
 
 def distinct_charges(ledger: DataFrame) -> DataFrame:
-    """One row per delivered charge: ``charge_id, billing_entity, ds, amount, charge_count``.
+    """One row per delivered charge, in the columns of :func:`charges`.
 
-    Accepts the raw ledger (``posted_date``) or the clean ledger written by
-    intake (``ds``). Repeated deliveries are identical copies in every column,
+    Repeated deliveries are identical copies in every column,
     so the de-duplication is a ``distinct`` over the projected columns: a hash
     aggregate whose partial step collapses copies before the shuffle, so a
     heavily repeated charge cannot swamp one task.
     """
+    return charges(ledger).distinct()
+
+
+def charges(ledger: DataFrame, *more: str) -> DataFrame:
+    """Usable rows as ``charge_id, billing_entity, ds, amount, charge_count`` and the columns ``more``.
+
+    Accepts the raw ledger (``posted_date``) or the clean ledger written by
+    intake (``ds``).
+    """
     if "posted_date" in ledger.columns:
         rows = valid_charges(ledger).withColumn("ds", F.to_date("posted_date"))
     else:
@@ -38,8 +46,7 @@ def distinct_charges(ledger: DataFrame) -> DataFrame:
     return (rows
             .select("charge_id", ENTITY, "ds",
                     money(F.coalesce(F.col("total_charge"), F.lit(0.0))).alias("amount"),
-                    F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count"))
-            .distinct())
+                    F.coalesce(F.col("charge_count"), F.lit(0)).cast("long").alias("charge_count"), *more))
 
 
 def daily_sums(ledger: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgercast.config import TOTAL_LABEL, PrepareConfig
 from ledgercast.functions.columns import money
 from ledgercast.operators.panel import TRIM_END_CTES, TRIM_START_CTES
+from ledgercast.operators.quantiles import exact_quantiles
 
 ENTITY = "billing_entity"
 
@@ -40,7 +41,7 @@ def size_class(panel: DataFrame, total_label: str = TOTAL_LABEL, tie_is_large: b
     """
     means = monthly_means(panel)
     members = means.where(F.col(ENTITY) != F.lit(total_label))
-    quart = members.agg(F.expr("percentile(monthly_mean, array(0.25, 0.75))").alias("_q"))
+    quart = exact_quantiles(members, "monthly_mean", [0.25, 0.75]).withColumnRenamed("quantiles", "_q")  # one row
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     mm = F.col("monthly_mean")
     large = (mm >= q3) if tie_is_large else (mm > q3)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgercast.operators.selection import RUN, with_actuals
+from ledgercast.operators.quantiles import exact_quantiles
+from ledgercast.operators.selection import BACKTEST_DETAIL_SQL, RUN, pair_ratio, with_actuals
 
 ENTITY = "billing_entity"
 REPORT_COLUMNS = ("billing_entity", "posted_date", "total_charge", "prediction", "lower95", "upper95")
@@ -21,6 +22,26 @@ def backtest_detail(ensemble: DataFrame, panel: DataFrame, folds: tuple[int, int
                        F.col("yhat").alias("predicted"))
 
 
+def accuracy_by_horizon(detail: DataFrame) -> DataFrame:
+    """Error and bias of the backtest forecasts per family and number of days ahead.
+
+    ``mape`` is the median absolute error in percent over the ``n_pairs`` days
+    on which neither value is null or 0. ``bias`` compares the sums over all
+    days with an actual; positive means that the forecasts are too high.
+    """
+    keys = ["family", "days_ahead"]
+    rows = detail.withColumn("days_ahead", (F.datediff("ds", "predicted_dates") + 1).cast("int"))
+    has_actual = F.col("actual").isNotNull()
+    rows = rows.withColumn("_ape", 100 * pair_ratio("actual", "predicted"))
+    sums = rows.groupBy(*keys).agg(
+        F.count("_ape").alias("n_pairs"), F.sum("actual").alias("_actual"),
+        F.sum(F.when(has_actual, F.col("predicted"))).alias("_predicted"))
+    medians = exact_quantiles(rows, "_ape", [0.5], keys)
+    bias = F.try_divide(100 * (F.coalesce("_predicted", F.lit(0.0)) - F.col("_actual")), F.abs("_actual"))
+    return (sums.join(medians, keys, "left")
+            .select(*keys, "n_pairs", F.bround(F.col("quantiles")[0], 2).alias("mape"), F.bround(bias, 2).alias("bias")))
+
+
 def forecast_report(routes: DataFrame, cleaned: DataFrame, fold: int = 0) -> DataFrame:
     """Cleaned history (fit and validation days) followed by the routed forecast with bounds.
 
@@ -195,3 +216,12 @@ SELECT billing_entity, last_day(ds) AS month_end,
        CAST(COUNT(*) FILTER (WHERE NOT is_forecast) AS INT) AS n_history_days,
        CAST(COUNT(*) FILTER (WHERE is_forecast) AS INT) AS n_forecast_days
 FROM ({FORECAST_REPORT_SQL}) GROUP BY 1, 2"""
+
+ACCURACY_BY_HORIZON_SQL = f"""
+WITH detail AS ({BACKTEST_DETAIL_SQL}),
+pairs AS (SELECT family, CAST(datediff('day', CAST(predicted_dates AS DATE), CAST(ds AS DATE)) + 1 AS INT) AS days_ahead,
+                 actual, predicted, CASE WHEN actual <> 0 AND predicted <> 0 THEN 100 * abs((actual - predicted) / actual) END AS ape
+          FROM detail)
+SELECT family, days_ahead, COUNT(ape) AS n_pairs, ROUND_EVEN(quantile_cont(ape, 0.5), 2) AS mape,
+       ROUND_EVEN(100 * (SUM(predicted) FILTER (WHERE actual IS NOT NULL) - SUM(actual)) / NULLIF(abs(SUM(actual)), 0), 2) AS bias
+FROM pairs GROUP BY family, days_ahead"""

@@ -92,7 +92,7 @@ def pointwise_ape(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
             .select(*CANDIDATE, "ds", "actual", "yhat", ape_expr().alias("ape")))
 
 
-def _pair_ratio(actual: str = "actual", pred: str = "yhat") -> Column:
+def pair_ratio(actual: str = "actual", pred: str = "yhat") -> Column:
     a, p = F.col(actual), F.col(pred)
     usable = a.isNotNull() & (a != 0) & p.isNotNull() & (p != 0)
     return F.when(usable, F.abs((a - p) / a))
@@ -100,16 +100,16 @@ def _pair_ratio(actual: str = "actual", pred: str = "yhat") -> Column:
 
 def median_ape_agg(actual: str = "actual", pred: str = "yhat") -> Column:
     """100 x median absolute percentage error over pairs with neither value 0, to 2 places."""
-    return F.bround(F.lit(100.0) * F.percentile(_pair_ratio(actual, pred), 0.5), 2)
+    return F.bround(F.lit(100.0) * F.percentile(pair_ratio(actual, pred), 0.5), 2)
 
 
 def mean_ape_agg(actual: str = "actual", pred: str = "yhat") -> Column:
-    return F.bround(F.lit(100.0) * F.avg(_pair_ratio(actual, pred)), 2)
+    return F.bround(F.lit(100.0) * F.avg(pair_ratio(actual, pred)), 2)
 
 
 def _ape_summary(forecasts: DataFrame, panel: DataFrame, agg: Column) -> DataFrame:
     return (with_actuals(forecasts, panel).groupBy(*CANDIDATE)
-            .agg(agg.alias("mape"), F.count(_pair_ratio()).cast("int").alias("n_pairs")))
+            .agg(agg.alias("mape"), F.count(pair_ratio()).cast("int").alias("n_pairs")))
 
 
 def median_ape(forecasts: DataFrame, panel: DataFrame) -> DataFrame:

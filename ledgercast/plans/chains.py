@@ -60,7 +60,7 @@ def one_pass(job):
     return run
 
 
-def _stage(key: tuple, build) -> DataFrame:
+def stage(key: tuple, build) -> DataFrame:
     """Materialise ``build()`` once per scope and key (every time outside a scope)."""
     memo = _STAGES.get()
     if memo is None:
@@ -79,7 +79,7 @@ def directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stage(("daily", data_dir), lambda: P.daily_panel(ledger(spark, data_dir)))
+    return stage(("daily", data_dir), lambda: P.daily_panel(ledger(spark, data_dir)))
 
 
 def selected(spark: SparkSession, data_dir: str, only_entity: str | None = None) -> DataFrame:
@@ -97,18 +97,18 @@ def trimmed(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame
     def build():
         panel = P.trim_partial_start(with_total(spark, data_dir, cfg), cfg.start_cutoff_day)
         return P.trim_partial_end(panel, cfg.end_cutoff_day) if cfg.trim_end else panel
-    return _stage(("trimmed", data_dir, cfg), build)
+    return stage(("trimmed", data_dir, cfg), build)
 
 
 def profiled(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> tuple[DataFrame, DataFrame]:
     """Return ``(panel, profile)`` for one mode."""
     panel = trimmed(spark, data_dir, cfg)
-    return panel, _stage(("profile", data_dir, cfg), lambda: Q.entity_profile(panel, cfg.mode, cfg.total_label))
+    return panel, stage(("profile", data_dir, cfg), lambda: Q.entity_profile(panel, cfg.mode, cfg.total_label))
 
 
 def eligible(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     panel, profile = profiled(spark, data_dir, cfg)
-    return _stage(("eligible", data_dir, cfg), lambda: Q.eligible_series(panel, profile, cfg))
+    return stage(("eligible", data_dir, cfg), lambda: Q.eligible_series(panel, profile, cfg))
 
 
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +143,11 @@ def fold_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFra
     def build():
         f = folds(spark, data_dir, cfg)
         return O.fold_features(f, calendar(spark, data_dir, f))
-    return _stage(("fold_rows", data_dir, cfg), build)
+    return stage(("fold_rows", data_dir, cfg), build)
 
 
 def cleaned(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
-    return _stage(("cleaned", data_dir, cfg),
+    return stage(("cleaned", data_dir, cfg),
                   lambda: O.clean_training_window(fold_rows(spark, data_dir, cfg), cfg.outlier_k, cfg.block_days))
 
 

@@ -7,14 +7,19 @@ them under the session's shared work folder and return what they wrote).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast import register
 from ledgercast.config import BACKTEST, FORECAST, REGRESSORS, preset
 from ledgercast.functions.calendar import bridge_days, holiday_calendar
+from ledgercast.operators import changes as CH
 from ledgercast.operators import cleaning as O
 from ledgercast.operators import features as X
 from ledgercast.operators import folds as T
+from ledgercast.operators import names as N
 from ledgercast.operators import panel as P
 from ledgercast.operators import profile as Q
 from ledgercast.operators import reports as R
@@ -27,6 +32,7 @@ from ledgercast.plans import modeling as MD
 from ledgercast.plans import preparation as PR
 from ledgercast.session import input_path, run_path
 from ledgercast.sources import ingest as I
+from ledgercast.sources.csv_ledger import ColumnRoles, read_csv_ledger
 from ledgercast.sources.tables import read_table, table_path
 from ledgercast.streaming import ledger_stream as ST
 
@@ -37,7 +43,33 @@ ENTITY = "billing_entity"
 
 @C.one_pass
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.ingest_ledger(spark, C.ledger(spark, data_dir), run_path(spark, "ingest"))
+    """The clean ledger. It and the quarantine are registered, so a rerun replaces them for later readers."""
+    path = run_path(spark, "ingest")
+    clean = I.ingest_ledger(spark, C.ledger(spark, data_dir), path)
+    register.add(spark, data_dir, {name: f"{path}/{name}" for name in ("clean_ledger", "quarantine")})
+    return clean
+
+
+@C.one_pass
+def import_csv_ledger(spark: SparkSession, path: str, roles: ColumnRoles = ColumnRoles(),
+                      date_format: str | None = None) -> DataFrame:
+    """The gap-free daily panel of a ledger delivered as CSV files under any column names."""
+    return P.daily_panel(read_csv_ledger(spark, path, roles, date_format))
+
+
+@C.one_pass
+def resolve_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match stray entity names to the directory; the ledger with corrected names is registered beside the matches."""
+    ledger = C.ledger(spark, data_dir)
+    matches = C.stage(("name_matches", data_dir), lambda: N.name_matches(ledger, C.directory(spark, data_dir)))
+    return register.publish(spark, data_dir, {"resolve_entity_names": matches,
+                                              "corrected_ledger": N.corrected_ledger(ledger, matches)})["resolve_entity_names"]
+
+
+def restated_series(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """Series whose history changed through rows loaded since a time, by default the last 30 days of loads."""
+    since = None if since is None else F.lit(since).cast("timestamp_ntz")
+    return CH.restated_series(C.ledger(spark, data_dir), since)
 
 
 @C.one_pass
@@ -302,8 +334,10 @@ def select_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @C.one_pass
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, forecasts = _logs(spark, data_dir)
-    return S.ensemble_mean(S.select_ensemble(scores), forecasts)
+    def build():
+        scores, forecasts = _logs(spark, data_dir)
+        return S.ensemble_mean(S.select_ensemble(scores), forecasts)
+    return C.stage(("ensemble_mean", data_dir), build)
 
 
 @C.one_pass
@@ -323,17 +357,17 @@ def mean_ape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @C.one_pass
 def fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, forecasts = _logs(spark, data_dir)
-    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
-    return S.fold_scores(scores, ensemble, C.daily(spark, data_dir))
+    return C.stage(("fold_scores", data_dir), lambda: S.fold_scores(
+        _logs(spark, data_dir)[0], ensemble_mean(spark, data_dir), C.daily(spark, data_dir)))
 
 
 @C.one_pass
 def champion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fold scores, choose champions from the stored table and store those too."""
-    work = run_path(spark, "champions")
-    scores = MD.store(fold_scores(spark, data_dir), f"{work}/fold_scores")
-    return MD.store(S.champion_model(scores), f"{work}/champions")
+    """Choose champions from the stored fold scores and keep them for the production run."""
+    scores = register.publish(spark, data_dir, {"fold_scores": fold_scores(spark, data_dir)})["fold_scores"]
+    champions = register.publish(spark, data_dir, {"champion_model": S.champion_model(scores)})["champion_model"]
+    MD.keep_champions(spark, data_dir, champions)
+    return champions
 
 
 def _champions(spark, data_dir):
@@ -352,22 +386,38 @@ def accuracy_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @C.one_pass
 def route_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, forecasts = _logs(spark, data_dir)
-    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
-    champions = S.champion_model(S.fold_scores(scores, ensemble, C.daily(spark, data_dir)))
-    return S.route_families(ensemble, champions)
+    return C.stage(("route_families", data_dir), lambda: S.route_families(
+        ensemble_mean(spark, data_dir), _champions(spark, data_dir)))
 
 
 @C.one_pass
 def backtest_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, forecasts = _logs(spark, data_dir)
-    ensemble = S.ensemble_mean(S.select_ensemble(scores), forecasts)
-    return R.backtest_detail(ensemble, C.daily(spark, data_dir))
+    return R.backtest_detail(ensemble_mean(spark, data_dir), C.daily(spark, data_dir))
+
+
+@C.one_pass
+def accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest accuracy and bias per family and number of days ahead."""
+    return R.accuracy_by_horizon(C.stage(("backtest_detail", data_dir), lambda: backtest_detail(spark, data_dir)))
 
 
 @C.one_pass
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.forecast_report(route_families(spark, data_dir), C.cleaned(spark, data_dir, FORECAST))
+    return C.stage(("forecast_report", data_dir), lambda: R.forecast_report(
+        route_families(spark, data_dir), C.cleaned(spark, data_dir, FORECAST)))
+
+
+@C.one_pass
+def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store fold scores, day-level detail, champions and report of the supplied logs, and register all four at once.
+
+    Returns their register entries: ``result, location, n_rows, n_entities``.
+    """
+    results = {"fold_scores": fold_scores(spark, data_dir), "backtest_detail": backtest_detail(spark, data_dir),
+               "champion_model": _champions(spark, data_dir), "forecast_report": forecast_report(spark, data_dir)}
+    register.publish(spark, data_dir, results)
+    return (register.current(spark).where(F.col("result").isin(list(results)))
+            .select("result", "location", "n_rows", "n_entities"))
 
 
 @C.one_pass
@@ -499,15 +549,13 @@ def forecast(spark: SparkSession, data_dir: str, only_entity: str | None = None)
 
 @C.one_pass
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run."""
-    out = MD.backtest(spark, data_dir, diagnostics=True)
-    run, ensemble, daily = out["run"], out["ensemble"], C.with_total(spark, data_dir, BACKTEST)
-    test = (S.with_actuals(ensemble, daily)
-            .select(*S.RUN, F.lit(None).cast("int").alias("candidate_id"), "ds", F.lit("test").alias("role"),
-                    "actual", "yhat", "yhat_lower", "yhat_upper"))
-    rows = run.diagnostics.unionByName(test)
-    ape = S.ape_expr("actual", "yhat")
-    return rows.withColumn("ape", ape)
+    """Actual beside fitted (fit), predicted (validation) and ensemble (test) values per run.
+
+    Read from the latest backtest of these tables that stored them; only if
+    there is none since the tables last changed is a backtest run.
+    """
+    found = register.stored(spark, data_dir, "fit_diagnostics", register.input_state(spark, data_dir))
+    return found if found is not None else MD.backtest(spark, data_dir, diagnostics=True)["diagnostics"]
 
 
 # Jobs that write tables: preparation runs, snapshots and the ledger stream.

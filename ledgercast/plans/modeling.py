@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgercast import register
 from ledgercast.config import BACKTEST, FORECAST, PrepareConfig
 from ledgercast.functions.columns import nan_to_null
 from ledgercast.models.grid import grid_rows
@@ -20,7 +21,7 @@ from ledgercast.operators import fitting as M
 from ledgercast.operators import reports as R
 from ledgercast.operators import selection as S
 from ledgercast.plans import chains as C
-from ledgercast.session import input_path, run_path
+from ledgercast.session import run_path
 from ledgercast.sources.tables import read_table
 
 ENTITY = "billing_entity"
@@ -92,7 +93,9 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST,
     """Backtest both families over the sliding folds; return scores, detail and champions.
 
     ``entities`` (a column ``billing_entity``) limits the run to some series.
-    The champions are published, so that :func:`forecast` finds them.
+    The champions are kept, so that :func:`forecast` finds them. A backtest of
+    all series also registers its fold scores, detail and champions, and with
+    ``diagnostics`` the fitted and predicted values behind them.
     """
     work = run_path(spark, "backtest")
     grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
@@ -105,27 +108,39 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST,
     scores = store(S.fold_scores(run.scores, ensemble, daily, folds=(1, cfg.folds)), f"{work}/fold_scores")
     champions = store(S.champion_model(scores), f"{work}/champions")
     detail = store(R.backtest_detail(ensemble, daily, folds=(1, cfg.folds)), f"{work}/detail")
-    publish_champions(spark, data_dir, champions)
-    return {"fold_scores": scores, "champions": champions, "detail": detail, "run": run,
-            "ensemble": ensemble}
+    keep_champions(spark, data_dir, champions)
+    out = {"fold_scores": scores, "champions": champions, "detail": detail, "run": run, "ensemble": ensemble}
+    finished = {"fold_scores": f"{work}/fold_scores", "backtest_detail": f"{work}/detail",
+                "champion_model": f"{work}/champions"}
+    if diagnostics:
+        out["diagnostics"] = store(fit_diagnostics(run.diagnostics, ensemble, daily), f"{work}/diagnostics")
+        finished["fit_diagnostics"] = f"{work}/diagnostics"
+    if entities is None:
+        register.add(spark, data_dir, finished)
+    return out
+
+
+def fit_diagnostics(fitted: DataFrame, ensemble: DataFrame, panel: DataFrame) -> DataFrame:
+    """Fitted and validation values of each run's best candidate, and its ensemble on the test days, with errors."""
+    test = (S.with_actuals(ensemble, panel)
+            .select(*RUN, F.lit(None).cast("int").alias("candidate_id"), "ds", F.lit("test").alias("role"),
+                    "actual", "yhat", "yhat_lower", "yhat_upper"))
+    return fitted.unionByName(test).withColumn("ape", S.ape_expr("actual", "yhat"))
 
 
 CHAMPIONS = f"{ENTITY} string, best_model string, mape_avg_min double"
 
 
-def publish_champions(spark: SparkSession, data_dir: str, champions: DataFrame) -> None:
-    """Add a backtest's champions to those kept for the tables of ``data_dir``."""
-    (champions.withColumn("chosen_at", F.current_timestamp())
-     .write.mode("append").parquet(input_path(spark, data_dir, "champions")))
+def kept_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's champion of the latest run over these tables that covered it; empty before the first one."""
+    kept = register.stored(spark, data_dir, "kept_champions")
+    return spark.createDataFrame([], CHAMPIONS) if kept is None else kept
 
 
-def published_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's champion of the latest backtest that covered it; empty before the first one."""
-    publish_champions(spark, data_dir, spark.createDataFrame([], CHAMPIONS))  # makes the table exist
-    kept = (spark.read.schema(f"{CHAMPIONS}, chosen_at timestamp")
-            .parquet(input_path(spark, data_dir, "champions")))
-    latest = F.max_by(F.struct("best_model", "mape_avg_min"), "chosen_at").alias("_c")
-    return kept.groupBy(ENTITY).agg(latest).select(ENTITY, "_c.best_model", "_c.mape_avg_min")
+def keep_champions(spark: SparkSession, data_dir: str, champions: DataFrame) -> None:
+    """Make these the champions that the production run looks up; entities not among them keep theirs."""
+    others = kept_champions(spark, data_dir).join(champions, ENTITY, "left_anti")
+    register.publish(spark, data_dir, {"kept_champions": champions.unionByName(others)})
 
 
 @C.one_pass
@@ -140,7 +155,7 @@ def given_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 @C.one_pass
 def known_champions(spark: SparkSession, data_dir: str, wanted: DataFrame, work: str) -> DataFrame:
     """Champions of the ``wanted`` entities: published, else from the search logs, else backtested now."""
-    published = published_champions(spark, data_dir)
+    published = kept_champions(spark, data_dir)
     given = given_champions(spark, data_dir).join(published, ENTITY, "left_anti")
     known = store(published.unionByName(given).join(wanted, ENTITY, "left_semi"), f"{work}/known_champions")
     long_enough = C.eligible(spark, data_dir, BACKTEST).select(ENTITY).distinct()
@@ -199,6 +214,8 @@ def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = N
     routes = store(S.route_families(ensemble, best_family(run.scores, ensemble)), f"{work}/routes")
     report = store(R.anchor_row(R.forecast_report(routes, C.cleaned(spark, data_dir, cfg))), f"{work}/report")
     R.write_report_csv(report, f"{work}/report_csv")
+    if entities is None:
+        register.add(spark, data_dir, {"anchored_report": f"{work}/report"})
     return {"report": report, "routes": routes, "run": run, "champions": champions,
             "unforecast": store(unforecast(wanted, routes, run.scores), f"{work}/unforecast")}
 

@@ -83,10 +83,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *parts])
 
 
+def input_key(data_dir: str) -> str:
+    """A short name of the input tables in ``data_dir``."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where jobs over the tables of ``data_dir`` keep results that later runs on them look up."""
-    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return output_path(spark, "inputs", key, name)
+    return output_path(spark, "inputs", input_key(data_dir), name)
 
 
 def run_path(spark: SparkSession, name: str) -> str:

@@ -110,12 +110,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
-
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "charge_ledger")
-
-
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ledger delivered as CSV files with a header, under the same schema."""
-    return (spark.read.schema(LEDGER_SCHEMA).option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))

@@ -12,9 +12,11 @@ from oracle import assert_same
 from ledgercast.functions import calendar as cal
 from ledgercast.models import grid as grd
 from ledgercast.operators import baselines as bas
+from ledgercast.operators import changes as chg
 from ledgercast.operators import cleaning as cln
 from ledgercast.operators import features as fea
 from ledgercast.operators import folds as fld
+from ledgercast.operators import names as nam
 from ledgercast.operators import panel as pan
 from ledgercast.operators import profile as pro
 from ledgercast.operators import reports as rep
@@ -71,6 +73,9 @@ CASES = [
     (jobs.monthly_forecast, rep.MONTHLY_FORECAST_SQL),
     (jobs.format_report, rep.FORMAT_REPORT_SQL),
     (jobs.entity_forecast_status, rep.ENTITY_FORECAST_STATUS_SQL),
+    (jobs.restated_series, chg.RESTATED_SERIES_SQL),
+    (jobs.resolve_entity_names, nam.RESOLVE_ENTITY_NAMES_SQL),
+    (jobs.accuracy_by_horizon, rep.ACCURACY_BY_HORIZON_SQL),
 ]
 
 

@@ -57,8 +57,8 @@ def test_forecast_covers_every_eligible_series(spark, data_root):
     eligible = {r[0] for r in C.eligible(spark, data_dir, FORECAST).select("billing_entity").distinct().collect()}
     assert TOTAL_LABEL in eligible
     assert _future_days(jobs.forecast(spark, data_dir)) == dict.fromkeys(eligible, 92)
-    # The first run published the champions that it had to backtest.
-    assert not MD.published_champions(spark, data_dir).isEmpty()
+    # The first run kept the champions that it had to backtest.
+    assert not MD.kept_champions(spark, data_dir).isEmpty()
     assert _future_days(jobs.forecast(spark, data_dir, only_entity=TOTAL_LABEL)) == {TOTAL_LABEL: 92}
 
 
