@@ -13,16 +13,19 @@ All of this is DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgercast.session import run_path
 
-#: A word: letters, digits and anything outside ASCII. Applied after A to Z became a to z.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words, once A to Z became a to z: words are letters, digits and anything outside ASCII.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 RAREST = 2
+SEGMENTS = 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -31,7 +34,8 @@ def words(text: Column) -> Column:
     """The text's words with A to Z in lower case; a null text has none."""
     text = F.coalesce(text, F.lit(""))
     ascii_only = F.octet_length(text) == F.length(text)
-    return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER)), F.lit(WORD), F.lit(0))
+    folded = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(folded, BETWEEN_WORDS), "")
 
 
 def document_key() -> Column:
@@ -39,12 +43,18 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def build_index(docs: DataFrame, path: str) -> DataFrame:
+def build_index(docs: DataFrame, path: str, segments: int = SEGMENTS) -> DataFrame:
     """Write the index of all words of ``docs`` to ``path``: rows of ``term``, ``document`` and ``position``.
 
-    Documents without words have no rows.
+    Documents without words have no rows. ``segments`` deals the documents of
+    each input split over so many tasks, since a task sorts all its words;
+    more segments take less memory and give smaller files.
     """
-    places = docs.select(document_key().alias("document"), F.posexplode(words(F.col("text"))).alias("position", "word"))
+    keyed = docs.select("text", document_key().alias("document"))
+    parts = [keyed.where(F.pmod(F.col("document"), F.lit(segments)) == k) for k in range(segments)]
+    # The key is computed before the words are laid out, once per document.
+    places = reduce(DataFrame.unionAll, parts).select("document", words(F.col("text")).alias("words")).select(
+        "document", F.posexplode("words").alias("position", "word"))
     (places.select(F.xxhash64("word").alias("term"), "document", "position")
      .sortWithinPartitions("term").write.parquet(path))
     return docs.sparkSession.read.parquet(path)
@@ -99,9 +109,12 @@ def exact_matches(docs: DataFrame, index: DataFrame, items: DataFrame, path: str
         F.collect_list(F.struct("start", "size", "places")).alias("needs"))
 
     # Offset-adjusted lists: rows agree in "offset" where the item's words stand in the same distances.
-    hits = (index.join(rare.select("item_id", "place", "term").distinct(), "term")
-            .groupBy("document", "item_id", (F.col("position") - F.col("place")).alias("offset"))
-            .agg(F.collect_set("place").alias("found")))
+    # All phrases of an item have the same size, so each needs the same number of places.
+    least = rare.groupBy("item_id").agg(F.max("rank").alias("least"))
+    places = store(rare.select("item_id", "place", "term").distinct().join(least, "item_id"), "places")
+    hits = (index.join(places, "term")
+            .groupBy("document", "item_id", "least", (F.col("position") - F.col("place")).alias("offset"))
+            .agg(F.collect_set("place").alias("found")).where(F.size("found") >= F.col("least")))
     complete = F.filter("needs", lambda need: F.size(F.array_except(need["places"], F.col("found"))) == 0)
     likely = store(hits.join(needs, "item_id").withColumn("likely", complete).where(F.size("likely") > 0)
                    .select("document", "item_id", "offset", "likely"), "likely")

@@ -14,7 +14,7 @@ from ledgercast.llm import phrase_index as P
 
 def _words(text):
     folded = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
-    return re.findall(P.WORD, folded)
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
 
 
 def _windows(words, size):
