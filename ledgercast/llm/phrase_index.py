@@ -122,8 +122,10 @@ def exact_matches(docs: DataFrame, index: DataFrame, items: DataFrame, path: str
     item_words = sought.groupBy("item_id").agg(F.first("words").alias("item_words"))
     claims = store(likely.join(item_words, "item_id").groupBy("document").agg(
         F.collect_list(F.struct("item_id", "offset", "likely", "item_words")).alias("claims")), "claims")
-    texts = docs.select(document_key().alias("document"), "doc_id", "text").join(claims, "document")
-    read = texts.select("document", "doc_id", words(F.col("text")).alias("own"), F.explode("claims").alias("claim"))
+    # Only texts with a claim are moved: the list of their keys is all that meets the other texts.
+    claimed = store(claims.select("document"), "claimed")
+    texts = docs.select(document_key().alias("document"), "doc_id", "text").join(claimed, "document", "left_semi")
+    read = texts.join(claims, "document").select("document", "doc_id", words(F.col("text")).alias("own"), F.explode("claims").alias("claim"))
 
     def stands(phrase: Column) -> Column:
         at = F.col("claim.offset") + phrase["start"]
