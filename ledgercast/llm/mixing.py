@@ -65,15 +65,15 @@ def in_ranges(rows: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     return rows.withColumn("range", F.greatest(F.least(F.floor((1 - place) * ranges), F.lit(ranges - 1)), F.lit(0)).cast("int"))
 
 
-def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str | None = None) -> DataFrame:
+def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str | None = None, carry: Column | None = None) -> DataFrame:
     """How often, and with how many words, each document enters the mix.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
     ``quality`` is a positive weight per row (default: ``text_quality``).
     Returns one row per input row: ``doc_id``, ``size`` (words; null texts: 0),
     ``source_size``, ``target`` (of its source), ``taken`` (words taken,
-    repeats counted), ``source``, ``copies`` and ``text_key`` (a 64-bit hash of the
-    text). The last document of a budget
+    repeats counted), ``source``, ``copies`` and, if given, ``carry``, any expression
+    over the row, as the column ``row``. The last document of a budget
     is taken if that brings the source nearer to its target. Keys derive from
     seed, id and text, so reruns agree; rows equal in both are interchangeable.
     """
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     text = F.coalesce(F.col("text"), F.lit(""))
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 12) + 0.5) / float(1 << 52)
     weight = (text_quality(text) if quality is None else quality).cast("double")
-    (docs.select("doc_id", "source", weight.alias("weight"), F.xxhash64("text").alias("text_key"), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+    (docs.select("doc_id", "source", weight.alias("weight"), *([] if carry is None else [carry.alias("row")]), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
                  F.pow(u, 1 / weight).alias("key")).write.parquet(path))
     rows = in_ranges(spark.read.parquet(path))
 
@@ -100,15 +100,18 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
     chosen = (F.col("start") + F.col("upto") - F.col("size") / 2 <= budget) & (budget > 0)
     return (ordered.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
             .withColumn("copies", epochs + chosen.cast("long"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", "text_key"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", *([] if carry is None else ["row"])))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix in their own columns, each as often as it was taken."""
-    taken = mix(docs).where("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("_copies"))
-    found = docs.join(taken.withColumnRenamed("doc_id", "_id"),
-                      docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("text_key")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    """The documents of the mix in their own columns, each as often as it was taken.
+
+    Every row is taken for itself, so of rows that repeat an id or a text each
+    comes out as often as :func:`mix` says. Null and empty texts have no words:
+    they take nothing from a budget and come with the documents around them.
+    """
+    chosen = mix(docs, carry=F.struct(*[docs[c] for c in docs.columns])).where("copies > 0")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
