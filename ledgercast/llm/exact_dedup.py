@@ -4,9 +4,10 @@ Every text is reduced to its SHA-256 digest and byte length. Each partition
 sorts its digests into a run that holds one entry per distinct text: the
 identifier to keep and the number of copies. Runs then meet in rounds. A
 round fixes one more digit of the digest: ``fan_in`` neighbouring partitions
-exchange the slices of their runs that share the digit, merge them and keep
-the winning identifier of each digest. After the last round every digest has
-one entry, in the partition its leading digits name.
+exchange the slices of their runs that share the digit and merge them in
+sorted order, where equal digests lie side by side and the first identifier
+wins. After the last round every digest has one entry, in the partition its
+leading digits name.
 
 No round gathers more than ``fan_in`` entries of one text in a partition, so a
 text with any number of copies loads no task, and no round funnels all runs
@@ -15,18 +16,48 @@ into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.session import run_path
+from ledgercast.session import run_path, ship_package
 
 FAN_IN = 16
 
 
+ENTRY = "node long, digest binary, n_bytes int, keep_id long, copies long"
+KEY = ["node", "digest", "n_bytes"]
+
+
+def _merge_neighbours(batches):
+    """One pass over a sorted run: neighbours with the same key become one entry, the first one's identifier stays."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = pa.RecordBatch.from_arrays(batch.columns, names=batch.schema.names)
+        if last is not None:
+            batch = pa.concat_batches([last, batch])
+        same = np.ones(batch.num_rows - 1, dtype=bool)
+        for name in KEY:
+            column = batch.column(name)
+            same &= pc.equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        first = np.concatenate([[0], np.flatnonzero(~same) + 1])
+        copies = pa.array(np.add.reduceat(batch.column("copies").to_numpy(), first))
+        merged = batch.select([*KEY, "keep_id"]).take(pa.array(first)).append_column("copies", copies)
+        # The last entry may go on in the next batch.
+        yield merged.slice(0, merged.num_rows - 1)
+        last = merged.slice(merged.num_rows - 1)
+    if last is not None:
+        yield last
+
+
 def _merge(runs: DataFrame, keep: str) -> DataFrame:
-    """Entries of equal digest and length in a node become one, with the winning identifier."""
-    winner = F.max("keep_id") if keep == "largest" else F.min("keep_id")
-    return runs.groupBy("node", "digest", "n_bytes").agg(winner.alias("keep_id"), F.sum("copies").alias("copies"))
+    """Sort the entries of each partition and merge equal ones; a null identifier wins only among nulls."""
+    best = F.desc_nulls_last("keep_id") if keep == "largest" else F.asc_nulls_last("keep_id")
+    return runs.sortWithinPartitions(*KEY, best).mapInArrow(_merge_neighbours, ENTRY)
 
 
 def merge_runs(digests: DataFrame, partitions: int, keep: str = "largest", fan_in: int = FAN_IN) -> DataFrame:
@@ -36,17 +67,18 @@ def merge_runs(digests: DataFrame, partitions: int, keep: str = "largest", fan_i
     ``levels`` digits; round k replaces digit k of the node, until then that of
     the run, by digit k of the digest.
     """
+    ship_package(digests.sparkSession)
     levels = 1
     while fan_in ** levels < partitions:
         levels += 1
     runs = _merge(digests.select((F.col("run") % fan_in ** levels).alias("node"), "digest", "n_bytes",
-                                 F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies")), keep)
+                                 F.col("doc_id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("copies")), keep)
     for level in range(levels):
         digit = F.conv(F.hex(F.substring("digest", level + 1, 1)), 16, 10).cast("long") % fan_in
         place = fan_in ** level
         old = F.floor(F.col("node") / place) % fan_in
         runs = (runs.withColumn("node", F.col("node") + (digit - old) * place)
-                .repartition(partitions, "node").sortWithinPartitions("node", "digest", "n_bytes"))
+                .select(*KEY, "keep_id", "copies").repartition(partitions, "node"))
         runs = _merge(runs, keep)
     return runs.select("digest", "n_bytes", "keep_id", "copies")
 

@@ -229,3 +229,37 @@ def test_site_lines(spark):
 def test_exact_duplicates_match_sql(spark, odd):
     from oracle import assert_same
     assert_same(exact_dedup.exact_duplicates(spark, odd), exact_dedup.EXACT_DUPLICATES_SQL, odd)
+
+
+def test_digest_runs_are_merged_in_sorted_order(spark):
+    from ledgercast.llm.exact_dedup import merge_runs
+    rows = [(k % 7, hashlib.sha256(bytes([k * 37 % 11, k % 2])).digest(), 2, None if k % 5 == 0 else k) for k in range(3000)]
+    digests = spark.createDataFrame(rows, "run long, digest binary, n_bytes int, doc_id long").repartition(9)
+    merged = merge_runs(digests, 40, "largest", fan_in=3)
+    want = {}
+    for _, digest, _, doc in rows:
+        best, n = want.get(digest, (None, 0))
+        want[digest] = (doc if best is None or (doc or 0) > best else best, n + 1)
+    assert {bytes(r.digest): (r.keep_id, r.copies) for r in merged.collect()} == want and merged.count() == len(want)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    # The runs as read and those of each round are sorted before they are merged.
+    assert plan.count("Sort [") == plan.count("MapInArrow") == 5 and "HashAggregate" not in plan
+
+
+def test_mixed_rows_come_out_as_often_as_the_mix_takes_them(spark):
+    texts = ["one two three", "one two three", None, "", "four five", "six"]
+    rows = [(k % 4, texts[k % 6], "ab"[k % 2], k, "y", 2, "z") for k in range(40)] + [(None, "seven eight", None, 1, "y", 2, "z")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_key int, _id string, _copies int, row string")
+    chosen, out = mixing.mix(docs), mixing.mixed(docs)
+    assert out.columns == docs.columns
+    want = {(r.doc_id, r.source): r.n for r in chosen.where("copies > 0").groupBy("doc_id", "source").agg(F.sum("copies").alias("n")).collect()}
+    got = {(r.doc_id, r.source): r["count"] for r in out.groupBy("doc_id", "source").count().collect()}
+    assert got == want
+
+
+def test_pipeline_on_odd_rows(spark, odd, tmp_path):
+    import corpus_pipeline
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    docs.unionByName(docs.limit(30)).withColumn("text_key", F.lit("x")).withColumn("_id", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert 0 < out.count() and "doc_id" in out.columns
