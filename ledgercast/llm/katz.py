@@ -24,8 +24,8 @@ already written, so a lost executor costs one task.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -331,16 +331,14 @@ def _with_replies(chunks: DataFrame, replies: DataFrame) -> DataFrame:
     return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk", "left")
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession):
-    """Delete a query's shuffle files as soon as it ends. For queries that write tables, nobody reads them again."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+def _free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished queries now.
+
+    Its cleaner does so on all executors once nothing on the driver refers to a
+    query any more, which only a garbage collection there brings to light.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 4 << 20,
@@ -377,17 +375,17 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
         return spark.createDataFrame([], SCORE_SCHEMA)
     bits = (n_chunks - 1).bit_length()
 
-    with _shuffles_freed(spark):
-        entries = chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, order), ENTRY_SCHEMA)
-        save(entries.groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA), "counts", "level")
+    save(chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, order), ENTRY_SCHEMA)
+         .groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA), "counts", "level")
+    _free_shuffles(spark)
     counts = spark.read.schema(TOTAL_SCHEMA).parquet(f"{path}/counts")
     found = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
                 .groupBy("level").agg(*[F.sum(F.col("profile")[i]).alias(f"p{i}") for i in range(DISCOUNTED + 3)]).collect()}
 
     profiles = [found.get(level, [0] * (DISCOUNTED + 3)) for level in range(WORD, order + 1)]
     replies = counts.where("chunk is not null").select("chunk", "level", "part", "amounts", "open", "first")
-    with _shuffles_freed(spark):
-        save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles, bits), STEP_SCHEMA), "steps")
+    save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles, bits), STEP_SCHEMA), "steps")
+    _free_shuffles(spark)
     steps = spark.read.parquet(f"{path}/steps")
     weights = (steps.where("part is not null").select("level", "part", "chunk", "keys", "freed", "lower", "asked")
                .groupBy("level", "part").applyInArrow(_weigh, "level int, part int, chunk long, weights binary"))
