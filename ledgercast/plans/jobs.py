@@ -7,7 +7,7 @@ them under the session's shared work folder and return what they wrote).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from ledgercast import register
 from ledgercast.config import BACKTEST, FORECAST, REGRESSORS, preset
 from ledgercast.functions.calendar import bridge_days, holiday_calendar
+from ledgercast.operators import arrivals as AR
 from ledgercast.operators import changes as CH
 from ledgercast.operators import cleaning as O
 from ledgercast.operators import features as X
 from ledgercast.operators import folds as T
 from ledgercast.operators import names as N
 from ledgercast.operators import panel as P
+from ledgercast.operators import pooled as PF
 from ledgercast.operators import profile as Q
 from ledgercast.operators import reports as R
 from ledgercast.operators import selection as S
@@ -77,6 +79,11 @@ def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.ledger_quality_report(C.ledger(spark, data_dir))
 
 
+def complete_recent_days(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Known and expected charges of the last 180 days, as late charges are still to come."""
+    return AR.complete_recent_days(C.ledger(spark, data_dir), None if as_of is None else F.lit(as_of))
+
+
 @C.one_pass
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.daily(spark, data_dir)
@@ -463,6 +470,17 @@ def seasonal_naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.seasonal_naive(C.eligible(spark, data_dir, FORECAST), FORECAST.horizon)
 
 
+@C.one_pass
+def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every current series, however short or sparse, from one model of all series."""
+    panel = _start_trimmed(spark, data_dir)
+    current = Q.staleness(Q.entity_coverage(panel)).where("days_missing = 0")
+    rows = X.extend_horizon(panel.join(current, ENTITY, "left_semi").select(F.lit("forecast").alias("mode"), ENTITY, "ds", "y"),
+                            FORECAST.horizon)
+    features = C.stage(("pooled", data_dir), lambda: X.feature_panel(rows, C.calendar(spark, data_dir, rows), "forecast"))
+    return PF.pooled_forecast(features, FORECAST.horizon)
+
+
 @C.one_pass
 def baseline_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest fold errors of the seasonal naive and random walk baselines."""
