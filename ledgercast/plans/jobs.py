@@ -500,10 +500,12 @@ DEFAULT_ADDITIVE = {"candidate_id": 0, "n_changepoints": 30, "changepoint_prior_
 
 def _grid_candidate(spark, data_dir, family, wanted):
     """The grid's candidate with the wanted parameters (its id numbers it within the grid)."""
-    for row in G.grid_rows(spark, read_table(spark, data_dir, "param_lists")):
-        if row["family"] == family and all(row[k] == v for k, v in wanted.items() if k != "candidate_id"):
-            return row
-    return dict(wanted, family=family)
+    found = G.candidate_grid(read_table(spark, data_dir, "param_lists")).where(F.col("family") == family)
+    for name, value in wanted.items():
+        if name != "candidate_id":
+            found = found.where(F.col(name) == value)
+    row = found.first()
+    return dict(wanted, family=family) if row is None else row.asDict()
 
 
 @C.one_pass
@@ -541,13 +543,8 @@ def forecast_intervals(spark: SparkSession, data_dir: str, level: float = 0.95)
 @C.one_pass
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of both families on every backtest fold and the production fold."""
-    grid = G.grid_rows(spark, read_table(spark, data_dir, "param_lists"))
-    panel = MD.prepared_panel(spark, data_dir, BACKTEST).unionByName(MD.prepared_panel(spark, data_dir, FORECAST))
-    return FT.grid_search(spark, panel, grid, BACKTEST.val_days)
-
-
-def _only(spark, entity):
-    return None if entity is None else spark.range(1).select(F.lit(entity).alias(ENTITY))
+    series = [FT.compact_series(MD.prepared_panel(spark, data_dir, cfg)) for cfg in (BACKTEST, FORECAST)]
+    return FT.grid_search(series[0].unionByName(series[1]), G.candidate_grid(read_table(spark, data_dir, "param_lists")))
 
 
 @C.one_pass

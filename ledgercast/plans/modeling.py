@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgercast import register
 from ledgercast.config import BACKTEST, FORECAST, PrepareConfig
 from ledgercast.functions.columns import nan_to_null
-from ledgercast.models.grid import grid_rows
+from ledgercast.models.grid import candidate_grid
 from ledgercast.operators import fitting as M
 from ledgercast.operators import reports as R
 from ledgercast.operators import selection as S
@@ -33,7 +33,6 @@ class ModelRun:
     scores: DataFrame      # search log with refit outcomes (candidate_scores shape)
     forecasts: DataFrame   # test-day predictions of successful refits (candidate_forecasts shape)
     diagnostics: DataFrame
-    panel: DataFrame       # the prepared fold panel the run used
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -54,18 +53,17 @@ def rank_with_mean_aic(scores: DataFrame) -> DataFrame:
     ranks = S.rank_candidates(scores)
     mean_aic = F.avg(F.when((F.col("status") == "ok") & ~F.isnan("aic"), F.col("aic"))).over(
         Window.partitionBy(*RUN))
-    return (scores.select(*RUN, "candidate_id", "status", "aic").withColumn("mean_aic", mean_aic)
+    return (scores.select(*RUN, "candidate_id", "params", "status", "aic").withColumn("mean_aic", mean_aic)
             .join(ranks.select(*RUN, "candidate_id", "rank"), [*RUN, "candidate_id"]))
 
 
-def run_models(spark: SparkSession, panel: DataFrame, grid: list[dict], work: str,
-               families: DataFrame | None = None, level: float = 0.95, val_days: int = 46,
-               bounds_folds: tuple = (0,), diagnostics: bool = False) -> ModelRun:
+def run_models(panel: DataFrame, param_lists: DataFrame, work: str, families: DataFrame | None = None,
+               level: float = 0.95, bounds_folds: tuple = (0,), diagnostics: bool = False) -> ModelRun:
     """Search, rank, refit and collect one run over every fold of ``panel``."""
-    panel = store(panel, f"{work}/panel")
-    searched = store(M.grid_search(spark, panel, grid, val_days, families), f"{work}/search")
-    ranked = rank_with_mean_aic(searched)
-    refits = store(M.refit_ensembles(spark, panel, ranked, grid, level, bounds_folds=bounds_folds,
+    series = store(M.compact_series(panel), f"{work}/series")
+    grid = store(candidate_grid(param_lists), f"{work}/grid")
+    searched = store(M.grid_search(series, grid, families), f"{work}/search")
+    refits = store(M.refit_ensembles(series, rank_with_mean_aic(searched), level, bounds_folds=bounds_folds,
                                      diagnostics=diagnostics),
                    f"{work}/refit")
     outcomes = refits.where(F.col("kind") == "refit").select(*RUN, "candidate_id", "refit_aic", "refit_status")
@@ -79,7 +77,7 @@ def run_models(spark: SparkSession, panel: DataFrame, grid: list[dict], work: st
                  .select("forecast_id", *RUN, "candidate_id", "ds", "yhat", "yhat_lower", "yhat_upper"))
     diagnostics = refits.where(F.col("kind") == "diag").select(
         *RUN, "candidate_id", "ds", "role", "actual", "yhat", "yhat_lower", "yhat_upper")
-    return ModelRun(store(scores, f"{work}/scores"), store(forecasts, f"{work}/forecasts"), diagnostics, panel)
+    return ModelRun(store(scores, f"{work}/scores"), store(forecasts, f"{work}/forecasts"), diagnostics)
 
 
 def _panel_of(spark: SparkSession, data_dir: str, cfg: PrepareConfig, entities: DataFrame | None) -> DataFrame:
@@ -98,8 +96,7 @@ def backtest(spark: SparkSession, data_dir: str, cfg: PrepareConfig = BACKTEST,
     ``diagnostics`` the fitted and predicted values behind them.
     """
     work = run_path(spark, "backtest")
-    grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
-    run = run_models(spark, _panel_of(spark, data_dir, cfg, entities), grid, work, val_days=cfg.val_days,
+    run = run_models(_panel_of(spark, data_dir, cfg, entities), read_table(spark, data_dir, "param_lists"), work,
                      bounds_folds=(), diagnostics=diagnostics)
     # Actuals come from the panel the series were built from, so the total
     # series is scored against its own daily sums like any member.
@@ -199,7 +196,6 @@ def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = N
     names the series whose fits all failed, with the reason.
     """
     work = run_path(spark, "forecast")
-    grid = grid_rows(spark, read_table(spark, data_dir, "param_lists"))
     panel = _panel_of(spark, data_dir, cfg, entities)
     wanted = store(panel.select(ENTITY).distinct(), f"{work}/entities")
     if champions is None:
@@ -208,8 +204,7 @@ def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = N
     either = F.explode(F.array(*[F.lit(f) for f in S.FAMILY_ORDER])).alias("family")
     families = (champions.select(ENTITY, F.col("best_model").alias("family"))
                 .unionByName(wanted.join(champions, ENTITY, "left_anti").select(ENTITY, either)))
-    run = run_models(spark, panel, grid, work, families=families, level=level, val_days=cfg.val_days,
-                     bounds_folds=(0,))
+    run = run_models(panel, read_table(spark, data_dir, "param_lists"), work, families=families, level=level)
     ensemble = store(S.ensemble_mean(S.select_ensemble(run.scores), run.forecasts), f"{work}/ensemble")
     routes = store(S.route_families(ensemble, best_family(run.scores, ensemble)), f"{work}/routes")
     report = store(R.anchor_row(R.forecast_report(routes, C.cleaned(spark, data_dir, cfg))), f"{work}/report")
@@ -224,5 +219,4 @@ def forecast(spark: SparkSession, data_dir: str, champions: DataFrame | None = N
 def single_candidate(spark: SparkSession, data_dir: str, family: str, candidate: dict,
                      level: float | None = None, cfg: PrepareConfig = FORECAST) -> DataFrame:
     """Fit one candidate per series on fold 0: fitted history, forecast and (for SARIMAX) AIC."""
-    panel = prepared_panel(spark, data_dir, cfg)
-    return M.single_fit(spark, panel, family, candidate, level)
+    return M.single_fit(M.compact_series(prepared_panel(spark, data_dir, cfg)), family, candidate, level)
