@@ -1,7 +1,7 @@
 """Panel shaping: from ledger rows to gap-free daily series per entity.
 
-Ledger volume only matters in the first aggregation, which combines on the map
-side; from there on the data is entities x days. Every later window is
+Ledger volume only matters in the first aggregation, which moves each charge
+once; from there on the data is entities x days. Every later window is
 partitioned by the entity, so a hot entity costs at most one series of days,
 never its share of ledger rows.
 """
@@ -15,6 +15,8 @@ from ledgercast.config import TOTAL_LABEL
 from ledgercast.functions.columns import money, round_money
 
 ENTITY = "billing_entity"
+# Parts in which the charges of one entity and day are summed.
+DAY_PARTS = 16
 
 
 def valid_charges(ledger: DataFrame) -> DataFrame:
@@ -22,17 +24,6 @@ def valid_charges(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col(ENTITY).isNotNull() & F.col("posted_date").isNotNull())
 
 
-def distinct_charges(ledger: DataFrame) -> DataFrame:
-    """One row per delivered charge, in the columns of :func:`charges`.
-
-    Repeated deliveries are identical copies in every column,
-    so the de-duplication is a ``distinct`` over the projected columns: a hash
-    aggregate whose partial step collapses copies before the shuffle, so a
-    heavily repeated charge cannot swamp one task.
-    """
-    return charges(ledger).distinct()
-
-
 def charges(ledger: DataFrame, *more: str) -> DataFrame:
     """Usable rows as ``charge_id, billing_entity, ds, amount, charge_count`` and the columns ``more``.
 
@@ -50,11 +41,20 @@ def charges(ledger: DataFrame, *more: str) -> DataFrame:
 
 
 def daily_sums(ledger: DataFrame) -> DataFrame:
-    """Exact per-entity, per-day sums of distinct charges (days with rows only)."""
-    return (distinct_charges(ledger)
-            .groupBy(ENTITY, "ds")
-            .agg(F.sum("amount").alias("y_exact"), F.sum("charge_count").alias("charge_count"),
-                 F.count(F.lit(1)).alias("n_charges")))
+    """Exact per-entity, per-day sums of distinct charges (days with rows only).
+
+    The charges move once, to tasks by entity, day and a part of their ids. All
+    copies of a charge meet there, and each part is summed before anything moves
+    again, so the second exchange carries at most ``DAY_PARTS`` rows per entity and
+    day. The parts also split the days of an entity with very many charges.
+    """
+    part = F.pmod(F.hash("charge_id"), F.lit(DAY_PARTS))
+    once = charges(ledger).withColumn("part", part).repartition(ENTITY, "ds", "part").distinct()
+    parts = once.groupBy(ENTITY, "ds", "part").agg(
+        F.sum("amount").alias("y_exact"), F.sum("charge_count").alias("charge_count"), F.count(F.lit(1)).alias("n_charges"))
+    return parts.groupBy(ENTITY, "ds").agg(
+        F.sum("y_exact").cast("decimal(28,2)").alias("y_exact"), F.sum("charge_count").alias("charge_count"),
+        F.sum("n_charges").alias("n_charges"))
 
 
 def fill_gaps(sums: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -211,3 +212,15 @@ def test_calendar_covers_the_years_of_the_data(spark):
     assert {"1996-07-04", "2031-12-25", "2032-01-01"} <= dates
     rows = X.holiday_flags(p, cal).orderBy("ds").collect()
     assert [r.major_holiday for r in rows] == [1, 1]
+
+
+def test_daily_sums_move_each_charge_once(spark):
+    """Copies count once, and only sums of parts go through the second exchange."""
+    day = dt.datetime(2021, 5, 3, 9)
+    rows = [(i, "A", day, 1.25, 2) for i in range(200)] * 2 + [(900, "A", day, None, None), (901, None, day, 5.0, 1)]
+    ledger = spark.createDataFrame(rows, "charge_id long, billing_entity string, posted_date timestamp, total_charge double, charge_count long")
+    sums = P.daily_sums(ledger)
+    assert [tuple(r)[1:] for r in sums.collect()] == [(day.date(), Decimal("250.00"), 400, 201)]
+    plan = P.daily_sums(ledger)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 2 and "part#" in moves[1] and "part#" not in moves[0]
