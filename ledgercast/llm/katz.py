@@ -175,15 +175,16 @@ class _Tokens:
             self.grams.append(_Grams(keys, of, below[at[example] - 1], below[at[example]]))
 
 
-def _count(bits: int, order: int):
+def _count(bits: int, level: int):
+    """List each chunk's distinct n-grams of ``level`` tokens with their counts, by owning partition."""
     def run(batches):
         for row in _rows(batches):
-            t = _Tokens(row, order)
-            for level, grams in enumerate(t.grams, WORD):
-                learned, others = (np.bincount(grams.of[(grams.of >= 0) & rows], minlength=len(grams.keys))
-                                   for rows in (t.training, ~t.training))
-                yield _batch([(level, part, row["chunk"], short, _counts(learned[a:b]), np.packbits(others[a:b] > 0).tobytes())
-                              for part, a, b, short in _cut(grams.keys, bits)], _ENTRY)
+            t = _Tokens(row, level)
+            grams = t.grams[-1]
+            learned, others = (np.bincount(grams.of[(grams.of >= 0) & rows], minlength=len(grams.keys))
+                               for rows in (t.training, ~t.training))
+            yield _batch([(level, part, row["chunk"], short, _counts(learned[a:b]), np.packbits(others[a:b] > 0).tobytes())
+                          for part, a, b, short in _cut(grams.keys, bits)], _ENTRY)
     return run
 
 
@@ -364,8 +365,8 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     ship_package(spark)
     path = path or run_path(spark, "katz")
 
-    def save(df: DataFrame, name: str, *by: str) -> None:
-        df.write.option("compression", "zstd").partitionBy(*by).parquet(f"{path}/{name}")
+    def save(df: DataFrame, name: str) -> None:
+        df.write.option("compression", "zstd").parquet(f"{path}/{name}")
 
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     save(rows.mapInArrow(_pack(chunk_bytes), CHUNK_SCHEMA).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
@@ -375,9 +376,11 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
         return spark.createDataFrame([], SCORE_SCHEMA)
     bits = (n_chunks - 1).bit_length()
 
-    save(chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, order), ENTRY_SCHEMA)
-         .groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA), "counts", "level")
-    _free_shuffles(spark)
+    # One order after the other, so that the disk holds the shuffle files of one only.
+    for level in range(WORD, order + 1):
+        save(chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, level), ENTRY_SCHEMA)
+             .groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA).drop("level"), f"counts/level={level}")
+        _free_shuffles(spark)
     counts = spark.read.schema(TOTAL_SCHEMA).parquet(f"{path}/counts")
     found = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
                 .groupBy("level").agg(*[F.sum(F.col("profile")[i]).alias(f"p{i}") for i in range(DISCOUNTED + 3)]).collect()}
