@@ -226,6 +226,28 @@ def test_site_lines(spark):
     assert [rows[i]["text"] for i in (0, 9, 10, 11)] == ["own 0", "menu", "menu", ""] and rows[0]["n_dropped"] == 1
 
 
+@pytest.mark.parametrize("parts", [1, 7, 1000])
+def test_site_lines_equal_direct_count(spark, parts):
+    import random
+    dice = random.Random(5)
+    pages = []
+    for i in range(120):
+        host = dice.choice(["big.org"] * 6 + ["mid.org", "small.org", None])
+        lines = [dice.choice(["menu", "footer", "ad", f"own {i}", f"topic {i % 9}"]) for _ in range(dice.randrange(8))]
+        pages.append((i, host and f"http://{host}/{i}", "".join(f"<p>{x}</p>" for x in lines), "x", -1, lines, host))
+    pages += [pages[3], pages[3]]
+    hosts = Counter(p[6] for p in pages)
+    carriers = Counter((p[6], line) for p in pages for line in set(p[5]))
+    want = Counter()
+    for i, _, _, _, _, lines, host in pages:
+        left = [x for x in lines if host is None or carriers[host, x] < 3 or carriers[host, x] <= 0.3 * hosts[host]]
+        want[i, len(lines), len(lines) - len(left), "\n".join(left)] += 1
+    rows = spark.createDataFrame([p[:5] for p in pages], "page_id long, url string, html string, host string, part int")
+    got = site_lines.drop_site_lines(rows, parts=parts).collect()
+    assert Counter((r.page_id, r.n_lines, r.n_dropped, r.text) for r in got) == want
+    assert site_lines.drop_site_lines(rows.limit(0), parts=parts).count() == 0
+
+
 def test_exact_duplicates_match_sql(spark, odd):
     from oracle import assert_same
     assert_same(exact_dedup.exact_duplicates(spark, odd), exact_dedup.EXACT_DUPLICATES_SQL, odd)
