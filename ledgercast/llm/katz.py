@@ -41,6 +41,8 @@ END = np.uint64(0x5EED0F7E87000001)
 DISCOUNTED = 5
 KEY_BYTES = 5
 WORD = 1
+# Probabilities to be added up across chunks travel as whole multiples of this, so their sum doesn't depend on the order.
+GRAIN = 2.0 ** -48
 
 CHUNK_SCHEMA = "doc_ids array<bigint>, training array<boolean>, ends array<bigint>, text binary"
 ENTRY_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, open binary"
@@ -69,12 +71,15 @@ def discounts(seen: list[int]) -> np.ndarray:
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of 8-byte values, byte by byte, so that equal high bytes compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    """The lowest ``width`` bytes of 8-byte values, byte by byte, so that equal high bytes compress.
+
+    Compressed here, since shuffle files are otherwise written without entropy coding.
+    """
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
 
 
 def _values(planes: bytes, width: int, kind: type) -> np.ndarray:
-    columns = np.frombuffer(planes, dtype=np.uint8).reshape(width, -1)
+    columns = np.frombuffer(zstandard.decompress(planes), dtype=np.uint8).reshape(width, -1)
     out = np.zeros((columns.shape[1], 8), dtype=np.uint8)
     out[:, :width] = columns.T
     return out.reshape(-1).view(kind)
@@ -90,8 +95,12 @@ def _counted(packed: bytes) -> np.ndarray:
     return _values(packed[1:], packed[0], np.uint64).astype(np.float64)
 
 
+def _bits(flags: np.ndarray) -> bytes:
+    return zstandard.compress(np.packbits(flags).tobytes())
+
+
 def _flags(packed: bytes, n: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(packed, np.uint8), count=n).astype(bool)
+    return np.unpackbits(np.frombuffer(zstandard.decompress(packed), np.uint8), count=n).astype(bool)
 
 
 def _cut(keys: np.ndarray, bits: int) -> Iterator[tuple[int, int, int, bytes]]:
@@ -123,13 +132,12 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _pack(chunk_bytes: int):
     def run(batches):
-        press = zstandard.ZstdCompressor(level=3)
         for chunk in text_chunks(batches, chunk_bytes=chunk_bytes):
             rows = chunk.rows
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
                 [one(rows.column("doc_id").cast(pa.int64())), one(rows.column("training")),
-                 one(pa.array(chunk.offsets[1:], pa.int64())), pa.array([press.compress(chunk.data.tobytes())], pa.binary())],
+                 one(pa.array(chunk.offsets[1:], pa.int64())), pa.array([zstandard.compress(chunk.data.tobytes())], pa.binary())],
                 names=["doc_ids", "training", "ends", "text"])
     return run
 
@@ -152,7 +160,7 @@ class _Tokens:
     """The token sequence of a packed chunk with its distinct n-grams of every order."""
 
     def __init__(self, row: dict, order: int):
-        data = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["text"]), dtype=np.uint8)
+        data = np.frombuffer(zstandard.decompress(row["text"]), dtype=np.uint8)
         chunk = TextChunk(None, data, np.array([0, *row["ends"]], dtype=np.int64))
         starts, ends, bounds = chunk.word_spans()
         n_docs = len(bounds) - 1
@@ -183,7 +191,7 @@ def _count(bits: int, level: int):
             grams = t.grams[-1]
             learned, others = (np.bincount(grams.of[(grams.of >= 0) & rows], minlength=len(grams.keys))
                                for rows in (t.training, ~t.training))
-            yield _batch([(level, part, row["chunk"], short, _counts(learned[a:b]), np.packbits(others[a:b] > 0).tobytes())
+            yield _batch([(level, part, row["chunk"], short, _counts(learned[a:b]), _bits(others[a:b] > 0))
                           for part, a, b, short in _cut(grams.keys, bits)], _ENTRY)
     return run
 
@@ -214,8 +222,8 @@ def _add_up(table: pa.Table) -> pa.Table:
     out = [(level, part, None, _planes(np.diff(stored, prepend=np.uint64(0)), KEY_BYTES),
             _counts(totals[counted]), None, None, profile)]
     for row, a, b in zip(rows, sizes[:-1], sizes[1:]):
-        out.append((level, part, row["chunk"], None, _counts(totals[of[a:b]]), np.packbits(is_open[of[a:b]]).tobytes(),
-                    np.packbits(is_first[a:b]).tobytes(), None))
+        out.append((level, part, row["chunk"], None, _counts(totals[of[a:b]]), _bits(is_open[of[a:b]]),
+                    _bits(is_first[a:b]), None))
     return pa.Table.from_batches([_batch(out, _TOTAL)])
 
 
@@ -259,7 +267,7 @@ def _evaluate(profiles: list[list[int]], bits: int):
                 mine = first & (totals > 0)
                 freed, lower = (np.bincount(grams.history[mine], weights=x[mine], minlength=len(below))
                                 for x in (totals - kept, own[grams.shorter]))
-                sums.append((np.flatnonzero(is_open), freed, lower))
+                sums.append((is_open, freed, lower))
                 at = np.flatnonzero(grams.of >= 0)
                 of = grams.of[at]
                 found, past = totals[of] > 0, below[grams.history]
@@ -271,13 +279,16 @@ def _evaluate(profiles: list[list[int]], bits: int):
                 waits.append((at[late], grams.history[of[late]]))
                 own, below, is_open = kept / (past + 1), totals, next_open
             rows, open_rows, open_slots, n_slots = [], [], [], 0
-            for level, (grams, (which, freed, lower), (tokens, history)) in enumerate(zip(t.grams, sums, waits), WORD):
+            for level, (grams, (is_open, freed, lower), (tokens, history)) in enumerate(zip(t.grams, sums, waits), WORD):
                 asked = np.bincount(history, minlength=len(grams.keys)) > 0
+                # Most chunks repeat a history that others report on; they neither add to its sums nor need its weight.
+                which = np.flatnonzero(is_open & ((lower > 0) | asked))
                 open_rows.append(t.doc[tokens])
                 open_slots.append(n_slots + (np.cumsum(asked) - 1)[history])
                 n_slots += int(asked.sum())
-                rows += [(level, part, row["chunk"], keys, _planes(freed[which[a:b]], 8), _planes(lower[which[a:b]], 8),
-                          np.packbits(asked[which[a:b]]).tobytes(), *[None] * 8)
+                rows += [(level, part, row["chunk"], keys, _planes(freed[which[a:b]], 8),
+                          _planes(np.rint(lower[which[a:b]] / GRAIN).astype(np.uint64), 7),
+                          _bits(asked[which[a:b]]), *[None] * 8)
                          for part, a, b, keys in _cut(grams.keys[which], bits)]
             per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=len(row["doc_ids"]))
             word_of = t.grams[0].of
@@ -295,8 +306,8 @@ def _weigh(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     keys = [np.cumsum(_values(r["keys"], KEY_BYTES, np.uint64), dtype=np.uint64) for r in rows]
     _, of = np.unique(np.concatenate(keys), return_inverse=True)
-    freed, lower = (np.bincount(of, weights=np.concatenate([_values(r[c], 8, np.float64) for r in rows]))
-                    for c in ("freed", "lower"))
+    freed = np.bincount(of, weights=np.concatenate([_values(r["freed"], 8, np.float64) for r in rows]))
+    lower = np.bincount(of, weights=np.concatenate([_values(r["lower"], 7, np.uint64) for r in rows])) * GRAIN
     weight = np.log10((freed + 1) / np.maximum(1 - lower, 1e-12))
     out, a = [], 0
     for row, k in zip(rows, keys):
