@@ -62,6 +62,11 @@ def test_forecast_covers_every_eligible_series(spark, data_root):
     assert _future_days(jobs.forecast(spark, data_dir, only_entity=TOTAL_LABEL)) == {TOTAL_LABEL: 92}
 
 
+def test_backtest_of_one_entity(spark, data_root):
+    scores = jobs.backtest(spark, os.path.join(data_root, "sf0.001"), only_entity=TOTAL_LABEL)
+    assert {(r.billing_entity, r.fold) for r in scores.collect()} == {(TOTAL_LABEL, fold) for fold in range(1, 11)}
+
+
 def test_series_without_forecast_carry_a_reason(spark):
     wanted = spark.createDataFrame([("A",), ("B",), ("C",)], "billing_entity string")
     routes = spark.createDataFrame([("A",)], "billing_entity string")
