@@ -114,6 +114,8 @@ def refine_eigenvectors(a: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.nd
     for _ in range(ROUNDS):
         r = eye - x.T @ x
         s = x.T @ (a @ x)
+        # Rounding leaves it slightly askew, which small gaps would blow up into vectors that aren't orthogonal.
+        s = (s + s.T) / 2
         values = np.diag(s) / (1 - np.diag(r))
         off = np.abs(s - np.diag(np.diag(s))).sum(axis=1).max()
         close = np.maximum(2 * (off + scale * np.abs(r).sum(axis=1).max()), 8 * size * tiny * scale)
