@@ -224,3 +224,12 @@ def test_daily_sums_move_each_charge_once(spark):
     plan = P.daily_sums(ledger)._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(moves) == 2 and "part#" in moves[1] and "part#" not in moves[0]
+
+
+def test_long_ledgers_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "TASK_CHARGES", 10)
+    rows = [(i % 400, f"E{i % 7}", dt.datetime(2021, 5, 1 + i % 20), 1.0, 1) for i in range(500)]
+    ledger = spark.createDataFrame(rows, "charge_id long, billing_entity string, posted_date timestamp, total_charge double, charge_count long")
+    sums = P.daily_sums(ledger)
+    assert "part#" in (plan := sums._jdf.queryExecution().executedPlan().toString()) and ", 50), REPARTITION_BY_NUM" in plan
+    assert sum(r.n_charges for r in sums.collect()) == len({(r[0], r[1], r[2]) for r in rows})
