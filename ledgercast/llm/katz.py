@@ -24,7 +24,6 @@ already written, so a lost executor costs one task.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.words import TextChunk, mix, text_chunks
-from ledgercast.session import run_path, ship_package
+from ledgercast.session import free_shuffles, run_path, ship_package
 
 END = np.uint64(0x5EED0F7E87000001)
 DISCOUNTED = 5
@@ -343,18 +342,6 @@ def _with_replies(chunks: DataFrame, replies: DataFrame) -> DataFrame:
     return chunks.join(replies.groupBy("chunk").agg(F.collect_list(F.struct(*fields)).alias("replies")), "chunk", "left")
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished queries now.
-
-    Its cleaner does so on all executors once nothing on the driver refers to a
-    query any more, which only a garbage collection there brings to light. The
-    latest query stays referred to until another one runs, so a tiny one follows.
-    """
-    spark.range(1).collect()
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chunk_bytes: int = 4 << 20,
                 order: int = 3) -> DataFrame:
     """Learn a backoff model from the rows where ``training`` holds, and score every row.
@@ -393,7 +380,7 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     for level in range(WORD, order + 1):
         save(chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, level), ENTRY_SCHEMA)
              .groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA).drop("level"), f"counts/level={level}")
-        _free_shuffles(spark)
+        free_shuffles(spark)
     counts = spark.read.schema(TOTAL_SCHEMA).parquet(f"{path}/counts")
     found = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
                 .groupBy("level").agg(*[F.sum(F.col("profile")[i]).alias(f"p{i}") for i in range(DISCOUNTED + 3)]).collect()}
@@ -401,7 +388,7 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     profiles = [found.get(level, [0] * (DISCOUNTED + 3)) for level in range(WORD, order + 1)]
     replies = counts.where("chunk is not null").select("chunk", "level", "part", "amounts", "open", "first")
     save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles, bits), STEP_SCHEMA), "steps")
-    _free_shuffles(spark)
+    free_shuffles(spark)
     steps = spark.read.parquet(f"{path}/steps")
     weights = (steps.where("part is not null").select("level", "part", "chunk", "keys", "freed", "lower", "asked")
                .groupBy("level", "part").applyInArrow(_weigh, "level int, part int, chunk long, weights binary"))
