@@ -46,7 +46,7 @@ GRAIN = 2.0 ** -48
 CHUNK_SCHEMA = "doc_ids array<bigint>, training array<boolean>, ends array<bigint>, text binary"
 ENTRY_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, open binary"
 TOTAL_SCHEMA = "level int, part int, chunk long, keys binary, amounts binary, open binary, first binary, profile array<bigint>"
-STEP_SCHEMA = ("level int, part int, chunk long, keys binary, freed binary, lower binary, asked binary, doc_ids array<bigint>,"
+STEP_SCHEMA = ("level int, part int, chunk long, keys binary, amounts binary, freed binary, lower binary, asked binary, doc_ids array<bigint>,"
                " training array<boolean>, tokens array<bigint>, known array<bigint>, base array<double>,"
                " score array<double>, open_rows binary, open_slots binary")
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
@@ -94,6 +94,12 @@ def _counted(packed: bytes) -> np.ndarray:
     return _values(packed[1:], packed[0], np.uint64).astype(np.float64)
 
 
+def _coded(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Values that repeat a lot: the different ones, and which of them stands where."""
+    kinds, which = np.unique(values, return_inverse=True)
+    return kinds.tobytes(), _counts(which)
+
+
 def _bits(flags: np.ndarray) -> bytes:
     return zstandard.compress(np.packbits(flags).tobytes())
 
@@ -195,35 +201,38 @@ def _count(bits: int, level: int):
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Corpus totals of one partition's keys: a reply per chunk, and the partition of the stored table.
+def _add_up(with_model: bool):
+    """Corpus totals of one partition's keys: its profile, a reply per chunk and, ``with_model``, its counted n-grams.
 
     A reply marks the keys whose first listed chunk it goes to, so that sums
     over all distinct n-grams count each once. It also marks as open the counted
     keys that occur in texts not learned from: only after those can an n-gram be
     missing, so no other history needs a weight.
     """
-    rows = sorted(table.to_pylist(), key=lambda r: r["chunk"])
-    level, part = rows[0]["level"], rows[0]["part"]
-    deltas = [_values(r["keys"], KEY_BYTES, np.uint64) for r in rows]
-    sizes = np.cumsum([0, *map(len, deltas)])
-    keys, first, of = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas]),
-                                return_index=True, return_inverse=True)
-    totals = np.bincount(of, weights=np.concatenate([_counted(r["amounts"]) for r in rows]), minlength=len(keys))
-    is_first = np.zeros(sizes[-1], dtype=bool)
-    is_first[first] = True
-    counted = totals > 0
-    is_open = np.bincount(of[np.concatenate([_flags(r["open"], len(d)) for r, d in zip(rows, deltas)])], minlength=len(keys)) > 0
-    is_open &= counted
-    profile = [int(counted.sum()), int(totals.sum()),
-               *np.bincount(np.minimum(totals[counted], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()]
-    stored = keys[counted]
-    out = [(level, part, None, _planes(np.diff(stored, prepend=np.uint64(0)), KEY_BYTES),
-            _counts(totals[counted]), None, None, profile)]
-    for row, a, b in zip(rows, sizes[:-1], sizes[1:]):
-        out.append((level, part, row["chunk"], None, _counts(totals[of[a:b]]), _bits(is_open[of[a:b]]),
-                    _bits(is_first[a:b]), None))
-    return pa.Table.from_batches([_batch(out, _TOTAL)])
+    def run(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r["chunk"])
+        level, part = rows[0]["level"], rows[0]["part"]
+        deltas = [_values(r["keys"], KEY_BYTES, np.uint64) for r in rows]
+        sizes = np.cumsum([0, *map(len, deltas)])
+        keys, first, of = np.unique(np.concatenate([np.cumsum(d, dtype=np.uint64) for d in deltas]),
+                                    return_index=True, return_inverse=True)
+        totals = np.bincount(of, weights=np.concatenate([_counted(r["amounts"]) for r in rows]), minlength=len(keys))
+        is_first = np.zeros(sizes[-1], dtype=bool)
+        is_first[first] = True
+        counted = totals > 0
+        is_open = np.bincount(of[np.concatenate([_flags(r["open"], len(d)) for r, d in zip(rows, deltas)])], minlength=len(keys)) > 0
+        is_open &= counted
+        profile = [int(counted.sum()), int(totals.sum()),
+                   *np.bincount(np.minimum(totals[counted], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2].tolist()]
+        model = (None, None)
+        if with_model:
+            model = (_planes(np.diff(keys[counted], prepend=np.uint64(0)), KEY_BYTES), _counts(totals[counted]))
+        out = [(level, part, None, *model, None, None, profile)]
+        for row, a, b in zip(rows, sizes[:-1], sizes[1:]):
+            out.append((level, part, row["chunk"], None, _counts(totals[of[a:b]]), _bits(is_open[of[a:b]]),
+                        _bits(is_first[a:b]), None))
+        return pa.Table.from_batches([_batch(out, _TOTAL)])
+    return run
 
 
 def _joined(replies: list[dict], level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -236,7 +245,7 @@ def _joined(replies: list[dict], level: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 _STEP = pa.schema([
-    ("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("freed", pa.binary()),
+    ("level", pa.int32()), ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("amounts", pa.binary()), ("freed", pa.binary()),
     ("lower", pa.binary()), ("asked", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("training", pa.list_(pa.bool_())),
     ("tokens", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
     ("score", pa.list_(pa.float64())), ("open_rows", pa.binary()), ("open_slots", pa.binary())])
@@ -285,14 +294,14 @@ def _evaluate(profiles: list[list[int]], bits: int):
                 open_rows.append(t.doc[tokens])
                 open_slots.append(n_slots + (np.cumsum(asked) - 1)[history])
                 n_slots += int(asked.sum())
-                rows += [(level, part, row["chunk"], keys, _planes(freed[which[a:b]], 8),
+                rows += [(level, part, row["chunk"], keys, *_coded(freed[which[a:b]]),
                           _planes(np.rint(lower[which[a:b]] / GRAIN).astype(np.uint64), 7),
                           _bits(asked[which[a:b]]), *[None] * 8)
                          for part, a, b, keys in _cut(grams.keys[which], bits)]
             per_doc = lambda values: np.bincount(t.doc, weights=values, minlength=len(row["doc_ids"]))
             word_of = t.grams[0].of
             rows.append((
-                None, None, row["chunk"], *[None] * 4, row["doc_ids"], row["training"], np.diff(t.bounds),
+                None, None, row["chunk"], *[None] * 5, row["doc_ids"], row["training"], np.diff(t.bounds),
                 per_doc((words > 0)[word_of]).astype(np.int64),
                 per_doc(np.log10((words + 1) / (n + kinds + 1))[word_of]), per_doc(value),
                 *(np.concatenate([np.zeros(0, dtype=np.uint32), *x]).astype(np.uint32).tobytes() for x in (open_rows, open_slots))))
@@ -305,7 +314,7 @@ def _weigh(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     keys = [np.cumsum(_values(r["keys"], KEY_BYTES, np.uint64), dtype=np.uint64) for r in rows]
     _, of = np.unique(np.concatenate(keys), return_inverse=True)
-    freed = np.bincount(of, weights=np.concatenate([_values(r["freed"], 8, np.float64) for r in rows]))
+    freed = np.bincount(of, weights=np.concatenate([np.frombuffer(r["amounts"])[_counted(r["freed"]).astype(int)] for r in rows]))
     lower = np.bincount(of, weights=np.concatenate([_values(r["lower"], 7, np.uint64) for r in rows])) * GRAIN
     weight = np.log10((freed + 1) / np.maximum(1 - lower, 1e-12))
     out, a = [], 0
@@ -356,13 +365,16 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     every token is unknown and both scores are 0.
 
     ``order`` is the length of the longest n-grams: 3 predicts a token from the
-    two before it. ``path`` receives the tables ``chunks``, ``counts`` (by
-    ``level``, the n-grams' length) and ``steps``; by default a new folder of the run.
+    two before it. ``path`` receives the tables ``chunks``, ``counts`` (the
+    model's n-grams by ``level``, their length) and ``steps``. By default a new
+    folder of the run holds them, with the totals that scores need but no n-grams.
     ``chunk_bytes`` bounds a task's working set; raise it with the corpus, as
     chunks times partitions grows with the square of the number of chunks.
     """
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
+    # Scoring reads totals only by the replies to the chunks; the n-grams themselves are for whoever named a place for them.
+    with_model = path is not None
     path = path or run_path(spark, "katz")
 
     def save(df: DataFrame, name: str) -> None:
@@ -379,7 +391,7 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     # One order after the other, so that the disk holds the shuffle files of one only.
     for level in range(WORD, order + 1):
         save(chunks.select("chunk", "training", "ends", "text").mapInArrow(_count(bits, level), ENTRY_SCHEMA)
-             .groupBy("level", "part").applyInArrow(_add_up, TOTAL_SCHEMA).drop("level"), f"counts/level={level}")
+             .groupBy("level", "part").applyInArrow(_add_up(with_model), TOTAL_SCHEMA).drop("level"), f"counts/level={level}")
         free_shuffles(spark)
     counts = spark.read.schema(TOTAL_SCHEMA).parquet(f"{path}/counts")
     found = {r["level"]: [r[f"p{i}"] for i in range(DISCOUNTED + 3)] for r in counts.where("chunk is null")
@@ -390,7 +402,7 @@ def katz_scores(docs: DataFrame, training: Column, path: str | None = None, chun
     save(_with_replies(chunks, replies).mapInArrow(_evaluate(profiles, bits), STEP_SCHEMA), "steps")
     free_shuffles(spark)
     steps = spark.read.parquet(f"{path}/steps")
-    weights = (steps.where("part is not null").select("level", "part", "chunk", "keys", "freed", "lower", "asked")
+    weights = (steps.where("part is not null").select("level", "part", "chunk", "keys", "amounts", "freed", "lower", "asked")
                .groupBy("level", "part").applyInArrow(_weigh, "level int, part int, chunk long, weights binary"))
     partial = steps.where("part is null").select(
         "chunk", "doc_ids", "training", "tokens", "known", "base", "score", "open_rows", "open_slots")

@@ -48,6 +48,15 @@ def test_empty_table_and_odd_rows(spark, docs, name):
         assert len(rows) == docs.count()
 
 
+def test_backoff_model_is_stored_where_a_place_is_named(spark, docs, tmp_path, monkeypatch):
+    own, named = str(tmp_path / "own"), str(tmp_path / "named")
+    monkeypatch.setattr(katz, "run_path", lambda *_: own)
+    scores = [sorted(map(str, katz.katz_scores(docs, F.col("doc_id") % 3 != 0, path).collect())) for path in (None, named)]
+    assert scores[0] == scores[1]
+    ngrams = [spark.read.parquet(f"{path}/counts").where("chunk is null and keys is not null").count() for path in (own, named)]
+    assert ngrams[0] == 0 < ngrams[1]
+
+
 @pytest.mark.parametrize("order", [None, 2, 4])
 def test_backoff_model_equals_direct_computation(spark, order):
     texts = {1: "a b a b c", 2: "A b d", 3: "b b a", 4: "a b a x", 5: "c d", 6: "b a b d a b", 7: ""}
