@@ -86,19 +86,22 @@ def mix(docs: DataFrame, quality: Column | None = None, seed: int = 0, path: str
                  F.pow(u, 1 / weight).alias("key")).write.parquet(path))
     rows = in_ranges(spark.read.parquet(path))
 
-    sums = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    # One key without nulls for the window and the join after it, so that the rows move once for both.
+    rows = rows.withColumn("of", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+
+    sums = rows.groupBy("of", "source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn("start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
     starts = (starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-              .select(F.col("s.source").alias("of"), F.col("range").alias("in_range"), "start", "source_size", "target"))
+              .select("of", "range", "start", "source_size", "target"))
 
-    inside = Window.partitionBy("source", "range").orderBy(F.desc("key"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("of", "range").orderBy(F.desc("key"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     ordered = rows.withColumn("upto", F.sum("size").over(inside))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     budget = F.col("target") - epochs * F.col("source_size")
     chosen = (F.col("start") + F.col("upto") - F.col("size") / 2 <= budget) & (budget > 0)
-    return (ordered.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in_range")))
+    return (ordered.join(starts, ["of", "range"])
             .withColumn("copies", epochs + chosen.cast("long"))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies", *([] if carry is None else ["row"])))
 

@@ -294,3 +294,14 @@ def test_pipeline_on_odd_rows(spark, odd, tmp_path):
     docs.unionByName(docs.limit(30)).withColumn("text_key", F.lit("x")).withColumn("_id", F.lit(1)).write.parquet(f"{tmp_path}/documents.parquet")
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert 0 < out.count() and "doc_id" in out.columns
+
+
+def test_mixed_rows_move_once(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixing.mixed(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The rows' branch is the join's first; what it reads comes before the second branch.
+    branch = plan[plan.index("SortMergeJoin"):plan.index("FileScan")]
+    assert branch.count("Exchange") == 1
