@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 EMPTY = "﷐"
 
 
+#: A line of whole fields: each is quoted from end to end, with inner quotes doubled, or has no quote at all.
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+WHOLE_FIELDS = f"^{_FIELD}(?:,{_FIELD})*+$"
+
+
 @dataclass(frozen=True)
 class ColumnRoles:
     """Which CSV column holds what. ``measure`` and ``charge_id`` may be None.
@@ -30,6 +35,14 @@ class ColumnRoles:
     charge_id: str | None = "charge_id"
 
 
+def lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether no record of the CSV files at ``path`` spans lines, so that they can be split at any line."""
+    line = F.col("value")
+    blank = line.rlike(r"^[\x00-\x20]+$")
+    odd = line.contains("\r") | blank | (line.contains('"') & ~line.rlike(WHOLE_FIELDS))
+    return spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
 def read_csv_ledger(spark: SparkSession, path: str, roles: ColumnRoles = ColumnRoles(),
                     date_format: str | None = None) -> DataFrame:
     """The CSV files with a header at ``path`` as a ledger, in the columns of the ``charge_ledger`` table.
@@ -43,10 +56,12 @@ def read_csv_ledger(spark: SparkSession, path: str, roles: ColumnRoles = ColumnR
     error too. Further columns are ignored. ``loaded_at`` and ``source_file``
     are the file's own time and name.
 
-    A quoted line break may hide anywhere, so a file is read by one task:
-    deliver large ledgers as many files.
+    Many tasks share a large file if each of its lines is a record. Where a
+    quoted line break is found, or a carriage return, every file is read by one
+    task: deliver such ledgers as many files.
     """
-    raw = (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("enforceSchema", False)
+           .option("multiLine", not lines_are_records(spark, path))
            .option("quote", '"').option("escape", '"').option("emptyValue", EMPTY).option("maxCharsPerColumn", -1)
            .csv(path))
     wanted = [c for c in (roles.entity, roles.date, roles.value, roles.measure, roles.charge_id) if c is not None]

@@ -64,6 +64,25 @@ def test_csv_text_comes_through_and_column_names_do_not_matter(spark):
     assert sum(r[2] for r in a if r[0] == "plain") == 1.25 * 10 - 3.5
 
 
+def test_a_large_csv_file_is_shared_by_many_tasks_unless_a_record_spans_lines(spark):
+    # Names made up for the test, with everything that a quoted field may hold.
+    names = ['say ""hi"", Ltd', "plain", "a\\b", " spaced ", '"', "x" * 3000 + '"' * 3000, ""]
+    header = ["billing_entity", "posted_date", "total_charge", "charge_count", "charge_id"]
+    rows = [(name, "2024-03-05", 1.5, 1, i) for i, name in enumerate(names * 30)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        for more, shared in (([], True), ([("two\nlines", "2024-03-05", 1.5, 1, 999)], False), ([("old\rbreak", "2024-03-05", 1.5, 1, 999)], False)):
+            folder = tempfile.mkdtemp(prefix="csv-")
+            _write_csv(folder, rows + more, header)
+            ledger = read_csv_ledger(spark, folder)
+            assert (ledger.rdd.getNumPartitions() > 3) == shared
+            got = [(r.charge_id, r.billing_entity or "") for r in ledger.collect()]
+            assert sorted(got) == sorted((r[4], r[0]) for r in rows + more)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_csv_date_format_missing_roles_and_wrong_names(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     _write_csv(folder, [("A", "05-Mar-2024", 2.5), ("A", "05-Mar-2024", 2.5)], ["e", "d", "v"])
