@@ -233,3 +233,18 @@ def test_long_ledgers_are_dealt_over_more_tasks(spark, monkeypatch):
     sums = P.daily_sums(ledger)
     assert "part#" in (plan := sums._jdf.queryExecution().executedPlan().toString()) and ", 50), REPARTITION_BY_NUM" in plan
     assert sum(r.n_charges for r in sums.collect()) == len({(r[0], r[1], r[2]) for r in rows})
+
+
+def test_only_entities_with_many_charges_have_days_in_parts(spark, monkeypatch):
+    """A small entity's day is one row in the second exchange, at any number of tasks."""
+    monkeypatch.setattr(P, "TASK_CHARGES", 20 * P.DAY_PARTS)
+    day = dt.datetime(2021, 5, 3)
+    rows = ([(i, "Large", day, 1.0, 1) for i in range(100)] + [(200 + i, "Small", day, 0.25, None) for i in range(10)]
+            + [(300, None, day, 7.0, 1), (301, "Undated", None, 7.0, 1), (200, "Small", day, 0.25, None), (201, "Large", day, 1.0, 1)])
+    ledger = spark.createDataFrame(rows, "charge_id long, billing_entity string, posted_date timestamp, total_charge double, charge_count long")
+    parts = P.split_days(ledger, ledger.groupBy("billing_entity").count()).groupBy("billing_entity").agg(F.countDistinct("part").alias("n"))
+    found = {r.billing_entity: r.n for r in parts.collect()}
+    assert found.keys() == {"Large", "Small"} and found["Small"] == 1 and found["Large"] > 10
+    sums = {r.billing_entity: (r.y_exact, r.charge_count, r.n_charges) for r in P.daily_sums(ledger).collect()}
+    assert sums == {"Large": (Decimal("101.00"), 101, 101), "Small": (Decimal("2.50"), 0, 10)}
+    assert P.daily_sums(ledger.limit(0)).count() == 0
