scale_regressors: clean and scale fold rows where they are cut

Symptom: scale_regressors shuffled far more than it read.
Evidence: Each series day is in up to ten folds. These rows were stored with all their regressors and then sent through an exchange by entity and fold, the largest of the job.
Fix: Series are dealt to tasks by entity before their folds are cut, and fold rows are no longer stored, so cleaning and scaling run in the same tasks without another exchange. The number of tasks follows the number of fold rows, which bounds what one task holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 2002 s, shuffle 7.66 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1174 -> 1124 MB; at 6 GB of input CPU 10528 -> 9134 s, shuffle 46.94 -> 18.30 GB, spill 12.94 -> 1.21 GB, read 3.13 -> 3.50 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 1376 -> 906 MB; with hot keys, at 1 GB of input CPU 2347 -> 1908 s, shuffle 7.26 -> 2.88 GB, spill 0.03 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 1242 -> 1057 MB.

@@ -4,9 +4,8 @@ Each function takes the session and the folder holding the input tables and
 returns a DataFrame; nothing here collects to the driver.
 
 The stages that later steps read more than once (the daily panel, the
-trimmed panel and its profile, the eligible rows, the fold rows and the
-cleaned fold rows) are materialised with a reliable checkpoint in the shared
-work folder. That bounds every plan to one stage of operators, so planning
+trimmed panel and its profile, the eligible rows and the cleaned fold rows)
+are materialised with a reliable checkpoint in the shared work folder. That bounds every plan to one stage of operators, so planning
 stays fast, and a lost executor recomputes one stage rather than the chain
 from the ledger.
 
@@ -35,6 +34,9 @@ from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import read_table
 
 
+#: Fold rows that one task cuts, cleans and scales: some 150 MB of memory.
+TASK_ROWS = 1 << 17
+
 _STAGES: contextvars.ContextVar[dict | None] = contextvars.ContextVar("ledgercast_stages", default=None)
 
 
@@ -132,18 +134,31 @@ def features(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFram
     return F.feature_panel(rows, calendar(spark, data_dir, rows), cfg.mode)
 
 
+def placed(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
+    """The days a mode models, dealt by entity over so many tasks that none cuts more than some ``TASK_ROWS`` fold rows."""
+    per_day = 1 if cfg.mode == "forecast" else cfg.folds
+    tasks = -(-eligible(spark, data_dir, cfg).count() * per_day // TASK_ROWS)
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return model_rows(spark, data_dir, cfg).repartition(tasks, "billing_entity")
+
+
 def folds(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
     """Rolling folds 1..F (backtest) or the holdout fold 0 (forecast)."""
+    rows = placed(spark, data_dir, cfg)
     if cfg.mode == "forecast":
-        return T.holdout_split(model_rows(spark, data_dir, cfg), cfg.horizon, cfg.val_days)
-    return T.rolling_folds(eligible(spark, data_dir, cfg), cfg.horizon, cfg.val_days, cfg.folds, cfg.step)
+        return T.holdout_split(rows, cfg.horizon, cfg.val_days)
+    return T.rolling_folds(rows, cfg.horizon, cfg.val_days, cfg.folds, cfg.step)
 
 
 def fold_rows(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:
-    def build():
-        f = folds(spark, data_dir, cfg)
-        return O.fold_features(f, calendar(spark, data_dir, f))
-    return stage(("fold_rows", data_dir, cfg), build)
+    """Fold rows with their features.
+
+    They are not stored: they lie by entity where they are cut, so the steps per
+    entity and fold that follow need no exchange of rows that are many times the
+    panel. The calendar covers the days the folds are cut from.
+    """
+    days = model_rows(spark, data_dir, cfg)
+    return O.fold_features(folds(spark, data_dir, cfg), calendar(spark, data_dir, days))
 
 
 def cleaned(spark: SparkSession, data_dir: str, cfg: PrepareConfig) -> DataFrame:

@@ -248,3 +248,17 @@ def test_only_entities_with_many_charges_have_days_in_parts(spark, monkeypatch):
     sums = {r.billing_entity: (r.y_exact, r.charge_count, r.n_charges) for r in P.daily_sums(ledger).collect()}
     assert sums == {"Large": (Decimal("101.00"), 101, 101), "Small": (Decimal("2.50"), 0, 10)}
     assert P.daily_sums(ledger.limit(0)).count() == 0
+
+
+def test_fold_rows_are_cleaned_and_scaled_where_they_are_cut(spark, odd, monkeypatch):
+    """The only exchange of series days is by entity, over as many tasks as the number of fold rows asks for."""
+    from ledgercast.config import BACKTEST
+    from ledgercast.plans import chains as C
+    monkeypatch.setattr(C, "TASK_ROWS", 1000)
+    for cfg, per_day in ((BACKTEST, BACKTEST.folds), (FORECAST, 1)):
+        with C.shared_stages():
+            tasks = max(8, -(-C.eligible(spark, odd, cfg).count() * per_day // 1000))
+            scaled = O.scale_regressors(O.clean_training_window(C.fold_rows(spark, odd, cfg)))
+        moves = [line for line in scaled._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+        assert sum(f", {tasks}), REPARTITION_BY_NUM" in line for line in moves) == 1
+        assert not any("fold#" in line for line in moves)
