repair_weekday_outliers: repair each mode's folds where they are cut

Symptom: repair_weekday_outliers spilled to disk on large ledgers.
Evidence: Fold rows of the backtest and the forecast were put together first and then sent through an exchange by entity and fold. It had a fixed number of tasks, so each sorted more rows as the ledger grew.
Fix: Each mode's folds are repaired on their own, in the tasks that cut them, and the results are put together. Those tasks are as many as the number of fold rows asks for. The month-end and holiday repairs do the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1625 -> 1313 s, shuffle 5.75 -> 3.05 GB, spill 0.84 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 1242 -> 1124 MB; at 6 GB of input CPU 7571 -> 6062 s, shuffle 35.47 -> 18.30 GB, spill 2.97 -> 1.62 GB, read 3.13 -> 3.50 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1488 -> 1091 s, shuffle 5.39 -> 2.88 GB, spill 0.63 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1275 -> 1057 MB.

@@ -263,28 +263,31 @@ def year_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(O.is_training()).select(ENTITY, "fold", "ds", "block")
 
 
-def _repair_steps(spark, data_dir):
-    step1 = O.repair_weekday_outliers(_all_fold_rows(spark, data_dir))
+def _repair_steps(rows):
+    step1 = O.repair_weekday_outliers(rows)
     step2 = O.repair_month_end_outliers(step1)
     return step1, step2, O.repair_holiday_outliers(step2)
 
 
+def _repaired(spark, data_dir, step, *values):
+    """Training days after one repair step. Each mode is repaired on its own, where its folds are cut."""
+    parts = [_repair_steps(C.fold_rows(spark, data_dir, cfg))[step] for cfg in (BACKTEST, FORECAST)]
+    return parts[0].unionByName(parts[1]).where(O.is_training()).select(ENTITY, "fold", "ds", *values)
+
+
 @C.one_pass
 def repair_weekday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    step1 = _repair_steps(spark, data_dir)[0]
-    return step1.where(O.is_training()).select(ENTITY, "fold", "ds", "y_raw", "y_clean", "is_outlier")
+    return _repaired(spark, data_dir, 0, "y_raw", "y_clean", "is_outlier")
 
 
 @C.one_pass
 def repair_month_end_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    step2 = _repair_steps(spark, data_dir)[1]
-    return step2.where(O.is_training()).select(ENTITY, "fold", "ds", "y_in", "y_clean", "is_outlier")
+    return _repaired(spark, data_dir, 1, "y_in", "y_clean", "is_outlier")
 
 
 @C.one_pass
 def repair_holiday_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    step3 = _repair_steps(spark, data_dir)[2]
-    return step3.where(O.is_training()).select(ENTITY, "fold", "ds", "y_in", "y_clean", "is_outlier")
+    return _repaired(spark, data_dir, 2, "y_in", "y_clean", "is_outlier")
 
 
 @C.one_pass

@@ -262,3 +262,11 @@ def test_fold_rows_are_cleaned_and_scaled_where_they_are_cut(spark, odd, monkeyp
         moves = [line for line in scaled._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
         assert sum(f", {tasks}), REPARTITION_BY_NUM" in line for line in moves) == 1
         assert not any("fold#" in line for line in moves)
+
+
+def test_outliers_are_repaired_where_the_folds_are_cut(spark, odd):
+    """No task gathers fold rows anew, so none holds more than those of the series it cuts."""
+    from ledgercast.plans import jobs
+    plan = jobs.repair_weekday_outliers(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not any("fold#" in line for line in moves)
